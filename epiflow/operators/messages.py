@@ -34,13 +34,15 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(MESSAGE_ID)
 
 
-def landed_case_messages(messages: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+def landed_case_messages(messages: DataFrame, zone: str = LOCAL_ZONE, dedupe: bool = True) -> DataFrame:
     """Case messages decoded for downstream jobs, one row per message.
 
     ``key_id`` is the province id from the key, ``arrival_day`` the local day
-    of the create time, which partitions the landed table.
+    of the create time, which partitions the landed table.  A stream passes
+    ``dedupe=False`` and drops copies per micro-batch against the target.
     """
-    return distinct_messages(messages).select(
+    rows = distinct_messages(messages) if dedupe else messages
+    return rows.select(
         "partition", "offset", "timestamp", key_to_int("key").alias("key_id"),
         F.col("value").cast("string").alias("value"), local_day("timestamp", zone).alias("arrival_day"))
 

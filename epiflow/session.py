@@ -34,11 +34,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that need scratch space (stream checkpoints, materialised
     intermediate tables) put it under this folder so that it survives the
     loss of any executor.  The setting is read from the session; it must be
-    set by whoever runs the job.
+    set by whoever runs the job; without it, a folder in the session's
+    warehouse is used.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        # Without a named checkpoint folder, use the session's table storage,
+        # which a cluster keeps on its shared file system.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_epiflow_checkpoints"
     return root.rstrip("/")
 
 
