@@ -8,10 +8,22 @@ the JVM and whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def with_columns_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns that are computed exactly once per row.
+
+    The optimizer inlines a projected expression into every filter that reads
+    it, so a filter on a parsed field would parse the text again (and, pushed
+    below a repartition, in the scan's few tasks).  Emitting the columns from a
+    one-row generator stops that: filters on a generator's output stay above it.
+    """
+    row = F.struct(*[col.alias(name) for name, col in columns.items()])
+    return df.select("*", F.inline(F.array(row)))
+
+
 def decode_utf8(col: Column | str) -> Column:
     """Binary message payload as text; null if the bytes are not valid UTF-8."""
     c = F.col(col) if isinstance(col, str) else col

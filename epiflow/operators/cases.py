@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiflow.functions.json import (decode_utf8, is_json_object, json_array, json_count,
-                                    json_text, parse_json)
+                                    json_text, parse_json, with_columns_once)
 from epiflow.functions.time import parse_day
 
 # The five case measures, in the order the result tables use.
@@ -42,16 +42,28 @@ ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 _STRING_FIELDS = ["provinceName", "provinceShortName", "cityName", "statisticsData", "datetime"]
 
 
-def decode_area_messages(messages: DataFrame) -> DataFrame:
+def may_be_province(text: Column) -> Column:
+    """A cheap necessary condition for a province record, tested before parsing.
+
+    A province names ``statisticsData``; a text without that word (and without
+    ``\\u`` escapes, which could spell it) cannot be one.  Cities, the bulk of
+    the topic, are thus skipped without being parsed.
+    """
+    return text.contains("statisticsData") | text.contains("\\u")
+
+
+def decode_area_messages(messages: DataFrame, provinces_only: bool = False) -> DataFrame:
     """Parse each message once and attach a reject reason (null when readable).
 
     Output: ``partition, offset, timestamp, value`` (text), ``record`` (VARIANT)
-    and ``reject_reason``.
+    and ``reject_reason``.  With ``provinces_only``, messages that cannot be
+    province records are dropped before parsing.
     """
     text = decode_utf8("value")
-    doc = parse_json(text)
-    return (messages
-            .select("partition", "offset", "timestamp", text.alias("value"), doc.alias("record"))
+    rows = messages.select("partition", "offset", "timestamp", text.alias("value"))
+    if provinces_only:
+        rows = rows.where(may_be_province(F.col("value")))
+    return (with_columns_once(rows, {"record": parse_json(F.col("value"))})
             .withColumn("reject_reason",
                         F.when(F.col("record").isNull(), F.lit("not_json"))
                         .when(~is_json_object(F.col("record"), F.col("value")),
@@ -71,16 +83,21 @@ def _typed_fields(record: Column) -> list[Column]:
     return cols
 
 
-def area_records(messages: DataFrame) -> DataFrame:
+def area_records(messages: DataFrame, provinces_only: bool = False) -> DataFrame:
     """Typed area records, one per readable message (copies included).
 
     ``level`` is ``province`` when ``statisticsData`` is present and not null,
     otherwise ``city`` -- so a province whose history fetch failed reads as a
-    city without a name, exactly as the upstream consumer treats it.
+    city without a name, exactly as the upstream consumer treats it.  With
+    ``provinces_only`` just the province records are returned, and messages
+    that cannot be provinces are never parsed.
     """
-    decoded = decode_area_messages(messages).where(F.col("reject_reason").isNull())
+    decoded = (decode_area_messages(messages, provinces_only)
+               .where(F.col("reject_reason").isNull()))
     typed = decoded.select("partition", "offset", "timestamp", *_typed_fields(F.col("record")))
     level = F.when(F.col("statisticsData").isNotNull(), F.lit("province")).otherwise(F.lit("city"))
+    if provinces_only:
+        typed = typed.where(F.col("statisticsData").isNotNull())
     return typed.select(
         "partition", "offset", "timestamp", level.alias("level"),
         "provinceName", "provinceShortName", "cityName", "locationId", "pid",

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiflow.functions.html import array_text, script_element, script_text, selector_texts, title
-from epiflow.functions.json import is_json_array, json_array, json_integer, json_text, parse_json
+from epiflow.functions.json import (is_json_array, json_array, json_integer, json_text, parse_json,
+                                    with_columns_once)
 from epiflow.functions.time import LOCAL_ZONE, format_millis, local_day_from_millis
 from epiflow.operators.cases import COUNTS
 from epiflow.operators.messages import int_to_key
@@ -34,20 +35,23 @@ def page_area_json(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", F.coalesce(array_text(text), F.lit("")).alias("area_json"))
 
 
-def _object_array(text: Column) -> Column:
-    """ARRAY<VARIANT> when ``text`` is a JSON array of objects, else null."""
-    doc = parse_json(text)
-    elements = F.try_variant_get(doc, "$", "array<variant>")
+def _page_arrays(pages: DataFrame) -> DataFrame:
+    """Per page: the area script's text, the array text and, when it is a JSON
+    array of objects, its elements (ARRAY<VARIANT>) -- each computed once."""
+    staged = with_columns_once(pages, {"text": script_text(F.col("html"))})
+    staged = with_columns_once(staged, {"arr": array_text(F.col("text"))})
+    staged = with_columns_once(staged, {"doc": parse_json(F.col("arr"))})
+    elements = F.try_variant_get(F.col("doc"), "$", "array<variant>")
     all_objects = F.forall(elements, lambda e: F.schema_of_variant(e).startswith("OBJECT<"))
-    return F.when(is_json_array(doc, text) & all_objects, elements)
+    valid = is_json_array(F.col("doc"), F.col("arr")) & all_objects
+    return with_columns_once(staged, {"elements": F.when(valid, elements)})
 
 
 def _areas(pages: DataFrame, zone: str) -> DataFrame:
     """One row per array element: page, crawl day, element position and element."""
-    text = array_text(script_text(F.col("html")))
-    return pages.select(
+    return _page_arrays(pages).select(
         "page_id", local_day_from_millis("crawled_at_ms", zone).alias("datetime"),
-        F.posexplode(_object_array(text)).alias("province_pos", "area"))
+        F.posexplode("elements").alias("province_pos", "area"))
 
 
 def _province_cols(area: Column) -> list[Column]:
@@ -144,14 +148,12 @@ def page_link_texts(pages: DataFrame, selector: str = DEFAULT_SELECTOR) -> DataF
 
 def page_quarantine(pages: DataFrame) -> DataFrame:
     """Snapshots that yield no area records, with the reason."""
-    text = script_text(F.col("html"))
-    arr = array_text(text)
-    elements = _object_array(arr)
-    reason = (F.when(text.isNull(), F.lit("no_script"))
-              .when(arr == F.lit(""), F.lit("no_array"))
-              .when(elements.isNull(), F.lit("bad_json"))
-              .when(F.size(elements) == 0, F.lit("empty")))
-    return pages.select("page_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    staged = _page_arrays(pages.select("page_id", "html"))
+    reason = (F.when(F.col("text").isNull(), F.lit("no_script"))
+              .when(F.col("arr") == F.lit(""), F.lit("no_array"))
+              .when(F.col("elements").isNull(), F.lit("bad_json"))
+              .when(F.size("elements") == 0, F.lit("empty")))
+    return staged.select("page_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def area_messages(pages: DataFrame, documents: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -160,8 +162,9 @@ def area_messages(pages: DataFrame, documents: DataFrame, zone: str = LOCAL_ZONE
     Province rows carry the fetched history document in ``statisticsData``
     (the latest successful fetch of their URL, else null); city rows carry
     the province's short name and id.  ``key_id`` is the province id, so a
-    province and its cities share a topic partition.  ``seq`` orders a page's
-    messages: each province's cities, then the province.
+    province and its cities share a topic partition.  ``province_pos`` and
+    ``city_pos`` order a page's messages: each province's cities, then the
+    province.
     """
     provinces = (_areas(pages, zone)
                  .select("page_id", "province_pos", *_province_cols(F.col("area")), "datetime"))
@@ -211,3 +214,13 @@ def history_fetch_status_daily(documents: DataFrame, zone: str = LOCAL_ZONE) ->
             .groupBy("day", "status")
             .agg(F.count(F.lit(1)).alias("fetches"), F.countDistinct("url").alias("urls"),
                  F.count(F.when(F.col("body").isNull(), True)).alias("empty")))
+
+
+def fetch_history_documents(pages: DataFrame, transport_factory=None) -> DataFrame:
+    """Fetch every history URL named on the pages: ``url, status, body, fetched_at_ms``.
+
+    The result has the layout of the fetched-documents table, so it can be
+    appended to it and used by ``attach_history_docs`` and ``area_messages``.
+    """
+    from epiflow.sources.http import UrllibTransport, fetch_urls
+    return fetch_urls(history_urls(pages), "url", transport_factory or UrllibTransport)

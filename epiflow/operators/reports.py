@@ -57,13 +57,15 @@ def trend_series(records: DataFrame) -> DataFrame:
 
 
 def imported_top(records: DataFrame, day: str | None = None, k: int = 10,
-                 marker: str = IMPORTED_MARKER) -> DataFrame:
+                 marker: str = IMPORTED_MARKER, provinces: DataFrame | None = None) -> DataFrame:
     """One day's k provinces with the most imported cases and each one's percentage of those k.
 
     Ties are broken by name, then pid.  The top-k is a bounded
     ``TakeOrderedAndProject``; the percentage window then runs over k rows.
+    ``provinces`` (province records only) lets the default day be found
+    without decoding every city again.
     """
-    day_col = _report_day(records, day)
+    day_col = _report_day(provinces if provinces is not None else records, day)
     groups = (imported_rows(records, marker).where(F.col("datetime") == day_col)
               .groupBy(F.col("provinceShortName").alias("name"), "pid")
               .agg(F.sum("confirmedCount").cast("bigint").alias("value")))

@@ -22,6 +22,11 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases.area_records(_messages(spark, data_dir))
 
 
+def _provinces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Province records only; city messages are skipped before parsing."""
+    return cases.area_records(_messages(spark, data_dir), provinces_only=True)
+
+
 def parse_area_messages(spark, data_dir):
     return cases.parse_area_messages(_messages(spark, data_dir))
 
@@ -31,19 +36,19 @@ def area_message_rejects(spark, data_dir):
 
 
 def history_rows(spark, data_dir):
-    return cases.history_rows(_records(spark, data_dir))
+    return cases.history_rows(_provinces(spark, data_dir))
 
 
 def national_totals(spark, data_dir):
-    return cases.national_totals(_records(spark, data_dir))
+    return cases.national_totals(_provinces(spark, data_dir))
 
 
 def province_snapshot(spark, data_dir):
-    return cases.province_snapshot(_records(spark, data_dir))
+    return cases.province_snapshot(_provinces(spark, data_dir))
 
 
 def national_trend(spark, data_dir):
-    return cases.national_trend(cases.history_rows(_records(spark, data_dir)))
+    return cases.national_trend(cases.history_rows(_provinces(spark, data_dir)))
 
 
 def imported_cases(spark, data_dir):
@@ -55,59 +60,59 @@ def city_drilldown(spark, data_dir):
 
 
 def national_totals_dedup(spark, data_dir):
-    return trends.national_totals_dedup(_records(spark, data_dir))
+    return trends.national_totals_dedup(_provinces(spark, data_dir))
 
 
 def national_trend_dedup(spark, data_dir):
-    return trends.national_trend_dedup(_records(spark, data_dir))
+    return trends.national_trend_dedup(_provinces(spark, data_dir))
 
 
 def province_daily_history(spark, data_dir):
-    return trends.province_daily_history(_records(spark, data_dir))
+    return trends.province_daily_history(_provinces(spark, data_dir))
 
 
 def province_new_cases_7d(spark, data_dir):
-    return trends.province_new_cases_7d(_records(spark, data_dir))
+    return trends.province_new_cases_7d(_provinces(spark, data_dir))
 
 
 def province_growth_rank(spark, data_dir):
-    return trends.province_growth_rank(_records(spark, data_dir))
+    return trends.province_growth_rank(_provinces(spark, data_dir))
 
 
 def first_case_date(spark, data_dir):
-    return trends.first_case_date(_records(spark, data_dir))
+    return trends.first_case_date(_provinces(spark, data_dir))
 
 
 def increment_anomalies(spark, data_dir):
-    return trends.increment_anomalies(_records(spark, data_dir))
+    return trends.increment_anomalies(_provinces(spark, data_dir))
 
 
 def growth_rate_fit(spark, data_dir):
-    return trends.growth_rate_fit(_records(spark, data_dir))
+    return trends.growth_rate_fit(_provinces(spark, data_dir))
 
 
 def monotone_cumulative_repair(spark, data_dir):
-    return trends.monotone_cumulative_repair(_records(spark, data_dir))
+    return trends.monotone_cumulative_repair(_provinces(spark, data_dir))
 
 
 def approx_increment_quantiles(spark, data_dir):
-    return trends.approx_increment_quantiles(_records(spark, data_dir))
+    return trends.approx_increment_quantiles(_provinces(spark, data_dir))
 
 
 def history_restatements(spark, data_dir):
-    return snapshots.history_restatements(_records(spark, data_dir))
+    return snapshots.history_restatements(_provinces(spark, data_dir))
 
 
 def latest_province_snapshot(spark, data_dir):
-    return snapshots.latest_province_snapshot(_records(spark, data_dir))
+    return snapshots.latest_province_snapshot(_provinces(spark, data_dir))
 
 
 def province_case_fatality(spark, data_dir):
-    return snapshots.province_case_fatality(_records(spark, data_dir))
+    return snapshots.province_case_fatality(_provinces(spark, data_dir))
 
 
 def crawl_coverage_gaps(spark, data_dir):
-    return snapshots.crawl_coverage_gaps(_records(spark, data_dir))
+    return snapshots.crawl_coverage_gaps(_provinces(spark, data_dir))
 
 
 def city_daily_changes(spark, data_dir):
@@ -115,7 +120,7 @@ def city_daily_changes(spark, data_dir):
 
 
 def province_rank_by_current(spark, data_dir):
-    return snapshots.province_rank_by_current(_records(spark, data_dir))
+    return snapshots.province_rank_by_current(_provinces(spark, data_dir))
 
 
 def imported_share(spark, data_dir):
@@ -127,7 +132,7 @@ def province_city_consistency(spark, data_dir):
 
 
 def snapshot_history_consistency(spark, data_dir):
-    return snapshots.snapshot_history_consistency(_records(spark, data_dir))
+    return snapshots.snapshot_history_consistency(_provinces(spark, data_dir))
 
 
 def approx_distinct_cities_per_day(spark, data_dir):
@@ -139,19 +144,20 @@ def message_schema_drift(spark, data_dir):
 
 
 def dashboard_national_summary(spark, data_dir, day=None):
-    return reports.national_summary(_records(spark, data_dir), day)
+    return reports.national_summary(_provinces(spark, data_dir), day)
 
 
 def dashboard_province_map(spark, data_dir, day=None):
-    return reports.province_map(_records(spark, data_dir), day)
+    return reports.province_map(_provinces(spark, data_dir), day)
 
 
 def dashboard_trend_series(spark, data_dir):
-    return reports.trend_series(_records(spark, data_dir))
+    return reports.trend_series(_provinces(spark, data_dir))
 
 
 def dashboard_imported_top10(spark, data_dir, day=None):
-    return reports.imported_top(_records(spark, data_dir), day, k=10)
+    return reports.imported_top(_records(spark, data_dir), day, k=10,
+                                provinces=_provinces(spark, data_dir))
 
 
 def land_case_messages(spark, data_dir):

@@ -69,10 +69,11 @@ CASE_TABLES = {
 def case_table_streams(case_messages: DataFrame) -> dict[str, DataFrame]:
     """The five continuously kept case tables as streaming aggregations."""
     records = cases.area_records(case_messages)
+    provinces = cases.area_records(case_messages, provinces_only=True)
     return {
-        "national_totals": cases.national_totals(records),
-        "province_snapshot": cases.province_snapshot(records),
-        "national_trend": cases.national_trend(cases.history_rows(records)),
+        "national_totals": cases.national_totals(provinces),
+        "province_snapshot": cases.province_snapshot(provinces),
+        "national_trend": cases.national_trend(cases.history_rows(provinces)),
         "imported_cases": cases.imported_cases(records),
         "city_drilldown": cases.city_drilldown(records),
     }
@@ -109,7 +110,7 @@ def province_daily_history_job(spark: SparkSession, source: str, table: str, che
     by (timestamp, partition, offset, position); the table merge uses the
     same order, so an older late record never overwrites a newer one.
     """
-    records = cases.area_records(read_landed_stream(spark, source))
+    records = cases.area_records(read_landed_stream(spark, source), provinces_only=True)
     rows = cases.history_rows(records, keep_arrival=True)
     measures = ["confirmedCount", "confirmedIncr", "currentConfirmedCount", "suspectedCount",
                 "curedCount", "deadCount"]
@@ -129,7 +130,7 @@ def national_totals_watermarked(case_messages: DataFrame, delay: str = "2 days")
     passes its end, and records for days behind the watermark are dropped.
     In append mode each day is emitted once, when it is final.
     """
-    records = cases.province_rows(cases.area_records(case_messages))
+    records = cases.area_records(case_messages, provinces_only=True)
     day_start = F.to_utc_timestamp(F.to_timestamp("datetime", "yyyy-MM-dd"), "Asia/Shanghai")
     timed = records.withColumn("crawl_day", day_start).where(F.col("crawl_day").isNotNull())
     return (timed.withWatermark("crawl_day", delay)
