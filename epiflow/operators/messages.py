@@ -29,6 +29,25 @@ def int_to_key(value: Column | str) -> Column:
     return F.unhex(F.lpad(F.hex(v.bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))
 
 
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """Keep only the payload, as text (key and topic metadata dropped)."""
+    return messages.select(F.col("value").cast("string").alias("value"))
+
+
+def encode_json(df: DataFrame) -> DataFrame:
+    """Each row as one JSON object in ``value``; null fields are omitted."""
+    return df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("value"))
+
+
+def publish_json(df: DataFrame, key_col: str) -> DataFrame:
+    """Rows as topic messages: ``key`` is ``key_col`` as 4 big-endian bytes, ``value`` the
+    row's other fields as JSON (null fields omitted).  Write the result with
+    ``format("kafka")`` or to a landed-topic folder."""
+    fields = [c for c in df.columns if c != key_col]
+    return df.select(int_to_key(key_col).alias("key"),
+                     F.to_json(F.struct(*[F.col(c) for c in fields])).cast("binary").alias("value"))
+
+
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per delivered message: rows equal in (partition, offset) are copies."""
     return messages.dropDuplicates(MESSAGE_ID)

@@ -47,11 +47,15 @@ def _page_arrays(pages: DataFrame) -> DataFrame:
     return with_columns_once(staged, {"elements": F.when(valid, elements)})
 
 
-def _areas(pages: DataFrame, zone: str) -> DataFrame:
-    """One row per array element: page, crawl day, element position and element."""
-    return _page_arrays(pages).select(
-        "page_id", local_day_from_millis("crawled_at_ms", zone).alias("datetime"),
-        F.posexplode("elements").alias("province_pos", "area"))
+def stamp_snapshot(pages: DataFrame, millis_col: str = "crawled_at_ms", zone: str = LOCAL_ZONE) -> DataFrame:
+    """Stamp each snapshot with its crawl day (``datetime``) in the crawler's zone."""
+    return pages.withColumn("datetime", local_day_from_millis(millis_col, zone))
+
+
+def explode_provinces(pages: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """One row per element of each page's area array: page, crawl day, position, element."""
+    return stamp_snapshot(_page_arrays(pages), "crawled_at_ms", zone).select(
+        "page_id", "datetime", F.posexplode("elements").alias("province_pos", "area"))
 
 
 def _province_cols(area: Column) -> list[Column]:
@@ -67,12 +71,17 @@ def page_province_records(pages: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame
 
     ``statisticsData`` is still the history URL here; ``cities`` is dropped.
     """
-    areas = _areas(pages, zone)
+    areas = explode_provinces(pages, zone)
     return areas.select("page_id", *_province_cols(F.col("area")), "datetime")
 
 
-def _city_rows(pages: DataFrame, zone: str) -> DataFrame:
-    areas = _areas(pages, zone)
+def explode_cities(pages: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """One row per city of each province on each page.
+
+    Cities inherit the crawl day and the province's short name; ``pid`` is the
+    province's ``locationId``; an empty or missing list gives no rows.
+    """
+    areas = explode_provinces(pages, zone)
     a = F.col("area")
     exploded = areas.select(
         "page_id", "datetime", "province_pos",
@@ -88,7 +97,7 @@ def _city_rows(pages: DataFrame, zone: str) -> DataFrame:
 
 def page_city_records(pages: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """One row per city of each page's provinces; ``pid`` is the province's id."""
-    return _city_rows(pages, zone).drop("province_pos", "city_pos")
+    return explode_cities(pages, zone).drop("province_pos", "city_pos")
 
 
 def latest_documents(documents: DataFrame) -> DataFrame:
@@ -156,33 +165,49 @@ def page_quarantine(pages: DataFrame) -> DataFrame:
     return staged.select("page_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def area_messages(pages: DataFrame, documents: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Province and city rows of every page, ready to publish.
+def attach_history(provinces: DataFrame, documents: DataFrame) -> DataFrame:
+    """Replace each province's history URL with the document fetched from it (null if none).
 
-    Province rows carry the fetched history document in ``statisticsData``
-    (the latest successful fetch of their URL, else null); city rows carry
-    the province's short name and id.  ``key_id`` is the province id, so a
-    province and its cities share a topic partition.  ``province_pos`` and
-    ``city_pos`` order a page's messages: each province's cities, then the
-    province.
+    The document is the body of the URL's latest successful fetch.  A shuffle
+    join on the URL; adaptive execution broadcasts the documents at run time
+    when they turn out small.
     """
-    provinces = (_areas(pages, zone)
-                 .select("page_id", "province_pos", *_province_cols(F.col("area")), "datetime"))
     docs = latest_documents(documents).where(F.col("status") == OK).select(
         F.col("url").alias("statisticsData"), F.col("body"))
-    resolved = provinces.join(docs, "statisticsData", "left")
-    province_msgs = resolved.select(
+    return (provinces.join(docs, "statisticsData", "left")
+            .withColumn("statisticsData", F.col("body")).drop("body"))
+
+
+def merge_levels(provinces: DataFrame, cities: DataFrame) -> DataFrame:
+    """Provinces and cities as one keyed stream of area rows.
+
+    ``key_id`` is the province id for both levels (a city's ``pid``), so a
+    province and its cities share a topic partition.
+    """
+    province_rows = provinces.select(
         "page_id", F.lit("province").alias("level"), F.col("locationId").alias("key_id"),
         "provinceName", "provinceShortName", F.lit(None).cast("string").alias("cityName"),
-        "locationId", F.lit(None).cast("bigint").alias("pid"), *COUNTS,
-        F.col("body").alias("statisticsData"), "datetime",
-        F.col("province_pos"), F.lit(1 << 30).alias("city_pos"))
-    city_msgs = _city_rows(pages, zone).select(
+        "locationId", F.lit(None).cast("bigint").alias("pid"), *COUNTS, "statisticsData", "datetime",
+        "province_pos", F.lit(1 << 30).alias("city_pos"))
+    city_rows = cities.select(
         "page_id", F.lit("city").alias("level"), F.col("pid").alias("key_id"),
         F.lit(None).cast("string").alias("provinceName"), "provinceShortName", "cityName",
         "locationId", "pid", *COUNTS, F.lit(None).cast("string").alias("statisticsData"),
         "datetime", "province_pos", "city_pos")
-    return province_msgs.unionByName(city_msgs)
+    return province_rows.unionByName(city_rows)
+
+
+def area_messages(pages: DataFrame, documents: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Province and city rows of every page, ready to publish.
+
+    Province rows carry the fetched history document in ``statisticsData``;
+    city rows carry the province's short name and id.  ``province_pos`` and
+    ``city_pos`` order a page's messages: each province's cities, then the
+    province.
+    """
+    provinces = (explode_provinces(pages, zone)
+                 .select("page_id", "province_pos", *_province_cols(F.col("area")), "datetime"))
+    return merge_levels(attach_history(provinces, documents), explode_cities(pages, zone))
 
 
 INGEST_COLUMNS = ["page_id", "level", "key_id", "provinceName", "provinceShortName", "cityName",
@@ -199,11 +224,13 @@ def ingest_crawl_pages(pages: DataFrame, documents: DataFrame, zone: str = LOCAL
 def encode_messages(rows: DataFrame) -> DataFrame:
     """``key`` (4 big-endian bytes of ``key_id``) and ``value`` (JSON, null fields omitted).
 
-    Rows are clustered by key and sorted so that within a partition a
-    province's cities precede the province, as consumers expect.
+    Each page's rows for one province are kept in one partition and sorted so
+    that the province's cities precede the province, as consumers expect.
+    Clustering by (key, page) rather than by key alone keeps a heavily crawled
+    province from landing in a single task.
     """
     value = F.to_json(F.struct(*[F.col(c) for c in _RECORD_FIELDS]))
-    ordered = (rows.repartition("key_id")
+    ordered = (rows.repartition("key_id", "page_id")
                .sortWithinPartitions("page_id", "province_pos", "city_pos"))
     return ordered.select(int_to_key("key_id").alias("key"), value.cast("binary").alias("value"))
 

@@ -23,6 +23,19 @@ SUPPLY_LABELS = {"purchased": "采购", "allocated": "下拨", "donated": "捐
                  "demanded": "需求", "stock": "库存"}
 
 
+def share_of_total(df: DataFrame, value_col: str, by: tuple[str, ...] = (), digits: int = 2,
+                   name: str = "percent") -> DataFrame:
+    """Each row's percentage of the total of ``value_col`` within its ``by`` group.
+
+    Computed in exact decimal arithmetic and rounded half up; null when the
+    total is 0.  With no ``by`` the window spans the whole input, so use it on
+    small, already reduced inputs (a top-k).
+    """
+    total = F.sum(value_col).over(Window.partitionBy(*by))
+    percent = F.round(F.col(value_col).cast("decimal(38,0)") * 100 / total.cast("decimal(38,0)"), digits)
+    return df.withColumn(name, F.when(total != 0, percent.cast("double")))
+
+
 def _report_day(records: DataFrame, day: str | None) -> Column:
     if day is not None:
         return F.lit(day)
@@ -70,10 +83,7 @@ def imported_top(records: DataFrame, day: str | None = None, k: int = 10,
               .groupBy(F.col("provinceShortName").alias("name"), "pid")
               .agg(F.sum("confirmedCount").cast("bigint").alias("value")))
     top = groups.orderBy(F.desc("value"), F.asc("name"), F.asc("pid")).limit(k)
-    total = F.sum("value").over(Window.partitionBy())
-    percent = F.round(F.col("value").cast("decimal(38,0)") * 100 / total.cast("decimal(38,0)"), 2)
-    return top.select("name", "pid", "value",
-                      F.when(total != 0, percent.cast("double")).alias("percent"))
+    return share_of_total(top, "value").select("name", "pid", "value", "percent")
 
 
 def supply_report(balance: DataFrame) -> DataFrame:

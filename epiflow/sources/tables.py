@@ -81,3 +81,8 @@ def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
     for k, v in kafka_options(bootstrap_servers, topic, starting_offsets).items():
         reader = reader.option(k, v)
     return reader.load().select("key", "value", "partition", "offset", "timestamp")
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
+    """A result table from a database over JDBC; filters on it are pushed to the database."""
+    return spark.read.jdbc(url, table, properties=properties or {})

@@ -201,6 +201,18 @@ def word_count_running_totals_job(spark: SparkSession, source: str, table: str,
     return _start(counts, "word_count_running_totals", checkpoint, trigger, "complete", sink.foreach_batch())
 
 
+def fold_by_key(stream: DataFrame, keys: list[str], update, output_schema: str, state_schema: str) -> DataFrame:
+    """Run a user-defined stateful fold per key over a stream.
+
+    ``update(key, batches, state)`` receives the key, an iterator of pandas
+    frames with the key's new rows in this micro-batch, and its
+    ``GroupState`` (empty the first time); it yields output frames.  Only keys
+    with new rows are called; state lives in the query's checkpoint.
+    """
+    return stream.groupBy(*keys).applyInPandasWithState(
+        update, output_schema, state_schema, "update", GroupStateTimeout.NoTimeout)
+
+
 def _add_counts(key, batches, state: GroupState):
     """Per-word fold: previous total (0 at first) plus this micro-batch's occurrences."""
     total = state.get[0] if state.exists else 0
@@ -219,8 +231,7 @@ def word_count_stateful(lines: DataFrame) -> DataFrame:
     source's ``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger`` caps.
     """
     occurrences = words.words(lines).withColumn("n", F.lit(1).cast("bigint"))
-    return occurrences.groupBy("word").applyInPandasWithState(
-        _add_counts, "word string, count bigint", "count bigint", "update", GroupStateTimeout.NoTimeout)
+    return fold_by_key(occurrences, ["word"], _add_counts, "word string, count bigint", "count bigint")
 
 
 def word_count_stateful_job(spark: SparkSession, source: str, table: str, checkpoint: str,

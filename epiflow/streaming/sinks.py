@@ -99,3 +99,87 @@ def append_new_messages(batch: DataFrame, path: str, key: list[str], partition_c
         fresh.write.mode("append").partitionBy(partition_col).parquet(path)
     finally:
         batch.unpersist()
+
+
+def write_console(stream: DataFrame, mode: str = "append", truncate: bool = True, rows: int = 20,
+                  checkpoint: str | None = None):
+    """Print every micro-batch (for inspecting a running job)."""
+    writer = (stream.writeStream.format("console").outputMode(mode)
+              .option("truncate", str(truncate).lower()).option("numRows", str(rows)))
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.start()
+
+
+def upsert_stream(stream: DataFrame, table: str, keys: list[str], checkpoint: str, mode: str = "update",
+                  order_by: list[str] | None = None, trigger: dict | None = None):
+    """Keep ``table`` upserted by ``keys`` from a stream (one row per key per micro-batch).
+
+    With ``order_by`` a newer row (by those columns) always wins, however late
+    it arrives; otherwise the latest micro-batch wins.
+    """
+    sink = KeyedTable(table, keys, order_by)
+    writer = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+              .foreachBatch(sink.foreach_batch()))
+    return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
+
+
+class RowWriter:
+    """Row sink template: one connection per partition and epoch, a handler per row.
+
+    ``connect()`` opens a connection-like object (closed with ``close()``);
+    ``handle_row(connection, row)`` writes one row.  Use with
+    ``stream.writeStream.foreach(RowWriter(connect, handle_row))``.
+    """
+
+    def __init__(self, connect, handle_row):
+        self.connect = connect
+        self.handle_row = handle_row
+        self.connection = None
+
+    def open(self, partition_id, epoch_id):
+        self.connection = self.connect()
+        return True
+
+    def process(self, row):
+        self.handle_row(self.connection, row)
+
+    def close(self, error):
+        if self.connection is not None:
+            self.connection.close()
+            self.connection = None
+
+
+def write_rows(stream: DataFrame, connect, handle_row, checkpoint: str, mode: str = "append"):
+    """Write each row of a stream through a user handler (see ``RowWriter``)."""
+    return (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+            .foreach(RowWriter(connect, handle_row)).start())
+
+
+def upsert_partitions(df: DataFrame, connect, statement: str, keys: list[str]) -> None:
+    """Replace rows by key in a database table, one connection per partition.
+
+    ``connect()`` returns a DB-API connection; ``statement`` is the database's
+    replace/merge statement with one placeholder per column of ``df``.  Rows
+    are clustered by key first, so one key is written by one task, and sent in
+    batches with ``executemany``.
+    """
+    columns = df.columns
+
+    def write_partition(rows):
+        connection = connect()
+        try:
+            cursor = connection.cursor()
+            batch = []
+            for row in rows:
+                batch.append(tuple(row[c] for c in columns))
+                if len(batch) >= 1000:
+                    cursor.executemany(statement, batch)
+                    batch = []
+            if batch:
+                cursor.executemany(statement, batch)
+            connection.commit()
+        finally:
+            connection.close()
+
+    df.repartition(*keys).foreachPartition(write_partition)
