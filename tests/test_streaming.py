@@ -146,3 +146,46 @@ def test_watermarked_totals_drop_only_late_days(spark, odd_dir, scratch, delay):
     expected = spark_keyed(batch, ["datetime"], cases.COUNTS)
     rows = spark_keyed(got, ["datetime"], cases.COUNTS)
     assert rows and set(rows) <= set(expected)
+
+
+def test_province_daily_history_stream_keeps_newest(spark, odd_dir, scratch):
+    """Files land out of order; the merged table still holds each day's newest figures."""
+    src = f"{odd_dir}/case_messages.parquet"
+    landing = os.path.join(scratch, "landing")
+    staged = _stage(src, landing, scratch)
+    table, ckpt = os.path.join(scratch, "daily"), os.path.join(scratch, "ckpt")
+    for p in reversed(staged):
+        _land(p, landing)
+        _drain(jobs.province_daily_history_job(spark, landing, table, ckpt, jobs.AVAILABLE_NOW))
+    from epiflow.operators import trends
+    cols = ["confirmedCount", "confirmedIncr", "currentConfirmedCount", "suspectedCount", "curedCount",
+            "deadCount"]
+    keys = ["locationId", "dateId"]
+    got = KeyedTable(table, keys, ["timestamp", "partition", "offset", "pos"]).read(spark)
+    batch = trends.province_daily_history(cases.area_records(read_table(spark, odd_dir, "case_messages")))
+    assert_same(spark_keyed(got, keys, cols), spark_keyed(batch, keys, cols))
+
+
+def test_ingest_pages_stream_publishes_each_page_once(spark, odd_dir, scratch):
+    from epiflow.operators import pages
+    src = f"{odd_dir}/crawl_pages.parquet"
+    landing = os.path.join(scratch, "landing")
+    table = pq.read_table(src)
+    os.makedirs(landing, exist_ok=True)
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(landing, "a.parquet"))
+    topic, quarantine, ckpt = (os.path.join(scratch, n) for n in ("topic", "quarantine", "ckpt"))
+    docs = f"{odd_dir}/history_docs.parquet"
+    _drain(jobs.ingest_pages_job(spark, landing, docs, topic, quarantine, ckpt, jobs.AVAILABLE_NOW))
+    pq.write_table(table.slice(half), os.path.join(landing, "b.parquet"))
+    _drain(jobs.ingest_pages_job(spark, landing, docs, topic, quarantine, ckpt, jobs.AVAILABLE_NOW))
+    _drain(jobs.ingest_pages_job(spark, landing, docs, topic, quarantine, ckpt, jobs.AVAILABLE_NOW))
+
+    all_pages = read_table(spark, odd_dir, "crawl_pages")
+    expected = pages.ingest_crawl_pages(all_pages, spark.read.parquet(docs))
+    published = spark.read.parquet(topic)
+    assert published.count() == expected.count()
+    decoded = cases.area_records(published.selectExpr("key", "value", "0 AS partition", "0L AS offset",
+                                                      "CAST(NULL AS TIMESTAMP) AS timestamp"))
+    assert decoded.count() == expected.count()
+    assert (spark.read.parquet(quarantine).count() == pages.page_quarantine(all_pages).count())
