@@ -25,7 +25,7 @@ _COUNTS = ["currentConfirmedCount", "confirmedCount", "suspectedCount", "curedCo
 
 _AREA_RECORDS = f"""
   records AS (
-    SELECT "partition", "offset", v,
+    SELECT "partition", "offset", timestamp, v,
            json_extract_string(v, '$.datetime') AS datetime,
            json_extract_string(v, '$.provinceShortName') AS provinceShortName,
            json_extract_string(v, '$.cityName') AS cityName,
@@ -33,8 +33,59 @@ _AREA_RECORDS = f"""
            {_count('v', 'locationId')} AS locationId,
            {_count('v', 'pid')} AS pid,
            {', '.join(f"{_count('v', c)} AS {c}" for c in _COUNTS)}
-    FROM (SELECT "partition", "offset", decode(value) AS v FROM case_messages)
-    WHERE json_valid(v) AND json_type(v) = 'OBJECT')"""
+    FROM (SELECT "partition", "offset", timestamp, decode(value) AS v FROM case_messages)
+    WHERE json_valid(v) AND json_type(v) = 'OBJECT'),
+  provinces AS (SELECT * FROM records WHERE statisticsData IS NOT NULL),
+  cities AS (SELECT * FROM records WHERE statisticsData IS NULL)"""
+
+_LATEST = 'ORDER BY timestamp DESC, "partition" DESC, "offset" DESC'
+
+PROVINCE_SNAPSHOT_SQL = f"""
+WITH {_AREA_RECORDS}
+SELECT datetime, locationId, provinceShortName, {', '.join(_COUNTS)}
+FROM provinces
+QUALIFY row_number() OVER (PARTITION BY datetime, locationId {_LATEST}) = 1
+"""
+
+CITY_DRILLDOWN_SQL = f"""
+WITH {_AREA_RECORDS}
+SELECT datetime, locationId, provinceShortName, cityName, {', '.join(_COUNTS)}
+FROM cities WHERE provinceShortName = '北京'
+QUALIFY row_number() OVER (PARTITION BY datetime, locationId, provinceShortName, cityName {_LATEST}) = 1
+"""
+
+NATIONAL_TOTALS_DEDUP_SQL = f"""
+WITH {_AREA_RECORDS},
+  latest AS (
+    SELECT * FROM provinces WHERE datetime IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY datetime, locationId {_LATEST}) = 1)
+SELECT datetime, {', '.join(f'CAST(sum({c}) AS BIGINT) AS {c}' for c in _COUNTS)}
+FROM latest GROUP BY datetime
+"""
+
+LATEST_PROVINCE_SNAPSHOT_SQL = f"""
+WITH {_AREA_RECORDS}
+SELECT locationId, provinceShortName, datetime, {', '.join(_COUNTS)}
+FROM provinces
+QUALIFY row_number() OVER (PARTITION BY locationId {_LATEST}) = 1
+"""
+
+PROVINCE_RANK_BY_CURRENT_SQL = f"""
+WITH {_AREA_RECORDS},
+  latest AS (
+    SELECT * FROM provinces WHERE datetime IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY datetime, locationId {_LATEST}) = 1)
+SELECT datetime, locationId, currentConfirmedCount,
+       CAST(rank() OVER (PARTITION BY datetime ORDER BY currentConfirmedCount DESC) AS INTEGER) AS rank
+FROM latest
+"""
+
+DASHBOARD_NATIONAL_SUMMARY_SQL = f"""
+WITH {_AREA_RECORDS}
+SELECT datetime, {', '.join(f'CAST(sum({c}) AS BIGINT) AS {c}' for c in _COUNTS)}
+FROM provinces WHERE datetime = (SELECT max(datetime) FROM provinces)
+GROUP BY datetime
+"""
 
 NATIONAL_TOTALS_SQL = f"""
 WITH {_AREA_RECORDS}
@@ -94,6 +145,25 @@ SELECT name,
 FROM valid GROUP BY name
 """
 
+SUPPLY_DAILY_BALANCE_SQL = f"""
+WITH {_MOVEMENTS},
+  daily AS (
+    SELECT name, strftime(timezone('Asia/Shanghai', timestamp), '%Y-%m-%d') AS day,
+           CAST(sum(CASE WHEN kind IN ('消耗', '需求') THEN -count ELSE count END) AS BIGINT) AS net
+    FROM valid GROUP BY 1, 2)
+SELECT name, day, net, CAST(sum(net) OVER (PARTITION BY name ORDER BY day) AS BIGINT) AS closing
+FROM daily
+"""
+
+SUPPLY_TOP_CONSUMED_SQL = f"""
+WITH {_MOVEMENTS},
+  consumed AS (
+    SELECT name, CAST(sum(CASE WHEN kind = '消耗' THEN count ELSE 0 END) AS BIGINT) AS consumed
+    FROM valid GROUP BY name)
+SELECT CAST(row_number() OVER (ORDER BY consumed DESC, name) AS INTEGER) AS rank, name, consumed
+FROM consumed ORDER BY consumed DESC, name LIMIT 10
+"""
+
 SUPPLY_KIND_DAILY_SQL = f"""
 WITH {_MOVEMENTS}
 SELECT strftime(timezone('Asia/Shanghai', timestamp), '%Y-%m-%d') AS day, kind,
@@ -110,6 +180,26 @@ WITH lines AS (SELECT decode(value) AS line FROM goods_lines),
 SELECT word, count(*) AS count FROM words GROUP BY word ORDER BY count DESC, word
 """
 
+TOKENIZE_LINES_SQL = """
+WITH lines AS (
+    SELECT "partition", "offset", decode(value) AS line FROM goods_lines),
+  split AS (
+    SELECT "partition", "offset",
+           CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                ELSE string_split(rtrim(line, ' '), ' ') END AS words
+    FROM lines)
+SELECT "partition", "offset", CAST(i - 1 AS INTEGER) AS pos, words[i] AS word
+FROM split, range(1, len(words) + 1) AS r(i)
+"""
+
+CRAWL_DATE_LOCAL_SQL = """
+SELECT page_id,
+       strftime(timezone('Asia/Shanghai', to_timestamp(crawled_at_ms / 1000.0)), '%Y-%m-%d') AS datetime,
+       strftime(timezone('Asia/Shanghai', to_timestamp(crawled_at_ms / 1000.0)), '%Y-%m-%d %H:%M:%S')
+         AS local_time
+FROM crawl_pages
+"""
+
 HISTORY_FETCH_STATUS_DAILY_SQL = """
 SELECT strftime(timezone('Asia/Shanghai', to_timestamp(fetched_at_ms / 1000.0)), '%Y-%m-%d') AS day,
        status, count(*) AS fetches, count(DISTINCT url) AS urls,
@@ -119,6 +209,16 @@ FROM history_docs GROUP BY 1, 2
 
 ORACLES: dict[str, str] = {
     "national_totals": NATIONAL_TOTALS_SQL,
+    "province_snapshot": PROVINCE_SNAPSHOT_SQL,
+    "city_drilldown": CITY_DRILLDOWN_SQL,
+    "national_totals_dedup": NATIONAL_TOTALS_DEDUP_SQL,
+    "latest_province_snapshot": LATEST_PROVINCE_SNAPSHOT_SQL,
+    "province_rank_by_current": PROVINCE_RANK_BY_CURRENT_SQL,
+    "dashboard_national_summary": DASHBOARD_NATIONAL_SUMMARY_SQL,
+    "supply_daily_balance": SUPPLY_DAILY_BALANCE_SQL,
+    "supply_top_consumed": SUPPLY_TOP_CONSUMED_SQL,
+    "tokenize_lines": TOKENIZE_LINES_SQL,
+    "crawl_date_local": CRAWL_DATE_LOCAL_SQL,
     "imported_cases": IMPORTED_CASES_SQL,
     "national_trend": NATIONAL_TREND_SQL,
     "supply_balance": SUPPLY_BALANCE_SQL,
