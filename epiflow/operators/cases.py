@@ -70,6 +70,35 @@ def decode_area_messages(messages: DataFrame, provinces_only: bool = False) -> D
                               F.lit("not_object"))))
 
 
+def classify_area_messages(messages: DataFrame, provinces_only: bool = False) -> DataFrame:
+    """Every message with its reject reason and, when readable, its typed fields.
+
+    ``value`` (the text) is kept only for rejected messages, which is all a
+    quarantine needs; readable messages carry ``level`` and the typed fields.
+    """
+    decoded = decode_area_messages(messages, provinces_only)
+    typed = decoded.select("partition", "offset", "timestamp", "reject_reason",
+                           F.when(F.col("reject_reason").isNotNull(), F.col("value")).alias("value"),
+                           *_typed_fields(F.col("record")))
+    level = (F.when(F.col("reject_reason").isNotNull(), F.lit(None).cast("string"))
+             .when(F.col("statisticsData").isNotNull(), F.lit("province")).otherwise(F.lit("city")))
+    return typed.select(
+        "partition", "offset", "timestamp", "reject_reason", "value", level.alias("level"),
+        "provinceName", "provinceShortName", "cityName", "locationId", "pid",
+        *COUNTS, "statisticsData", "datetime")
+
+
+def rejects_of(classified: DataFrame) -> DataFrame:
+    """The quarantine rows of classified messages."""
+    return (classified.where(F.col("reject_reason").isNotNull())
+            .select("partition", "offset", F.col("reject_reason").alias("reason"), "value"))
+
+
+def records_of(classified: DataFrame) -> DataFrame:
+    """The typed area records of classified messages."""
+    return classified.where(F.col("reject_reason").isNull()).drop("reject_reason", "value")
+
+
 def area_message_rejects(messages: DataFrame) -> DataFrame:
     """Messages that are not readable area records, with the reason (the quarantine)."""
     return (decode_area_messages(messages)

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from epiflow.operators import cases, messages, pages, supplies, words
@@ -67,7 +68,7 @@ CASE_TABLES = {
 
 
 def case_table_streams(case_messages: DataFrame) -> dict[str, DataFrame]:
-    """The five continuously kept case tables as streaming aggregations."""
+    """The five continuously kept case tables as streaming aggregations over raw messages."""
     records = cases.area_records(case_messages)
     provinces = cases.area_records(case_messages, provinces_only=True)
     return {
@@ -79,22 +80,69 @@ def case_table_streams(case_messages: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def _decoded_schemas(spark: SparkSession):
+    """Schemas of the decoded record and history tables (with their batch column)."""
+    topic = spark.createDataFrame([], "key binary, value binary, partition int, offset long, "
+                                      "timestamp timestamp")
+    records = cases.records_of(cases.classify_area_messages(topic))
+    history = cases.history_rows(records, keep_arrival=True)
+    return (records.schema.add("batch_id", IntegerType()), history.schema.add("batch_id", IntegerType()))
+
+
+def land_area_records_job(spark: SparkSession, source: str, decoded: str, checkpoint: str,
+                          trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Decode the case topic once into typed tables under ``decoded``.
+
+    Each micro-batch is classified once (one JSON parse per message) and
+    written as ``records`` (typed area records), ``history`` (one row per
+    history day of each province record, with its arrival order) and
+    ``rejects`` (the quarantine).  Every write is tagged with the batch id and
+    skipped when already committed, so a replayed batch adds nothing.
+    """
+    stream = read_landed_stream(spark, source)
+    root = decoded.rstrip("/")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        classified = cases.classify_area_messages(batch).persist()
+        try:
+            records = cases.records_of(classified)
+            append_batch_once(records, f"{root}/records", batch_id)
+            append_batch_once(cases.history_rows(records, keep_arrival=True), f"{root}/history", batch_id)
+            append_batch_once(cases.rejects_of(classified), f"{root}/rejects", batch_id)
+        finally:
+            classified.unpersist()
+
+    return _start(stream, "land_area_records", checkpoint, trigger, "append", land)
+
+
 def case_tables_job(spark: SparkSession, source: str, store: str, checkpoint: str,
-                    trigger: Trigger = Trigger(), rejects: str | None = None) -> list[StreamingQuery]:
+                    trigger: Trigger = Trigger()) -> list[StreamingQuery]:
     """Consume case messages and keep the five case tables upserted under ``store``.
 
-    One streaming query per table, each with its own checkpoint; rejected
-    messages are quarantined under ``rejects`` when given.
+    Two stages: one query decodes each message once into typed tables under
+    ``store/decoded`` (records, history rows, rejects); five streaming
+    aggregations read those typed tables -- columnar, with only the columns
+    each needs -- and upsert their changed keys.  Each query has its own
+    checkpoint.
     """
-    stream = read_landed_stream(spark, source)
-    started = []
-    for name, df in case_table_streams(stream).items():
-        table = KeyedTable(f"{store.rstrip('/')}/{name}", CASE_TABLES[name])
-        started.append(_start(df, name, checkpoint, trigger, "update", table.foreach_batch()))
-    if rejects:
-        quarantine = cases.area_message_rejects(stream)
-        started.append(_start(quarantine, "case_rejects", checkpoint, trigger, "append",
-                              lambda df, bid: append_batch_once(df, rejects, bid)))
+    root, ckpt = store.rstrip("/"), checkpoint.rstrip("/")
+    land = land_area_records_job(spark, source, f"{root}/decoded", ckpt, trigger)
+    if trigger.available_now:
+        land.awaitTermination()
+    record_schema, history_schema = _decoded_schemas(spark)
+    records = spark.readStream.schema(record_schema).parquet(f"{root}/decoded/records")
+    history = spark.readStream.schema(history_schema).parquet(f"{root}/decoded/history")
+    streams = {
+        "national_totals": cases.national_totals(records),
+        "province_snapshot": cases.province_snapshot(records),
+        "national_trend": cases.national_trend(history),
+        "imported_cases": cases.imported_cases(records),
+        "city_drilldown": cases.city_drilldown(records),
+    }
+    started = [land]
+    for name, df in streams.items():
+        table = KeyedTable(f"{root}/{name}", CASE_TABLES[name])
+        started.append(_start(df, name, ckpt, trigger, "update", table.foreach_batch()))
     return started
 
 
@@ -102,6 +150,10 @@ def read_case_table(spark: SparkSession, store: str, name: str) -> DataFrame:
     return KeyedTable(f"{store.rstrip('/')}/{name}", CASE_TABLES[name]).read(spark)
 
 
+def read_case_rejects(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.parquet(f"{store.rstrip('/')}/decoded/rejects")
+
+
 def province_daily_history_job(spark: SparkSession, source: str, table: str, checkpoint: str,
                                trigger: Trigger = Trigger()) -> StreamingQuery:
     """Merge each province's latest figures per history day as crawls arrive.

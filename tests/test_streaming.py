@@ -71,6 +71,9 @@ def test_case_tables_stream_equals_batch_across_restart(spark, odd_dir, scratch)
         values = [c for c in batch.columns if c not in keys]
         got = spark_keyed(jobs.read_case_table(spark, store, name), keys, values)
         assert_same(got, spark_keyed(batch, keys, values))
+    rejects = cases.area_message_rejects(read_table(spark, odd_dir, "case_messages"))
+    landed = jobs.read_case_rejects(spark, store).select("partition", "offset", "reason", "value")
+    assert sorted(map(tuple, landed.collect())) == sorted(map(tuple, rejects.collect()))
 
 
 def test_supply_ledger_stream_restart_and_replay(spark, odd_dir, scratch):
