@@ -31,10 +31,19 @@ def read_table(spark: SparkSession, base: str, name: str, spread: bool = True) -
     plenty of splits and is read as is, without a shuffle.
     """
     df = spark.read.parquet(table_path(base, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+    return spread_over_cores(df) if spread else df
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Spread rows round-robin over all cores when they sit in fewer partitions.
+
+    For CPU-bound row work (parsing) on inputs stored in a few large splits;
+    inputs that already arrive in enough partitions are left alone, so this
+    never adds a shuffle to a large scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
     return df
 
 

@@ -24,7 +24,7 @@ from pyspark.sql.types import IntegerType
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from epiflow.operators import cases, messages, pages, supplies, words
-from epiflow.sources.tables import read_landed_stream
+from epiflow.sources.tables import read_landed_stream, spread_over_cores
 from epiflow.streaming.sinks import KeyedTable, append_batch_once, append_new_messages
 
 
@@ -103,7 +103,7 @@ def land_area_records_job(spark: SparkSession, source: str, decoded: str, checkp
     root = decoded.rstrip("/")
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        classified = cases.classify_area_messages(batch).persist()
+        classified = cases.classify_area_messages(spread_over_cores(batch)).persist()
         try:
             records = cases.records_of(classified)
             append_batch_once(records, f"{root}/records", batch_id)
