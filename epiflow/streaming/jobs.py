@@ -274,16 +274,26 @@ def _add_counts(key, batches, state: GroupState):
     yield pd.DataFrame({"word": [key[0]], "count": [total]})
 
 
+def _count_in_partition(batches):
+    """Occurrences per word within one input partition (a stateless map-side combine)."""
+    counts = None
+    for pdf in batches:
+        c = pdf["word"].value_counts(dropna=False)
+        counts = c if counts is None else counts.add(c, fill_value=0)
+    if counts is not None and len(counts):
+        yield pd.DataFrame({"word": counts.index.astype(object), "n": counts.to_numpy().astype("int64")})
+
+
 def word_count_stateful(lines: DataFrame) -> DataFrame:
     """Cumulative word counts through an explicit per-word state.
 
-    The per-word fold receives a micro-batch's occurrences of the word and
-    adds their number to the stored total; it emits the words whose totals
-    changed.  A fold's input is bounded by the micro-batch size, which the
-    source's ``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger`` caps.
+    Words are first counted within each input partition (stateless, so a hot
+    word reaches its fold as one row per partition, not one per occurrence);
+    the per-word fold then adds the micro-batch's count to the stored total
+    and emits the words whose totals changed.
     """
-    occurrences = words.words(lines).withColumn("n", F.lit(1).cast("bigint"))
-    return fold_by_key(occurrences, ["word"], _add_counts, "word string, count bigint", "count bigint")
+    partial = words.words(lines).mapInPandas(_count_in_partition, "word string, n bigint")
+    return fold_by_key(partial, ["word"], _add_counts, "word string, count bigint", "count bigint")
 
 
 def word_count_stateful_job(spark: SparkSession, source: str, table: str, checkpoint: str,
