@@ -9,7 +9,8 @@ replay of a micro-batch after a restart:
   the row with the greatest ordering value wins (by default the latest
   batch).  A batch whose folder is already committed is skipped, so a replay
   leaves the table unchanged; rows are absolute values, never increments, so
-  even a half-written retry changes nothing.
+  even a half-written retry changes nothing.  ``compact`` writes the merged
+  table as a base, so reads merge only the micro-batches after it.
 * ``append_new_messages`` -- appends only messages the target does not hold
   yet, reading back just the target partitions the batch touches.
 
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
+# Folder of compacted bases inside a keyed table (hidden from the log's readers).
+BASES = "_bases"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -59,14 +62,54 @@ class KeyedTable:
         """A ``foreachBatch`` callback writing into this table."""
         return lambda df, batch_id: self.upsert(df, batch_id)
 
+    def _bases(self, spark: SparkSession) -> list[int]:
+        """Batch ids of the committed compacted bases, oldest first."""
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{BASES}")
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        ids = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith(f"{BATCH_COLUMN}=") and fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                ids.append(int(name.split("=", 1)[1]))
+        return sorted(ids)
+
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current table: per key, the row with the greatest (order, batch id)."""
+        """The current table: per key, the row with the greatest (order, batch id).
+
+        Starts from the newest compacted base, if any, and merges only the
+        micro-batches written after it.
+        """
         log = spark.read.parquet(self.path)
+        bases = self._bases(spark)
+        if bases:
+            upto = bases[-1]
+            base = (spark.read.parquet(f"{self.path}/{BASES}/{BATCH_COLUMN}={upto}")
+                    .withColumn(BATCH_COLUMN, F.lit(upto).cast(log.schema[BATCH_COLUMN].dataType)))
+            log = base.unionByName(log.where(F.col(BATCH_COLUMN) > upto))
         values = [c for c in log.columns if c not in self.keys and c != BATCH_COLUMN]
         rank = F.struct(*[F.col(c) for c in self.order], F.col(BATCH_COLUMN))
         merged = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), rank).alias("_row"))
         return merged.select(*self.keys, "_row.*")
 
+    def compact(self, spark: SparkSession) -> int | None:
+        """Write the merged table as a new base; later reads skip the log before it.
+
+        Returns the batch id the base covers (None for an empty table).  Old
+        files are left in place; the base lives in a folder readers of the log
+        do not list (its name starts with ``_``).
+        """
+        upto = spark.read.parquet(self.path).agg(F.max(BATCH_COLUMN)).first()[0]
+        if upto is None:
+            return None
+        target = f"{self.path}/{BASES}/{BATCH_COLUMN}={upto}"
+        if not path_exists(spark, f"{target}/_SUCCESS"):
+            self.read(spark).write.mode("append").parquet(target)
+        return int(upto)
+
 
 def append_batch_once(batch: DataFrame, path: str, batch_id: int,
                       partition_by: list[str] | None = None) -> None:

@@ -192,3 +192,18 @@ def test_ingest_pages_stream_publishes_each_page_once(spark, odd_dir, scratch):
                                                       "CAST(NULL AS TIMESTAMP) AS timestamp"))
     assert decoded.count() == expected.count()
     assert (spark.read.parquet(quarantine).count() == pages.page_quarantine(all_pages).count())
+
+
+def test_keyed_table_compaction(spark, scratch):
+    table = KeyedTable(os.path.join(scratch, "t"), ["k"])
+    def mk(rows):
+        return spark.createDataFrame(rows, "k string, v long")
+
+    table.upsert(mk([("a", 1), ("b", 1)]), 0)
+    table.upsert(mk([("a", 2)]), 1)
+    assert table.compact(spark) == 1
+    table.upsert(mk([("b", 3), ("c", 3)]), 2)
+    table.upsert(mk([("a", 9)]), 1)  # a replay of a committed batch changes nothing
+    assert sorted(map(tuple, table.read(spark).collect())) == [("a", 2), ("b", 3), ("c", 3)]
+    assert table.compact(spark) == 2
+    assert sorted(map(tuple, table.read(spark).collect())) == [("a", 2), ("b", 3), ("c", 3)]
