@@ -111,6 +111,14 @@ def province_case_fatality(spark, data_dir):
     return snapshots.province_case_fatality(_provinces(spark, data_dir))
 
 
+def province_recovery_rate(spark, data_dir):
+    return snapshots.province_recovery_rate(_provinces(spark, data_dir))
+
+
+def history_staleness(spark, data_dir):
+    return snapshots.history_staleness(_provinces(spark, data_dir))
+
+
 def crawl_coverage_gaps(spark, data_dir):
     return snapshots.crawl_coverage_gaps(_provinces(spark, data_dir))
 

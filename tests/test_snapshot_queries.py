@@ -250,3 +250,36 @@ def test_late_message_report(spark, odd_dir):
     got = spark_keyed(plans.late_message_report(spark, odd_dir), ["topic", "partition"],
                       ["messages", "late", "max_lag_ms"])
     assert_same(got, expected)
+
+
+def test_province_recovery_rate(spark, odd_dir, recs):
+    best = brute.latest(_prov(recs), lambda r: (r["locationId"],))
+    expected = {k: (r["datetime"], r["confirmedCount"], r["curedCount"],
+                    r["curedCount"] / r["confirmedCount"] if r["confirmedCount"] else None)
+                for k, r in best.items()}
+    got = spark_keyed(plans.province_recovery_rate(spark, odd_dir), ["locationId"],
+                      ["datetime", "confirmedCount", "curedCount", "recovery"])
+    assert_same(got, expected)
+
+
+def test_history_staleness(spark, odd_dir, recs):
+    best = brute.latest([r for r in _prov(recs) if r["datetime"] is not None],
+                        lambda r: (r["datetime"], r["locationId"]))
+    expected = {}
+    for k, r in best.items():
+        try:
+            doc = json.loads(r["statisticsData"])
+        except ValueError:
+            continue
+        if not isinstance(doc, dict) or not isinstance(doc.get("data"), list):
+            continue
+        days = [brute.valid_day(brute.text_of(e.get("dateId")) if isinstance(e, dict) else None, "%Y%m%d")
+                for e in doc["data"]]
+        days = [d for d in days if d is not None]
+        newest = max(days) if days else None
+        crawl = brute.valid_day(r["datetime"], "%Y-%m-%d")
+        expected[k] = (newest.strftime("%Y%m%d") if newest else None,
+                       (crawl - newest).days if newest and crawl else None)
+    got = spark_keyed(plans.history_staleness(spark, odd_dir), ["datetime", "locationId"],
+                      ["newest_day", "lag_days"])
+    assert_same(got, expected)

@@ -196,6 +196,7 @@ def test_ingest_pages_stream_publishes_each_page_once(spark, odd_dir, scratch):
 
 def test_keyed_table_compaction(spark, scratch):
     table = KeyedTable(os.path.join(scratch, "t"), ["k"])
+
     def mk(rows):
         return spark.createDataFrame(rows, "k string, v long")
 
