@@ -11,3 +11,19 @@ batch and streaming input alike; I/O stays at the edges (``sources`` and
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
+
+
+def _ship_functions_by_value() -> None:
+    """Send the package's task-side functions (pandas UDFs, folds) with the tasks.
+
+    Executors then run them without the package being installed on their
+    Python path; only pandas, NumPy and the standard library are needed there.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_functions_by_value()
