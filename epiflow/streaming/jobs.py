@@ -203,8 +203,38 @@ def land_case_messages_job(spark: SparkSession, source: str, target: str, checkp
                   lambda df, bid: append_new_messages(df, target, messages.MESSAGE_ID, "arrival_day"))
 
 
-def hourly_message_volume_stream(case_messages: DataFrame) -> DataFrame:
-    return messages.hourly_message_volume(case_messages)
+def _upsert_aggregation(df: DataFrame, name: str, table: str, keys: list[str], checkpoint: str,
+                        trigger: Trigger) -> StreamingQuery:
+    sink = KeyedTable(table, keys)
+    return _start(df, name, checkpoint, trigger, "update", sink.foreach_batch())
+
+
+def hourly_message_volume_job(spark: SparkSession, source: str, table: str, checkpoint: str,
+                              trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Case messages per UTC hour of create time and level, upserted as the stream runs.
+
+    No watermark: a message arriving days late still updates its hour, so the
+    state keeps one row per (hour, level) -- three rows per hour of data.
+    """
+    counts = messages.hourly_message_volume(read_landed_stream(spark, source))
+    return _upsert_aggregation(counts, "hourly_message_volume", table, ["window_start", "level"],
+                               checkpoint, trigger)
+
+
+def supply_hourly_net_flow_job(spark: SparkSession, source: str, table: str, checkpoint: str,
+                               trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Each item's movements and net stock change per UTC hour, upserted as the stream runs."""
+    movements = supplies.parse_supply_messages(read_landed_stream(spark, source))
+    return _upsert_aggregation(supplies.supply_hourly_net_flow(movements), "supply_hourly_net_flow", table,
+                               ["window_start", "name"], checkpoint, trigger)
+
+
+def word_count_hourly_job(spark: SparkSession, source: str, table: str, checkpoint: str,
+                          trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Words per UTC hour of line time, upserted as the stream runs."""
+    counts = words.word_count_hourly(read_landed_stream(spark, source))
+    return _upsert_aggregation(counts, "word_count_hourly", table, ["window_start", "word"], checkpoint,
+                               trigger)
 
 
 # --- supply topic ----------------------------------------------------------------

@@ -208,3 +208,25 @@ def test_keyed_table_compaction(spark, scratch):
     assert sorted(map(tuple, table.read(spark).collect())) == [("a", 2), ("b", 3), ("c", 3)]
     assert table.compact(spark) == 2
     assert sorted(map(tuple, table.read(spark).collect())) == [("a", 2), ("b", 3), ("c", 3)]
+
+
+def test_hourly_streams_equal_batch(spark, odd_dir, scratch):
+    from epiflow.operators import messages
+    cases_in = [("case_messages", jobs.hourly_message_volume_job, messages.hourly_message_volume,
+                 ["window_start", "level"]),
+                ("supply_messages", jobs.supply_hourly_net_flow_job,
+                 lambda m: supplies.supply_hourly_net_flow(supplies.parse_supply_messages(m)),
+                 ["window_start", "name"]),
+                ("goods_lines", jobs.word_count_hourly_job, words.word_count_hourly, ["window_start", "word"])]
+    for topic, job, batch_fn, keys in cases_in:
+        landing = os.path.join(scratch, topic)
+        staged = _split(f"{odd_dir}/{topic}.parquet", os.path.join(scratch, f"staged-{topic}"))
+        os.makedirs(landing, exist_ok=True)
+        table, ckpt = os.path.join(scratch, f"t-{topic}"), os.path.join(scratch, f"c-{topic}")
+        for p in staged:
+            _land(p, landing)
+            _drain(job(spark, landing, table, ckpt, jobs.AVAILABLE_NOW))
+        batch = batch_fn(read_table(spark, odd_dir, topic))
+        values = [c for c in batch.columns if c not in keys]
+        assert_same(spark_keyed(KeyedTable(table, keys).read(spark), keys, values),
+                    spark_keyed(batch, keys, values))
