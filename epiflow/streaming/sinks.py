@@ -145,12 +145,14 @@ def append_new_messages(batch: DataFrame, path: str, key: list[str], partition_c
 
 
 def write_console(stream: DataFrame, mode: str = "append", truncate: bool = True, rows: int = 20,
-                  checkpoint: str | None = None):
+                  checkpoint: str | None = None, trigger: dict | None = None):
     """Print every micro-batch (for inspecting a running job)."""
     writer = (stream.writeStream.format("console").outputMode(mode)
               .option("truncate", str(truncate).lower()).option("numRows", str(rows)))
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
     return writer.start()
 
 
@@ -193,10 +195,14 @@ class RowWriter:
             self.connection = None
 
 
-def write_rows(stream: DataFrame, connect, handle_row, checkpoint: str, mode: str = "append"):
+def write_rows(stream: DataFrame, connect, handle_row, checkpoint: str, mode: str = "append",
+               trigger: dict | None = None):
     """Write each row of a stream through a user handler (see ``RowWriter``)."""
-    return (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-            .foreach(RowWriter(connect, handle_row)).start())
+    writer = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+              .foreach(RowWriter(connect, handle_row)))
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
 
 
 def upsert_partitions(df: DataFrame, connect, statement: str, keys: list[str]) -> None:

@@ -230,3 +230,41 @@ def test_hourly_streams_equal_batch(spark, odd_dir, scratch):
         values = [c for c in batch.columns if c not in keys]
         assert_same(spark_keyed(KeyedTable(table, keys).read(spark), keys, values),
                     spark_keyed(batch, keys, values))
+
+
+def test_generic_sinks(spark, odd_dir, scratch):
+    from epiflow.sources.tables import read_landed_stream
+    from epiflow.streaming import sinks
+    landing = os.path.join(scratch, "landing")
+    for p in _stage(f"{odd_dir}/supply_messages.parquet", landing, scratch):
+        _land(p, landing)
+    movements = supplies.parse_supply_messages(read_landed_stream(spark, landing))
+    once = {"availableNow": True}
+
+    out = os.path.join(scratch, "rows")
+    os.makedirs(out)
+
+    def connect():
+        return open(os.path.join(out, f"part-{os.getpid()}-{id(object())}.txt"), "a", encoding="utf-8")
+
+    def handle_row(handle, row):
+        handle.write(f"{row['partition']},{row['offset']}\n")
+
+    _drain(sinks.write_rows(movements, connect, handle_row, os.path.join(scratch, "c1"), trigger=once))
+    written = []
+    for name in os.listdir(out):
+        with open(os.path.join(out, name), encoding="utf-8") as lines:
+            written += [line.strip() for line in lines if line.strip()]
+    batch = supplies.parse_supply_messages(read_table(spark, odd_dir, "supply_messages"))
+    assert len(written) == batch.count()
+
+    table = os.path.join(scratch, "ledger")
+    _drain(sinks.upsert_stream(supplies.supply_balance(movements), table, ["name"],
+                               os.path.join(scratch, "c2"), trigger=once))
+    cols = ["cg", "xb", "jz", "xh", "xq", "kc"]
+    assert_same(spark_keyed(KeyedTable(table, ["name"]).read(spark), ["name"], cols),
+                spark_keyed(supplies.supply_balance(batch), ["name"], cols))
+
+    # The console sink prints from the JVM; here it only has to finish cleanly.
+    _drain(sinks.write_console(supplies.supply_balance(movements), mode="complete", rows=3,
+                               checkpoint=os.path.join(scratch, "c3"), trigger=once))
