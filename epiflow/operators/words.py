@@ -21,7 +21,7 @@ def split_words(line: Column) -> Column:
             .otherwise(F.split(trimmed, " ", -1)))
 
 
-def line_text(lines: DataFrame) -> Column:
+def line_text() -> Column:
     """Line text of a topic row (binary ``value``) or a text file row (string ``value``)."""
     return F.col("value").cast("string")
 
@@ -29,13 +29,13 @@ def line_text(lines: DataFrame) -> Column:
 def tokenize_lines(lines: DataFrame) -> DataFrame:
     """One row per word with its line's partition and offset and its position."""
     return lines.select("partition", "offset",
-                        F.posexplode(split_words(line_text(lines))).alias("pos", "word")
+                        F.posexplode(split_words(line_text())).alias("pos", "word")
                         ).select("partition", "offset", F.col("pos").cast("int"), "word")
 
 
 def words(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Just the words (plus any ``keep`` columns), one row per occurrence."""
-    return lines.select(*keep, F.explode(split_words(line_text(lines))).alias("word"))
+    return lines.select(*keep, F.explode(split_words(line_text())).alias("word"))
 
 
 def word_count(lines: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from epiflow.functions.time import parse_day
 from epiflow.operators import cases, messages, pages, supplies, words
 from epiflow.sources.tables import read_landed_stream, spread_over_cores
 from epiflow.streaming.sinks import KeyedTable, append_batch_once, append_new_messages
@@ -177,13 +178,14 @@ def province_daily_history_job(spark: SparkSession, source: str, table: str, che
 def national_totals_watermarked(case_messages: DataFrame, delay: str = "2 days") -> DataFrame:
     """National totals per crawl day, dropping records later than an event-time watermark.
 
-    Event time is the start of the crawl day in the crawler's zone; a day's
-    row is final once the watermark (latest crawl day seen minus ``delay``)
-    passes its end, and records for days behind the watermark are dropped.
-    In append mode each day is emitted once, when it is final.
+    Event time is the crawl day itself (as the instant of its midnight on the
+    epoch calendar, independent of any time zone); a day's row is final once
+    the watermark (latest crawl day seen minus ``delay``) passes it, and
+    records for days behind the watermark are dropped.  In append mode each
+    day is emitted once, when it is final.
     """
     records = cases.area_records(case_messages, provinces_only=True)
-    day_start = F.to_utc_timestamp(F.to_timestamp("datetime", "yyyy-MM-dd"), "Asia/Shanghai")
+    day_start = F.timestamp_seconds(F.unix_date(parse_day("datetime", "yyyy-MM-dd")) * 86400)
     timed = records.withColumn("crawl_day", day_start).where(F.col("crawl_day").isNotNull())
     return (timed.withWatermark("crawl_day", delay)
             .groupBy("crawl_day", "datetime")
