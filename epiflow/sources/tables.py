@@ -41,10 +41,14 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     inputs that already arrive in enough partitions are left alone, so this
     never adds a shuffle to a large scan.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        few = df.rdd.getNumPartitions() < cores
+    except Exception:
+        # Sessions without direct access to the partitioning (Spark Connect)
+        # read the table as it is.
+        return df
+    return df.repartition(cores) if few else df
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
