@@ -130,11 +130,12 @@ def history_urls(pages: DataFrame) -> DataFrame:
 def attach_history_docs(pages: DataFrame, documents: DataFrame) -> DataFrame:
     """Every history URL on the pages with the document fetched from it (null if none).
 
-    A shuffle join on the URL; Spark's adaptive execution turns it into a
-    broadcast join at run time when either side turns out small.
+    Only the fetches of those URLs are aggregated (a semi-join first); adaptive
+    execution turns the joins into broadcasts when a side turns out small.
     """
-    return (history_urls(pages)
-            .join(latest_documents(documents), "url", "left")
+    urls = history_urls(pages)
+    relevant = documents.join(urls, "url", "left_semi")
+    return (urls.join(latest_documents(relevant), "url", "left")
             .select("url", F.col("status").cast("int"), "body"))
 
 
@@ -169,11 +170,15 @@ def page_quarantine(pages: DataFrame) -> DataFrame:
 def attach_history(provinces: DataFrame, documents: DataFrame) -> DataFrame:
     """Replace each province's history URL with the document fetched from it (null if none).
 
-    The document is the body of the URL's latest successful fetch.  A shuffle
-    join on the URL; adaptive execution broadcasts the documents at run time
-    when they turn out small.
+    The document is the body of the URL's latest successful fetch.  Only the
+    fetches of URLs these provinces name are aggregated (a semi-join first),
+    so a micro-batch of pages does not shuffle the whole fetch history;
+    adaptive execution broadcasts whichever side turns out small.
     """
-    docs = latest_documents(documents).where(F.col("status") == OK).select(
+    urls = (provinces.select(F.col("statisticsData").alias("url"))
+            .where(F.col("url").isNotNull()).distinct())
+    relevant = documents.join(urls, "url", "left_semi")
+    docs = latest_documents(relevant).where(F.col("status") == OK).select(
         F.col("url").alias("statisticsData"), F.col("body"))
     return (provinces.join(docs, "statisticsData", "left")
             .withColumn("statisticsData", F.col("body")).drop("body"))
