@@ -186,14 +186,21 @@ def history_rows(records: DataFrame, keep_arrival: bool = False) -> DataFrame:
     return exploded.select(*cols)
 
 
+def as_history(source: DataFrame) -> DataFrame:
+    """History rows (with arrival order) from area records, or ``source`` itself
+    when it already holds history rows (a decoded history table)."""
+    return source if "dateId" in source.columns else history_rows(source, keep_arrival=True)
+
+
 def current_history(records: DataFrame, valid_days_only: bool = False) -> DataFrame:
     """The current row of each (locationId, dateId).
 
     It comes from the latest province record holding that day, by
     (timestamp, partition, offset); within one document the later element
-    wins.  So recrawls, replays and restatements count once.
+    wins.  So recrawls, replays and restatements count once.  ``records`` may
+    also be a decoded history table.
     """
-    rows = history_rows(records, keep_arrival=True)
+    rows = as_history(records)
     if valid_days_only:
         rows = rows.where(parse_day("dateId", "yyyyMMdd").isNotNull())
     measures = ["confirmedCount", "currentConfirmedCount", "suspectedCount", "curedCount",

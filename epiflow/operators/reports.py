@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiflow.operators.cases import (COUNTS, IMPORTED_MARKER, history_rows, imported_rows,
+from epiflow.operators.cases import (COUNTS, IMPORTED_MARKER, as_history, imported_rows,
                                      latest_by, national_trend, province_rows)
 
 # Display labels of the trend chart: new confirmed, total confirmed, suspected,
@@ -61,7 +61,7 @@ def province_map(records: DataFrame, day: str | None = None) -> DataFrame:
 
 def trend_series(records: DataFrame) -> DataFrame:
     """The whole national daily trend under the chart's measure names, ordered by day."""
-    trend = national_trend(history_rows(records))
+    trend = national_trend(as_history(records))
     return trend.select(
         "dateId", F.col("confirmedIncr").alias("new_confirmed"),
         F.col("confirmedCount").alias("total_confirmed"), F.col("suspectedCount").alias("suspected"),

@@ -4,29 +4,77 @@
 and friends).  The continuously maintained tables have streaming twins in
 ``epiflow.streaming.jobs``; the functions here compute the same result over
 everything landed so far.
+
+When ``data_dir`` also holds a decoded store (``decoded/records`` and
+``decoded/history``, as written by ``land_area_records`` or by the streaming
+case-table job), the analytical jobs read those typed Parquet tables instead
+of parsing the JSON topic again: columnar, pruned to the columns each job
+needs, with the level filter pushed to the scan.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from epiflow.operators import cases, messages, reports, snapshots, trends
-from epiflow.sources.tables import CASE_TOPIC, LINES_TOPIC, SUPPLY_TOPIC, read_table
+from epiflow.sources.tables import CASE_TOPIC, LINES_TOPIC, SUPPLY_TOPIC, path_exists, read_table
+from epiflow.streaming.sinks import append_batch_once
+
+DECODED = "decoded"
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, CASE_TOPIC)
 
 
+def _decoded(spark: SparkSession, data_dir: str) -> str | None:
+    path = f"{data_dir.rstrip('/')}/{DECODED}"
+    return path if path_exists(spark, f"{path}/records") else None
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    decoded = _decoded(spark, data_dir)
+    if decoded:
+        return spark.read.parquet(f"{decoded}/records").drop("batch_id")
     return cases.area_records(_messages(spark, data_dir))
 
 
 def _provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Province records only; city messages are skipped before parsing."""
+    decoded = _decoded(spark, data_dir)
+    if decoded:
+        return (spark.read.parquet(f"{decoded}/records").drop("batch_id")
+                .where(F.col("level") == "province"))
     return cases.area_records(_messages(spark, data_dir), provinces_only=True)
 
 
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History rows from the decoded store, else the province records to unnest."""
+    decoded = _decoded(spark, data_dir)
+    if decoded:
+        return spark.read.parquet(f"{decoded}/history").drop("batch_id")
+    return _provinces(spark, data_dir)
+
+
+def land_area_records(spark: SparkSession, data_dir: str, store: str) -> None:
+    """Decode the landed case topic once into ``store/decoded`` (records, history, rejects).
+
+    The same layout the streaming case-table job writes, so either can serve
+    the analytical jobs (pass ``store`` as their ``data_dir``).
+    """
+    classified = cases.classify_area_messages(_messages(spark, data_dir)).persist()
+    try:
+        root = f"{store.rstrip('/')}/{DECODED}"
+        records = cases.records_of(classified)
+        append_batch_once(records, f"{root}/records", 0)
+        append_batch_once(cases.history_rows(records, keep_arrival=True), f"{root}/history", 0)
+        append_batch_once(cases.rejects_of(classified), f"{root}/rejects", 0)
+    finally:
+        classified.unpersist()
+
+
 def parse_area_messages(spark, data_dir):
     return cases.parse_area_messages(_messages(spark, data_dir))
 
@@ -36,7 +84,10 @@ def area_message_rejects(spark, data_dir):
 
 
 def history_rows(spark, data_dir):
-    return cases.history_rows(_provinces(spark, data_dir))
+    rows = cases.as_history(_history(spark, data_dir))
+    return rows.select("partition", "offset", "dateId", "provinceShortName", "locationId", "confirmedCount",
+                       "currentConfirmedCount", "suspectedCount", "curedCount", "deadCount",
+                       *cases.INCREMENTS)
 
 
 def national_totals(spark, data_dir):
@@ -48,7 +99,7 @@ def province_snapshot(spark, data_dir):
 
 
 def national_trend(spark, data_dir):
-    return cases.national_trend(cases.history_rows(_provinces(spark, data_dir)))
+    return cases.national_trend(cases.as_history(_history(spark, data_dir)))
 
 
 def imported_cases(spark, data_dir):
@@ -64,43 +115,43 @@ def national_totals_dedup(spark, data_dir):
 
 
 def national_trend_dedup(spark, data_dir):
-    return trends.national_trend_dedup(_provinces(spark, data_dir))
+    return trends.national_trend_dedup(_history(spark, data_dir))
 
 
 def province_daily_history(spark, data_dir):
-    return trends.province_daily_history(_provinces(spark, data_dir))
+    return trends.province_daily_history(_history(spark, data_dir))
 
 
 def province_new_cases_7d(spark, data_dir):
-    return trends.province_new_cases_7d(_provinces(spark, data_dir))
+    return trends.province_new_cases_7d(_history(spark, data_dir))
 
 
 def province_growth_rank(spark, data_dir):
-    return trends.province_growth_rank(_provinces(spark, data_dir))
+    return trends.province_growth_rank(_history(spark, data_dir))
 
 
 def first_case_date(spark, data_dir):
-    return trends.first_case_date(_provinces(spark, data_dir))
+    return trends.first_case_date(_history(spark, data_dir))
 
 
 def increment_anomalies(spark, data_dir):
-    return trends.increment_anomalies(_provinces(spark, data_dir))
+    return trends.increment_anomalies(_history(spark, data_dir))
 
 
 def growth_rate_fit(spark, data_dir):
-    return trends.growth_rate_fit(_provinces(spark, data_dir))
+    return trends.growth_rate_fit(_history(spark, data_dir))
 
 
 def monotone_cumulative_repair(spark, data_dir):
-    return trends.monotone_cumulative_repair(_provinces(spark, data_dir))
+    return trends.monotone_cumulative_repair(_history(spark, data_dir))
 
 
 def approx_increment_quantiles(spark, data_dir):
-    return trends.approx_increment_quantiles(_provinces(spark, data_dir))
+    return trends.approx_increment_quantiles(_history(spark, data_dir))
 
 
 def history_restatements(spark, data_dir):
-    return snapshots.history_restatements(_provinces(spark, data_dir))
+    return snapshots.history_restatements(_history(spark, data_dir))
 
 
 def latest_province_snapshot(spark, data_dir):
@@ -160,7 +211,7 @@ def dashboard_province_map(spark, data_dir, day=None):
 
 
 def dashboard_trend_series(spark, data_dir):
-    return reports.trend_series(_provinces(spark, data_dir))
+    return reports.trend_series(_history(spark, data_dir))
 
 
 def dashboard_imported_top10(spark, data_dir, day=None):

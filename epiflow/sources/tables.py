@@ -99,3 +99,16 @@ def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
     """A result table from a database over JDBC; filters on it are pushed to the database."""
     return spark.read.jdbc(url, table, properties=properties or {})
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, through the cluster's Hadoop file system.
+
+    False when the session gives no access to it (Spark Connect).
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    except Exception:
+        return False

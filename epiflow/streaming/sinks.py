@@ -22,18 +22,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiflow.sources.tables import path_exists
+
 BATCH_COLUMN = "batch_id"
 # Folder of compacted bases inside a keyed table (hidden from the log's readers).
 BASES = "_bases"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, through the cluster's Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 class KeyedTable:
     """A result table upserted by key from micro-batches (merge on read)."""
 
