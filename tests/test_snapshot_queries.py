@@ -283,3 +283,23 @@ def test_history_staleness(spark, odd_dir, recs):
     got = spark_keyed(plans.history_staleness(spark, odd_dir), ["datetime", "locationId"],
                       ["newest_day", "lag_days"])
     assert_same(got, expected)
+
+
+@pytest.mark.parametrize("block_size", [1, 7, 1000])
+def test_lateness_blocks_carry_across(spark, odd_dir, block_size):
+    """Small offset blocks force the carried-in maximum across many blocks."""
+    from epiflow.operators import messages
+    from epiflow.sources.tables import read_table
+    rows = table_rows(odd_dir, "supply_messages")
+    msgs = {(r["partition"], r["offset"]): int(r["timestamp"].timestamp() * 1000) for r in rows}
+    expected = {}
+    running = {}
+    for (p, o) in sorted(msgs):
+        ts = msgs[(p, o)]
+        prior = running.get(p)
+        expected[(p, o)] = (max(prior - ts, 0) if prior is not None else 0,)
+        running[p] = ts if prior is None else max(prior, ts)
+    got = spark_keyed(messages.message_lateness(read_table(spark, odd_dir, "supply_messages"), block_size),
+                      ["partition", "offset"], ["lag_ms"])
+    assert_same(got, expected)
+    assert any(v[0] > 0 for v in expected.values())
