@@ -266,9 +266,10 @@ def supply_ledger_job(spark: SparkSession, source: str, table: str, checkpoint:
 # --- line topic --------------------------------------------------------------------
 
 def word_count_per_batch_job(spark: SparkSession, source: str, target: str, checkpoint: str,
-                             trigger: Trigger = Trigger()) -> StreamingQuery:
+                             trigger: Trigger = Trigger(),
+                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Count words within each micro-batch separately; each batch's counts carry its id."""
-    lines = read_landed_stream(spark, source)
+    lines = read_landed_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
 
     def count_batch(df: DataFrame, batch_id: int) -> None:
         counts = words.word_count(df).withColumn("batch", F.lit(batch_id).cast("bigint"))

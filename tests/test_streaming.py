@@ -268,3 +268,26 @@ def test_generic_sinks(spark, odd_dir, scratch):
     # The console sink prints from the JVM; here it only has to finish cleanly.
     _drain(sinks.write_console(supplies.supply_balance(movements), mode="complete", rows=3,
                                checkpoint=os.path.join(scratch, "c3"), trigger=once))
+
+
+def test_word_count_per_batch_one_line_per_batch(spark, scratch):
+    """The three-line goods example, one line per micro-batch: 3, 2 and 1 words, each counted once."""
+    import datetime as dt
+    import pyarrow as pa
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for i, line in enumerate(["Apple Banana Pear", "Apple Banana", "Apple"]):
+        table = pa.table({"value": [line.encode()], "partition": pa.array([0], pa.int32()),
+                          "offset": [i], "timestamp": [dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc)]})
+        path = os.path.join(landing, f"line-{i}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    out = os.path.join(scratch, "counts")
+    _drain(jobs.word_count_per_batch_job(spark, landing, out, os.path.join(scratch, "ckpt"),
+                                         jobs.AVAILABLE_NOW, max_files_per_trigger=1))
+    rows = spark.read.parquet(out).select("batch", "word", "count").collect()
+    per_batch = {}
+    for r in rows:
+        per_batch.setdefault(r.batch, {})[r.word] = r["count"]
+    assert sorted(per_batch.values(), key=len, reverse=True) == [
+        {"Apple": 1, "Banana": 1, "Pear": 1}, {"Apple": 1, "Banana": 1}, {"Apple": 1}]
