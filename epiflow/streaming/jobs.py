@@ -245,22 +245,52 @@ def supply_balance_stream(supply_messages: DataFrame) -> DataFrame:
     return supplies.supply_balance(supplies.parse_supply_messages(supply_messages))
 
 
+MOVEMENT_SCHEMA = ("partition int, offset bigint, timestamp timestamp, name string, kind string, "
+                   "count bigint, batch_id int")
+
+
+def land_movements_job(spark: SparkSession, source: str, movements: str, rejects: str, checkpoint: str,
+                       trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Decode supply messages once per micro-batch into typed movements and rejects."""
+    stream = read_landed_stream(spark, source)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        decoded = supplies.decode_supply_messages(spread_over_cores(batch)).persist()
+        try:
+            valid = decoded.where(F.col("reason").isNull()).select(
+                "partition", "offset", "timestamp", "name", "kind", "count")
+            append_batch_once(valid, movements, batch_id)
+            append_batch_once(decoded.where(F.col("reason").isNotNull())
+                              .select("partition", "offset", "reason", "value"), rejects, batch_id)
+        finally:
+            decoded.unpersist()
+
+    return _start(stream, "land_movements", checkpoint, trigger, "append", land)
+
+
 def supply_ledger_job(spark: SparkSession, source: str, table: str, checkpoint: str,
                       rejects: str | None = None, trigger: Trigger = Trigger()) -> list[StreamingQuery]:
     """Keep the running stock ledger per item upserted in ``table``.
 
     The ledger is one streaming aggregation of conditional sums; each
     micro-batch upserts the items it changed with their absolute totals, so
-    replaying a batch leaves the table as it was.
+    replaying a batch leaves the table as it was.  With a ``rejects`` folder,
+    messages are decoded once into typed movements (kept in the table's
+    hidden ``_movements`` folder) and the quarantine; the ledger then streams
+    from the typed movements.
     """
-    stream = read_landed_stream(spark, source)
     ledger = KeyedTable(table, ["name"])
-    started = [_start(supply_balance_stream(stream), "supply_ledger", checkpoint, trigger, "update",
-                      ledger.foreach_batch())]
-    if rejects:
-        started.append(_start(supplies.supply_rejects(stream), "supply_rejects", checkpoint, trigger,
-                              "append", lambda df, bid: append_batch_once(df, rejects, bid)))
-    return started
+    if rejects is None:
+        stream = read_landed_stream(spark, source)
+        return [_start(supply_balance_stream(stream), "supply_ledger", checkpoint, trigger, "update",
+                       ledger.foreach_batch())]
+    movements = f"{table.rstrip('/')}/_movements"
+    land = land_movements_job(spark, source, movements, rejects, checkpoint, trigger)
+    if trigger.available_now:
+        land.awaitTermination()
+    typed = spark.readStream.schema(MOVEMENT_SCHEMA).parquet(movements)
+    return [land, _start(supplies.supply_balance(typed), "supply_ledger", checkpoint, trigger, "update",
+                         ledger.foreach_batch())]
 
 
 # --- line topic --------------------------------------------------------------------
