@@ -14,6 +14,7 @@ the tables they maintain require; their state is one row per result key.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 import pandas as pd
@@ -46,7 +47,9 @@ AVAILABLE_NOW = Trigger(available_now=True)
 
 
 def _start(df: DataFrame, name: str, checkpoint: str, trigger: Trigger, mode: str, sink) -> StreamingQuery:
-    writer = (df.writeStream.queryName(name).outputMode(mode)
+    active = {q.name for q in df.sparkSession.streams.active}
+    query_name = name if name not in active else f"{name}-{uuid.uuid4().hex[:8]}"
+    writer = (df.writeStream.queryName(query_name).outputMode(mode)
               .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}")
               .foreachBatch(sink))
     return trigger.apply(writer).start()
