@@ -158,16 +158,22 @@ def read_case_rejects(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(f"{store.rstrip('/')}/decoded/rejects")
 
 
-def province_daily_history_job(spark: SparkSession, source: str, table: str, checkpoint: str,
-                               trigger: Trigger = Trigger()) -> StreamingQuery:
+def province_daily_history_job(spark: SparkSession, source: str | None, table: str, checkpoint: str,
+                               trigger: Trigger = Trigger(), store: str | None = None) -> StreamingQuery:
     """Merge each province's latest figures per history day as crawls arrive.
 
     The stream keeps, per (locationId, dateId), the row of the latest record
     by (timestamp, partition, offset, position); the table merge uses the
-    same order, so an older late record never overwrites a newer one.
+    same order, so an older late record never overwrites a newer one.  With
+    ``store`` (a case-table store), the typed history rows it has decoded are
+    streamed instead of parsing ``source`` again.
     """
-    records = cases.area_records(read_landed_stream(spark, source), provinces_only=True)
-    rows = cases.history_rows(records, keep_arrival=True)
+    if store:
+        _, history_schema = _decoded_schemas(spark)
+        rows = spark.readStream.schema(history_schema).parquet(f"{store.rstrip('/')}/decoded/history")
+    else:
+        records = cases.area_records(read_landed_stream(spark, source), provinces_only=True)
+        rows = cases.history_rows(records, keep_arrival=True)
     measures = ["confirmedCount", "confirmedIncr", "currentConfirmedCount", "suspectedCount",
                 "curedCount", "deadCount"]
     order = ["timestamp", "partition", "offset", "pos"]

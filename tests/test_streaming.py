@@ -291,3 +291,21 @@ def test_word_count_per_batch_one_line_per_batch(spark, scratch):
         per_batch.setdefault(r.batch, {})[r.word] = r["count"]
     assert sorted(per_batch.values(), key=len, reverse=True) == [
         {"Apple": 1, "Banana": 1, "Pear": 1}, {"Apple": 1, "Banana": 1}, {"Apple": 1}]
+
+
+def test_daily_history_from_a_case_table_store(spark, odd_dir, scratch):
+    from epiflow.operators import trends
+    landing = os.path.join(scratch, "landing")
+    for p in _stage(f"{odd_dir}/case_messages.parquet", landing, scratch):
+        _land(p, landing)
+    store = os.path.join(scratch, "store")
+    _drain(jobs.case_tables_job(spark, landing, store, os.path.join(scratch, "ckpt"), jobs.AVAILABLE_NOW))
+    table = os.path.join(scratch, "daily")
+    _drain(jobs.province_daily_history_job(spark, None, table, os.path.join(scratch, "ckpt-daily"),
+                                           jobs.AVAILABLE_NOW, store=store))
+    cols = ["confirmedCount", "confirmedIncr", "currentConfirmedCount", "suspectedCount", "curedCount",
+            "deadCount"]
+    keys = ["locationId", "dateId"]
+    got = KeyedTable(table, keys, ["timestamp", "partition", "offset", "pos"]).read(spark)
+    batch = trends.province_daily_history(cases.area_records(read_table(spark, odd_dir, "case_messages")))
+    assert_same(spark_keyed(got, keys, cols), spark_keyed(batch, keys, cols))
