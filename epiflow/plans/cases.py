@@ -231,3 +231,116 @@ def late_message_report(spark, data_dir, delay_ms: int = 3_600_000):
     topics = {name: read_table(spark, data_dir, name, spread=False)
               for name in (CASE_TOPIC, SUPPLY_TOPIC, LINES_TOPIC)}
     return messages.late_message_report(topics, delay_ms)
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------
+# Self-contained queries over the landed tables registered as views under their
+# own names; the test suite runs them in DuckDB and compares with the jobs above.
+# They restate the decoding rules: a message is a record when its UTF-8 text is
+# valid JSON of type OBJECT; a count is a JSON integer or a string of digits,
+# otherwise 0; a province record has a non-null statisticsData.
+
+def _count(doc: str, field: str, default: str = "0") -> str:
+    path = f"'$.{field}'"
+    return (f"CASE WHEN json_type({doc}, {path}) IN ('BIGINT', 'UBIGINT') "
+            f"THEN CAST(json_extract({doc}, {path}) AS BIGINT) "
+            f"WHEN json_type({doc}, {path}) = 'VARCHAR' "
+            f"AND regexp_full_match(json_extract_string({doc}, {path}), '[0-9]+') "
+            f"THEN TRY_CAST(json_extract_string({doc}, {path}) AS BIGINT) ELSE {default} END")
+
+
+_COUNTS = ["currentConfirmedCount", "confirmedCount", "suspectedCount", "curedCount", "deadCount"]
+
+_AREA_RECORDS = f"""
+  records AS (
+    SELECT "partition", "offset", timestamp, v,
+           json_extract_string(v, '$.datetime') AS datetime,
+           json_extract_string(v, '$.provinceShortName') AS provinceShortName,
+           json_extract_string(v, '$.cityName') AS cityName,
+           json_extract_string(v, '$.statisticsData') AS statisticsData,
+           {_count('v', 'locationId')} AS locationId,
+           {_count('v', 'pid')} AS pid,
+           {', '.join(f"{_count('v', c)} AS {c}" for c in _COUNTS)}
+    FROM (SELECT "partition", "offset", timestamp, decode(value) AS v FROM case_messages)
+    WHERE json_valid(v) AND json_type(v) = 'OBJECT'),
+  provinces AS (SELECT * FROM records WHERE statisticsData IS NOT NULL),
+  cities AS (SELECT * FROM records WHERE statisticsData IS NULL)"""
+
+_LATEST = 'ORDER BY timestamp DESC, "partition" DESC, "offset" DESC'
+
+PROVINCE_SNAPSHOT_SQL = f"""
+WITH {_AREA_RECORDS}
+SELECT datetime, locationId, provinceShortName, {', '.join(_COUNTS)}
+FROM provinces
+QUALIFY row_number() OVER (PARTITION BY datetime, locationId {_LATEST}) = 1
+"""
+
+CITY_DRILLDOWN_SQL = f"""
+WITH {_AREA_RECORDS}
+SELECT datetime, locationId, provinceShortName, cityName, {', '.join(_COUNTS)}
+FROM cities WHERE provinceShortName = '北京'
+QUALIFY row_number() OVER (PARTITION BY datetime, locationId, provinceShortName, cityName {_LATEST}) = 1
+"""
+
+NATIONAL_TOTALS_DEDUP_SQL = f"""
+WITH {_AREA_RECORDS},
+  latest AS (
+    SELECT * FROM provinces WHERE datetime IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY datetime, locationId {_LATEST}) = 1)
+SELECT datetime, {', '.join(f'CAST(sum({c}) AS BIGINT) AS {c}' for c in _COUNTS)}
+FROM latest GROUP BY datetime
+"""
+
+LATEST_PROVINCE_SNAPSHOT_SQL = f"""
+WITH {_AREA_RECORDS}
+SELECT locationId, provinceShortName, datetime, {', '.join(_COUNTS)}
+FROM provinces
+QUALIFY row_number() OVER (PARTITION BY locationId {_LATEST}) = 1
+"""
+
+PROVINCE_RANK_BY_CURRENT_SQL = f"""
+WITH {_AREA_RECORDS},
+  latest AS (
+    SELECT * FROM provinces WHERE datetime IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY datetime, locationId {_LATEST}) = 1)
+SELECT datetime, locationId, currentConfirmedCount,
+       CAST(rank() OVER (PARTITION BY datetime ORDER BY currentConfirmedCount DESC) AS INTEGER) AS rank
+FROM latest
+"""
+
+DASHBOARD_NATIONAL_SUMMARY_SQL = f"""
+WITH {_AREA_RECORDS}
+SELECT datetime, {', '.join(f'CAST(sum({c}) AS BIGINT) AS {c}' for c in _COUNTS)}
+FROM provinces WHERE datetime = (SELECT max(datetime) FROM provinces)
+GROUP BY datetime
+"""
+
+NATIONAL_TOTALS_SQL = f"""
+WITH {_AREA_RECORDS}
+SELECT datetime, {', '.join(f'CAST(sum({c}) AS BIGINT) AS {c}' for c in _COUNTS)}
+FROM records WHERE statisticsData IS NOT NULL
+GROUP BY datetime
+"""
+
+IMPORTED_CASES_SQL = f"""
+WITH {_AREA_RECORDS}
+SELECT datetime, provinceShortName, pid, CAST(sum(confirmedCount) AS BIGINT) AS confirmedCount
+FROM records
+WHERE statisticsData IS NULL AND contains(cityName, '境外输入')
+GROUP BY datetime, provinceShortName, pid
+"""
+
+_TREND = ["confirmedIncr", "confirmedCount", "suspectedCount", "curedCount", "deadCount"]
+
+NATIONAL_TREND_SQL = f"""
+WITH {_AREA_RECORDS},
+  docs AS (
+    SELECT statisticsData AS d FROM records
+    WHERE statisticsData IS NOT NULL AND json_valid(statisticsData)
+      AND json_type(statisticsData) = 'OBJECT' AND json_type(statisticsData, '$.data') = 'ARRAY'),
+  elements AS (SELECT unnest(CAST(json_extract(d, '$.data') AS JSON[])) AS e FROM docs)
+SELECT json_extract_string(e, '$.dateId') AS dateId,
+       {', '.join(f"CAST(sum({_count('e', m)}) AS BIGINT) AS {m}" for m in _TREND)}
+FROM elements
+GROUP BY 1
+"""

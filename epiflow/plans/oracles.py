@@ -1,211 +1,18 @@
-"""Reference SQL (DuckDB dialect) stating what some of the jobs return.
+"""Registry of the reference SQL kept beside each job in ``epiflow.plans``.
 
-Each constant is a self-contained query over the landed tables registered as
-views under their own names.  The test suite runs them in DuckDB and compares
-the results with the Spark jobs; they restate the decoding rules in SQL:
-
-* a message is a record when its UTF-8 text is valid JSON whose type is OBJECT;
-* a count is a JSON integer or a string of digits, otherwise 0;
-* a province record has a non-null ``statisticsData``.
+Maps a query name to DuckDB SQL stating what the job of that name returns.
 """
 
 from __future__ import annotations
 
-
-def _count(doc: str, field: str, default: str = "0") -> str:
-    path = f"'$.{field}'"
-    return (f"CASE WHEN json_type({doc}, {path}) IN ('BIGINT', 'UBIGINT') "
-            f"THEN CAST(json_extract({doc}, {path}) AS BIGINT) "
-            f"WHEN json_type({doc}, {path}) = 'VARCHAR' "
-            f"AND regexp_full_match(json_extract_string({doc}, {path}), '[0-9]+') "
-            f"THEN TRY_CAST(json_extract_string({doc}, {path}) AS BIGINT) ELSE {default} END")
-
-
-_COUNTS = ["currentConfirmedCount", "confirmedCount", "suspectedCount", "curedCount", "deadCount"]
-
-_AREA_RECORDS = f"""
-  records AS (
-    SELECT "partition", "offset", timestamp, v,
-           json_extract_string(v, '$.datetime') AS datetime,
-           json_extract_string(v, '$.provinceShortName') AS provinceShortName,
-           json_extract_string(v, '$.cityName') AS cityName,
-           json_extract_string(v, '$.statisticsData') AS statisticsData,
-           {_count('v', 'locationId')} AS locationId,
-           {_count('v', 'pid')} AS pid,
-           {', '.join(f"{_count('v', c)} AS {c}" for c in _COUNTS)}
-    FROM (SELECT "partition", "offset", timestamp, decode(value) AS v FROM case_messages)
-    WHERE json_valid(v) AND json_type(v) = 'OBJECT'),
-  provinces AS (SELECT * FROM records WHERE statisticsData IS NOT NULL),
-  cities AS (SELECT * FROM records WHERE statisticsData IS NULL)"""
-
-_LATEST = 'ORDER BY timestamp DESC, "partition" DESC, "offset" DESC'
-
-PROVINCE_SNAPSHOT_SQL = f"""
-WITH {_AREA_RECORDS}
-SELECT datetime, locationId, provinceShortName, {', '.join(_COUNTS)}
-FROM provinces
-QUALIFY row_number() OVER (PARTITION BY datetime, locationId {_LATEST}) = 1
-"""
-
-CITY_DRILLDOWN_SQL = f"""
-WITH {_AREA_RECORDS}
-SELECT datetime, locationId, provinceShortName, cityName, {', '.join(_COUNTS)}
-FROM cities WHERE provinceShortName = '北京'
-QUALIFY row_number() OVER (PARTITION BY datetime, locationId, provinceShortName, cityName {_LATEST}) = 1
-"""
-
-NATIONAL_TOTALS_DEDUP_SQL = f"""
-WITH {_AREA_RECORDS},
-  latest AS (
-    SELECT * FROM provinces WHERE datetime IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY datetime, locationId {_LATEST}) = 1)
-SELECT datetime, {', '.join(f'CAST(sum({c}) AS BIGINT) AS {c}' for c in _COUNTS)}
-FROM latest GROUP BY datetime
-"""
-
-LATEST_PROVINCE_SNAPSHOT_SQL = f"""
-WITH {_AREA_RECORDS}
-SELECT locationId, provinceShortName, datetime, {', '.join(_COUNTS)}
-FROM provinces
-QUALIFY row_number() OVER (PARTITION BY locationId {_LATEST}) = 1
-"""
-
-PROVINCE_RANK_BY_CURRENT_SQL = f"""
-WITH {_AREA_RECORDS},
-  latest AS (
-    SELECT * FROM provinces WHERE datetime IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY datetime, locationId {_LATEST}) = 1)
-SELECT datetime, locationId, currentConfirmedCount,
-       CAST(rank() OVER (PARTITION BY datetime ORDER BY currentConfirmedCount DESC) AS INTEGER) AS rank
-FROM latest
-"""
-
-DASHBOARD_NATIONAL_SUMMARY_SQL = f"""
-WITH {_AREA_RECORDS}
-SELECT datetime, {', '.join(f'CAST(sum({c}) AS BIGINT) AS {c}' for c in _COUNTS)}
-FROM provinces WHERE datetime = (SELECT max(datetime) FROM provinces)
-GROUP BY datetime
-"""
-
-NATIONAL_TOTALS_SQL = f"""
-WITH {_AREA_RECORDS}
-SELECT datetime, {', '.join(f'CAST(sum({c}) AS BIGINT) AS {c}' for c in _COUNTS)}
-FROM records WHERE statisticsData IS NOT NULL
-GROUP BY datetime
-"""
-
-IMPORTED_CASES_SQL = f"""
-WITH {_AREA_RECORDS}
-SELECT datetime, provinceShortName, pid, CAST(sum(confirmedCount) AS BIGINT) AS confirmedCount
-FROM records
-WHERE statisticsData IS NULL AND contains(cityName, '境外输入')
-GROUP BY datetime, provinceShortName, pid
-"""
-
-_TREND = ["confirmedIncr", "confirmedCount", "suspectedCount", "curedCount", "deadCount"]
-
-NATIONAL_TREND_SQL = f"""
-WITH {_AREA_RECORDS},
-  docs AS (
-    SELECT statisticsData AS d FROM records
-    WHERE statisticsData IS NOT NULL AND json_valid(statisticsData)
-      AND json_type(statisticsData) = 'OBJECT' AND json_type(statisticsData, '$.data') = 'ARRAY'),
-  elements AS (SELECT unnest(CAST(json_extract(d, '$.data') AS JSON[])) AS e FROM docs)
-SELECT json_extract_string(e, '$.dateId') AS dateId,
-       {', '.join(f"CAST(sum({_count('e', m)}) AS BIGINT) AS {m}" for m in _TREND)}
-FROM elements
-GROUP BY 1
-"""
-
-_MOVEMENTS = """
-  movements AS (
-    SELECT "partition", "offset", timestamp,
-           json_extract_string(v, '$.name') AS name,
-           json_extract_string(v, '$.from') AS kind,
-           CASE WHEN json_type(v, '$.count') IN ('BIGINT', 'UBIGINT')
-                THEN CAST(json_extract(v, '$.count') AS BIGINT)
-                WHEN json_type(v, '$.count') = 'VARCHAR'
-                 AND regexp_full_match(json_extract_string(v, '$.count'), '[0-9]+')
-                THEN TRY_CAST(json_extract_string(v, '$.count') AS BIGINT) END AS count
-    FROM (SELECT "partition", "offset", timestamp, decode(value) AS v FROM supply_messages)
-    WHERE json_valid(v) AND json_type(v) = 'OBJECT' AND json_type(v, '$.name') = 'VARCHAR'),
-  valid AS (
-    SELECT * FROM movements
-    WHERE kind IN ('采购', '下拨', '捐赠', '消耗', '需求') AND count IS NOT NULL)"""
-
-SUPPLY_BALANCE_SQL = f"""
-WITH {_MOVEMENTS}
-SELECT name,
-       CAST(sum(CASE WHEN kind = '采购' THEN count ELSE 0 END) AS BIGINT) AS cg,
-       CAST(sum(CASE WHEN kind = '下拨' THEN count ELSE 0 END) AS BIGINT) AS xb,
-       CAST(sum(CASE WHEN kind = '捐赠' THEN count ELSE 0 END) AS BIGINT) AS jz,
-       CAST(-sum(CASE WHEN kind = '消耗' THEN count ELSE 0 END) AS BIGINT) AS xh,
-       CAST(-sum(CASE WHEN kind = '需求' THEN count ELSE 0 END) AS BIGINT) AS xq,
-       CAST(sum(CASE WHEN kind IN ('消耗', '需求') THEN -count ELSE count END) AS BIGINT) AS kc
-FROM valid GROUP BY name
-"""
-
-SUPPLY_DAILY_BALANCE_SQL = f"""
-WITH {_MOVEMENTS},
-  daily AS (
-    SELECT name, strftime(timezone('Asia/Shanghai', timestamp), '%Y-%m-%d') AS day,
-           CAST(sum(CASE WHEN kind IN ('消耗', '需求') THEN -count ELSE count END) AS BIGINT) AS net
-    FROM valid GROUP BY 1, 2)
-SELECT name, day, net, CAST(sum(net) OVER (PARTITION BY name ORDER BY day) AS BIGINT) AS closing
-FROM daily
-"""
-
-SUPPLY_TOP_CONSUMED_SQL = f"""
-WITH {_MOVEMENTS},
-  consumed AS (
-    SELECT name, CAST(sum(CASE WHEN kind = '消耗' THEN count ELSE 0 END) AS BIGINT) AS consumed
-    FROM valid GROUP BY name)
-SELECT CAST(row_number() OVER (ORDER BY consumed DESC, name) AS INTEGER) AS rank, name, consumed
-FROM consumed ORDER BY consumed DESC, name LIMIT 10
-"""
-
-SUPPLY_KIND_DAILY_SQL = f"""
-WITH {_MOVEMENTS}
-SELECT strftime(timezone('Asia/Shanghai', timestamp), '%Y-%m-%d') AS day, kind,
-       count(*) AS movements, CAST(sum(count) AS BIGINT) AS total
-FROM valid GROUP BY 1, 2
-"""
-
-WORD_COUNT_BATCH_SQL = """
-WITH lines AS (SELECT decode(value) AS line FROM goods_lines),
-  words AS (
-    SELECT unnest(CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
-                       ELSE string_split(rtrim(line, ' '), ' ') END) AS word
-    FROM lines)
-SELECT word, count(*) AS count FROM words GROUP BY word ORDER BY count DESC, word
-"""
-
-TOKENIZE_LINES_SQL = """
-WITH lines AS (
-    SELECT "partition", "offset", decode(value) AS line FROM goods_lines),
-  split AS (
-    SELECT "partition", "offset",
-           CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
-                ELSE string_split(rtrim(line, ' '), ' ') END AS words
-    FROM lines)
-SELECT "partition", "offset", CAST(i - 1 AS INTEGER) AS pos, words[i] AS word
-FROM split, range(1, len(words) + 1) AS r(i)
-"""
-
-CRAWL_DATE_LOCAL_SQL = """
-SELECT page_id,
-       strftime(timezone('Asia/Shanghai', to_timestamp(crawled_at_ms / 1000.0)), '%Y-%m-%d') AS datetime,
-       strftime(timezone('Asia/Shanghai', to_timestamp(crawled_at_ms / 1000.0)), '%Y-%m-%d %H:%M:%S')
-         AS local_time
-FROM crawl_pages
-"""
-
-HISTORY_FETCH_STATUS_DAILY_SQL = """
-SELECT strftime(timezone('Asia/Shanghai', to_timestamp(fetched_at_ms / 1000.0)), '%Y-%m-%d') AS day,
-       status, count(*) AS fetches, count(DISTINCT url) AS urls,
-       count(*) FILTER (WHERE body IS NULL) AS empty
-FROM history_docs GROUP BY 1, 2
-"""
+from epiflow.plans.cases import (CITY_DRILLDOWN_SQL, DASHBOARD_NATIONAL_SUMMARY_SQL, IMPORTED_CASES_SQL,
+                                 LATEST_PROVINCE_SNAPSHOT_SQL, NATIONAL_TOTALS_DEDUP_SQL,
+                                 NATIONAL_TOTALS_SQL, NATIONAL_TREND_SQL, PROVINCE_RANK_BY_CURRENT_SQL,
+                                 PROVINCE_SNAPSHOT_SQL)
+from epiflow.plans.pages import CRAWL_DATE_LOCAL_SQL, HISTORY_FETCH_STATUS_DAILY_SQL
+from epiflow.plans.supplies import (SUPPLY_BALANCE_SQL, SUPPLY_DAILY_BALANCE_SQL, SUPPLY_KIND_DAILY_SQL,
+                                    SUPPLY_TOP_CONSUMED_SQL)
+from epiflow.plans.words import TOKENIZE_LINES_SQL, WORD_COUNT_BATCH_SQL
 
 ORACLES: dict[str, str] = {
     "national_totals": NATIONAL_TOTALS_SQL,
