@@ -32,7 +32,7 @@ def shipped_file(spark: SparkSession, path: str):
 
 
 def once_per_process(key: str, make):
-    """``make()``, kept in this Python worker for its later tasks.
+    """``make()``, kept in this Python worker for its later tasks, until another key is asked for.
 
     Task functions arrive anew with each task, so what they keep in their own
     module is lost; ``sys`` lives as long as the worker.
@@ -41,5 +41,23 @@ def once_per_process(key: str, make):
 
     kept = sys.__dict__.setdefault("_epiflow_kept", {})
     if key not in kept:
+        kept.clear()
         kept[key] = make()
     return kept[key]
+
+
+class Kept(dict):
+    """``make(key)`` of recent keys: at most twice ``size`` of them, so a worker's memory stays bounded."""
+
+    def __init__(self, make, size: int = 100_000):
+        self.make, self.size, self.older = make, size, {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(self) >= self.size:
+            self.older = self.copy()
+            self.clear()
+        self[key] = value
+        return value

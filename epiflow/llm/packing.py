@@ -12,7 +12,7 @@ gives the same sequences.  A window leaves less than one sequence of padding.
 
 from __future__ import annotations
 
-import re
+import json
 from array import array
 from collections.abc import Iterable, Iterator
 
@@ -22,45 +22,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiflow.llm.common import once_per_process, shipped_file
-from epiflow.llm.token_count import SPACE
-
-#: Chunks whose ids one Python worker keeps.
-CACHE_SIZE = 600_000
+from epiflow.llm.token_count import byte_letters
 
 PIECES = ("start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
-class ChunkIds(dict):
-    """Token ids (unsigned little-endian 32-bit) of text chunks, each encoded once.
+#: How byte-level vocabularies of this family split a text.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
-    The byte-level split pattern never joins characters across the start of a
-    word and the space before it, so a text's ids are those of its chunks in
-    order.  A text that holds an added token is encoded as a whole.
-    """
 
-    def __init__(self, tokenizer_json: str):
-        import json
-        import os
+class TextIds:
+    """Token ids of texts (unsigned little-endian 32-bit) for a byte-level vocabulary file.
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-        from tokenizers import Tokenizer
+    The file's entries become ranks for a faster encoder, which gives the same
+    ids because merges are numbered in their order; added tokens inside a text
+    keep their own ids.
+    """
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.added = [t["content"] for t in json.loads(tokenizer_json)["added_tokens"]]
-        self.chunks_of = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+").findall
+    def __init__(self, tokenizer_json: str):
+        import tiktoken
 
-    def __missing__(self, chunk: str) -> bytes:
-        ids = self[chunk] = array("I", self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
-        return ids
+        spec = json.loads(tokenizer_json)
+        added = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        byte_of = {letter: byte for byte, letter in enumerate(byte_letters())}
+        ranks = {bytes(byte_of[c] for c in entry): n for entry, n in spec["model"]["vocab"].items() if entry not in added}
+        self.encoder = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
     def of(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        if any(t in text for t in self.added):
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        if len(self) > CACHE_SIZE:
-            self.clear()
-        return b"".join(map(self.__getitem__, self.chunks_of(text)))
+        return array("I", self.encoder.encode(text or "", allowed_special="all")).tobytes()
 
 
 def assign(lengths: list[int], capacity: int, linear: float, quadratic: float) -> Iterator[tuple[int, int, int, int, int]]:
@@ -100,7 +89,7 @@ def assign(lengths: list[int], capacity: int, linear: float, quadratic: float) -
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text",
                    capacity: int = 1024, end_id: int = 0, linear: float = 1.0, quadratic: float = 1 / 4096,
-                   window_tokens: int = 4_000_000) -> DataFrame:
+                   window_tokens: int = 2_000_000) -> DataFrame:
     """One row per piece of a document: its ids and its place in a sequence of ``capacity`` tokens.
 
     Every document is its text's ids followed by ``end_id``; a null or empty
@@ -117,7 +106,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_i
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder = once_per_process(f"ids {tokenizer_path}", lambda: ChunkIds(vocabulary.value))
+        encoder = once_per_process(f"ids {tokenizer_path}", lambda: TextIds(vocabulary.value))
         end = array("I", [end_id]).tobytes()
         next_id = TaskContext.get().partitionId() << 36
         keys, ids, held = [], [], 0

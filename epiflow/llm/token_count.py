@@ -21,14 +21,11 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from epiflow.llm.common import once_per_process, shipped_file
+from epiflow.llm.common import Kept, once_per_process, shipped_file
 
 #: Unicode white space, for a character class; Python's own ``\s`` also takes the separators U+001C to U+001F.
 SPACE = r"\t-\r" + "".join(map(chr, (0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 
-#: Words and chunks whose counts one Python worker keeps.
-CACHE_SIZE = 1_000_000
-
 
 def byte_letters() -> list[str]:
     """The letter that stands for each byte in byte-level vocabularies.
@@ -41,8 +38,8 @@ def byte_letters() -> list[str]:
     return [chr(b if b in plain else next(others)) for b in range(256)]
 
 
-class MergeCounter(dict):
-    """Counts tokens of text chunks without white space; a dict from chunk to count."""
+class MergeCounter:
+    """Counts tokens of texts by merging each word's symbols."""
 
     def __init__(self, tokenizer_json: str):
         import regex
@@ -60,22 +57,18 @@ class MergeCounter(dict):
         pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words_of = regex.compile(pattern).findall
         self.chunks_of = re.compile(f"[^{SPACE}]+").findall
-        self.word_counts: dict[str, int] = {}
+        self.by_word = Kept(self.merged_length)
+        self.by_chunk = Kept(self.count_chunk)
 
-    def __missing__(self, chunk: str) -> int:
+    def count_chunk(self, chunk: str) -> int:
+        """Tokens of a text without white space."""
         # A capital sigma has one lower-case form here, wherever it stands.
         normal = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
-        total = 0
-        for word in self.words_of(normal):
-            count = self.word_counts.get(word)
-            if count is None:
-                count = self.word_counts[word] = self.merged_length(word.encode())
-            total += count
-        self[chunk] = total
-        return total
-
-    def merged_length(self, word: bytes) -> int:
+        return sum(map(self.by_word.__getitem__, self.words_of(normal)))
+
+    def merged_length(self, text: str) -> int:
         """Symbols left of a word once no adjacent pair can be merged."""
+        word = text.encode()
         at = [self.symbols[b] for b in word]
         at[-1] = self.last_symbols[word[-1]]
         left, n = len(at), len(at)
@@ -114,10 +107,7 @@ class MergeCounter(dict):
         return self.count_plain(text)
 
     def count_plain(self, text: str) -> int:
-        if len(self) > CACHE_SIZE or len(self.word_counts) > CACHE_SIZE:
-            self.clear()
-            self.word_counts.clear()
-        return sum(map(self.__getitem__, self.chunks_of(text)))
+        return sum(map(self.by_chunk.__getitem__, self.chunks_of(text)))
 
 
 def token_count(spark: SparkSession, text: str | Column, tokenizer_path: str) -> Column:

@@ -25,11 +25,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiflow.llm.common import once_per_process
+from epiflow.llm.common import Kept, once_per_process
 
 #: Hashed features; the lengths of word beginnings that count as features of their own.
 FEATURE_BITS, BEGINNINGS = 20, (5, 7)
-CACHE_SIZE = 1_000_000
 
 #: Only features this many standard errors more frequent in toxic text than at large can raise a score.
 MIN_APART = 2.5
@@ -59,18 +58,14 @@ class ToxicityModel:
         """Probability of toxicity for each text (0 to 1; null counts as empty)."""
         weights, bias, key = self.weights, self.bias, f"toxic {id(self)} {hash(frozenset(self.weights.items()))}"
 
-        class Hits(dict):
-            def __missing__(self, word):
-                found = self[word] = tuple(f for f in word_features(word) if f in weights)
-                return found
+        def hits_of(word):
+            return tuple(f for f in word_features(word) if f in weights)
 
         @F.pandas_udf("double")
         def scored(texts: pd.Series) -> pd.Series:
-            hits = once_per_process(key, Hits)
+            hits = once_per_process(key, lambda: Kept(hits_of))
             out = []
             for text in texts:
-                if len(hits) > CACHE_SIZE:
-                    hits.clear()
                 found = set().union(*map(hits.__getitem__, set(words_of((text or "").lower()))))
                 out.append(bias + sum(weights[f] for f in sorted(found)))
             return pd.Series(1 / (1 + np.exp(-np.clip(out, -30, 30))), dtype="float64")
