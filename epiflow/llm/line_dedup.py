@@ -72,7 +72,6 @@ def common_blocks(lines: list[tuple[int, int, int, int]], least_words: int) -> l
     return out
 
 
-@F.pandas_udf("array<struct<first: int, last: int>>")
 def _blocks(shared: pd.Series, least_words: pd.Series) -> pd.Series:
     return pd.Series([
         [{"first": a, "last": b} for a, b in
@@ -80,7 +79,6 @@ def _blocks(shared: pd.Series, least_words: pd.Series) -> pd.Series:
         for rows, least in zip(shared, least_words)])
 
 
-@F.pandas_udf("string")
 def _without(text: pd.Series, blocks: pd.Series) -> pd.Series:
     def cut(text, blocks):
         if blocks is None:
@@ -118,7 +116,8 @@ def repeated_blocks(docs: DataFrame, least_words: int = 30, id_column: str = "do
     shared = (lines.join(earliest, "hash").where("id > partner").groupBy("id")
               .agg(F.collect_set(F.struct("line", "words", "partner", "place")).alias("shared"), F.sum("words").alias("words"))
               .where(F.col("words") >= least_words))
-    return (shared.select("id", _blocks("shared", F.lit(least_words)).alias("blocks"),
+    blocks_of = F.pandas_udf(_blocks, "array<struct<first: int, last: int>>")
+    return (shared.select("id", blocks_of("shared", F.lit(least_words)).alias("blocks"),
                           F.array_sort(F.array_distinct("shared.partner")).alias("partners"))
             .where(F.size("blocks") > 0))
 
@@ -132,6 +131,8 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = 30, id_column: str =
     """
     found = written(repeated_blocks(docs, least_words, id_column, text_column), "repeated-blocks")
     found = found.select(*(F.col(c).alias(f"_repeated_{c}") for c in found.columns))
-    joined = docs.join(found, docs[id_column] == found["_repeated_id"], "left")
-    columns = [_without(text_column, "_repeated_blocks").alias(c) if c == text_column else docs[c] for c in docs.columns]
+    # How many documents change has no bound, so the join is a shuffle at every size.
+    joined = docs.join(found.hint("merge"), docs[id_column] == found["_repeated_id"], "left")
+    without = F.pandas_udf(_without, "string")
+    columns = [without(text_column, "_repeated_blocks").alias(c) if c == text_column else docs[c] for c in docs.columns]
     return joined.select(*columns, *([F.col("_repeated_partners").alias(partners)] if partners else []))

@@ -305,8 +305,9 @@ def drop_near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3, id_
     """
     found = near_duplicates(docs, words, max_bits, id_column, text_column).withColumnRenamed(id_column, "id")
     ids = written(found.groupBy("id").agg(F.min("component_id").alias("component"), F.count("*").alias("rows")), "kept-ids")
-    single = ids.where("not (component <=> id and rows = 1)").select("id")
+    others = ids.where("not (component <=> id and rows = 1)").select("id")
     repeated = ids.where("component <=> id and rows > 1").select("id")
     same = lambda other: docs[id_column].eqNullSafe(other["id"])
-    return (docs.join(single, same(single), "left_anti")
+    # How many documents go has no bound, so the join is a shuffle at every size.
+    return (docs.join(others.hint("merge"), same(others), "left_anti")
             .unionByName(docs.join(repeated, same(repeated), "left_semi").dropDuplicates([id_column])))

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from epiflow.llm.common import written
 
-#: Ranges of the random key in each source: even a source of billions leaves few rows in each.
-RANGES = 1 << 16
+#: Ranges of the random key in each source: a source of billions leaves under a million rows in each.
+RANGE_BITS = 12
 
 
 def targets(sources: DataFrame, share: float, most: float) -> DataFrame:
@@ -55,7 +55,7 @@ def mix_sources(sizes: DataFrame, weights: tuple[int, ...] | DataFrame, share: f
     """
     key = F.xxhash64("id", "size", F.lit(seed))
     rows = written(sizes.select("id", "source", "size", key.alias("key")), "sizes").withColumn(
-        "range", F.shiftrightunsigned("key", 48).cast("int"))
+        "range", F.shiftrightunsigned("key", 64 - RANGE_BITS).cast("int"))
     ranges = written(rows.groupBy("source", "range").agg(F.sum("size").alias("range_size")), "range-sizes")
     sources = ranges.groupBy("source").agg(F.sum("range_size").alias("source_size"))
     if isinstance(weights, DataFrame):
@@ -69,7 +69,7 @@ def mix_sources(sizes: DataFrame, weights: tuple[int, ...] | DataFrame, share: f
     same = lambda a, b, *names: _all(a[n].eqNullSafe(b[n]) for n in names)
     spans = written(ranges.join(budget, same(ranges, budget, "source")).select(
         ranges.source, "range", "range_start", "source_size", "target"), "range-starts")
-    within = W.partitionBy("source", "range").orderBy(F.shiftleft("key", 16), "id", "size").rowsBetween(W.unboundedPreceding, 0)
+    within = W.partitionBy("source", "range").orderBy(F.shiftleft("key", RANGE_BITS), "id", "size").rowsBetween(W.unboundedPreceding, 0)
     placed = rows.withColumn("end", F.sum("size").over(within))
     joined = placed.join(spans, same(placed, spans, "source", "range"))
     begin = F.col("range_start") + F.col("end") - F.col("size")
@@ -107,7 +107,8 @@ def mix_documents(docs: DataFrame, size: Column, weights: tuple[int, ...] | Data
                     .where("_copies > 0").select(F.struct("id", "source", "size").alias("_of"), "_copies", "_rows"), "copies")
     marked = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_doc"), F.struct(
         F.col(id_column).alias("id"), F.col(source_column).alias("source"), size.alias("size")).alias("_this"))
-    single = marked.join(taken.where("_rows = 1"), F.col("_this").eqNullSafe(F.col("_of")))
+    # The table of copies grows with the documents, so the join is a shuffle at every size.
+    single = marked.join(taken.where("_rows = 1").hint("merge"), F.col("_this").eqNullSafe(F.col("_of")))
     repeated = (marked.join(taken.where("_rows > 1"), F.col("_this").eqNullSafe(F.col("_of")))
                 .withColumn("_place", F.row_number().over(W.partitionBy("_this").orderBy(F.xxhash64("_doc"))) - 1)
                 .withColumn("_copies", F.floor(F.col("_copies") / F.col("_rows")) + (F.col("_place") < F.col("_copies") % F.col("_rows")).cast("long"))
