@@ -32,8 +32,13 @@ def decode_utf8(col: Column | str) -> Column:
 
 
 def parse_json(text: Column) -> Column:
-    """Text to VARIANT; SQL null when the text is not JSON."""
-    return F.try_parse_json(text)
+    """Text to VARIANT; SQL null when the text is not one JSON value.
+
+    The parser stops after a complete value, so the text is read as the only
+    element of an array: whatever follows the value then shows.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n]")))
+    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def is_json_object(variant: Column, text: Column) -> Column:
@@ -67,11 +72,11 @@ def json_integer(variant: Column, field: str) -> Column:
     """A count: a JSON integer or a string of digits, otherwise SQL null.
 
     A quoted value must be plain digits (no sign); values beyond 64 bits are
-    null as well.  The field's JSON type is only looked at for signed text.
+    null as well, and so are numbers with a fraction, even ``5.0``.
     """
     text = json_text(variant, field)
-    unquoted = json_type(variant, field) != F.lit("STRING")
-    readable = text.rlike(r"^[0-9]+$") | (text.rlike(r"^-[0-9]+$") & unquoted)
+    kind = json_type(variant, field)
+    readable = (kind == F.lit("BIGINT")) | ((kind == F.lit("STRING")) & text.rlike(r"^[0-9]+\z"))
     return F.when(readable, text.try_cast("bigint"))
 
 

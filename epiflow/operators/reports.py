@@ -32,8 +32,13 @@ def share_of_total(df: DataFrame, value_col: str, by: tuple[str, ...] = (), digi
     small, already reduced inputs (a top-k).
     """
     total = F.sum(value_col).over(Window.partitionBy(*by))
-    percent = F.round(F.col(value_col).cast("decimal(38,0)") * 100 / total.cast("decimal(38,0)"), digits)
-    return df.withColumn(name, F.when(total != 0, percent.cast("double")))
+    # Whole numbers up to the last step, so that only one division rounds.
+    unit = 10**digits
+    doubled = F.abs(F.col(value_col)).cast("decimal(28,0)") * F.lit(200 * unit).cast("decimal(9,0)")
+    wide = F.abs(total).cast("decimal(28,0)")
+    steps = F.floor((doubled + wide - F.pmod(doubled + wide, wide * 2)) / (wide * 2) + F.lit(0.5))
+    sign = F.signum(F.col(value_col).cast("double")) * F.signum(total.cast("double"))
+    return df.withColumn(name, F.when(total != 0, sign * steps.cast("double") / unit))
 
 
 def _report_day(records: DataFrame, day: str | None) -> Column:

@@ -5,11 +5,10 @@ and friends).  The continuously maintained tables have streaming twins in
 ``epiflow.streaming.jobs``; the functions here compute the same result over
 everything landed so far.
 
-When ``data_dir`` also holds a decoded store (``decoded/records`` and
-``decoded/history``, as written by ``land_area_records`` or by the streaming
-case-table job), the analytical jobs read those typed Parquet tables instead
-of parsing the JSON topic again: columnar, pruned to the columns each job
-needs, with the level filter pushed to the scan.
+Given a :class:`DecodedStore` in place of the folder, as ``land_area_records``
+returns it, the analytical jobs read its typed Parquet tables instead of parsing
+the JSON topic again: columnar, pruned to the columns each job needs, with the
+level filter pushed to the scan.
 """
 
 from __future__ import annotations
@@ -19,60 +18,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiflow.operators import cases, messages, reports, snapshots, trends
-from epiflow.sources.tables import CASE_TOPIC, LINES_TOPIC, SUPPLY_TOPIC, path_exists, read_table
-from epiflow.streaming.sinks import append_batch_once
+from epiflow.sources.decoded import DecodedStore
+from epiflow.sources.tables import CASE_TOPIC, LINES_TOPIC, SUPPLY_TOPIC, read_table
 
-DECODED = "decoded"
+Source = str | DecodedStore
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, CASE_TOPIC)
 
 
-def _decoded(spark: SparkSession, data_dir: str) -> str | None:
-    path = f"{data_dir.rstrip('/')}/{DECODED}"
-    return path if path_exists(spark, f"{path}/records") else None
-
-
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    decoded = _decoded(spark, data_dir)
-    if decoded:
-        return spark.read.parquet(f"{decoded}/records").drop("batch_id")
+def _records(spark: SparkSession, data_dir: Source) -> DataFrame:
+    if isinstance(data_dir, DecodedStore):
+        return data_dir.table(spark, "records")
     return cases.area_records(_messages(spark, data_dir))
 
 
-def _provinces(spark: SparkSession, data_dir: str) -> DataFrame:
+def _provinces(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Province records only; city messages are skipped before parsing."""
-    decoded = _decoded(spark, data_dir)
-    if decoded:
-        return (spark.read.parquet(f"{decoded}/records").drop("batch_id")
-                .where(F.col("level") == "province"))
+    if isinstance(data_dir, DecodedStore):
+        return data_dir.table(spark, "records").where(F.col("level") == "province")
     return cases.area_records(_messages(spark, data_dir), provinces_only=True)
 
 
-def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History rows from the decoded store, else the province records to unnest."""
-    decoded = _decoded(spark, data_dir)
-    if decoded:
-        return spark.read.parquet(f"{decoded}/history").drop("batch_id")
+def _history(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """History rows of a decoded store, else the province records to unnest."""
+    if isinstance(data_dir, DecodedStore):
+        return data_dir.table(spark, "history")
     return _provinces(spark, data_dir)
 
 
-def land_area_records(spark: SparkSession, data_dir: str, store: str) -> None:
-    """Decode the landed case topic once into ``store/decoded`` (records, history, rejects).
+def land_area_records(spark: SparkSession, data_dir: str, store: str) -> DecodedStore:
+    """Decode all case messages landed so far into typed tables (records, history, rejects).
 
-    The same layout the streaming case-table job writes, so either can serve
-    the analytical jobs (pass ``store`` as their ``data_dir``).
+    Each call writes a new folder under ``store`` and returns it once complete,
+    so landing again takes in new messages and a broken run is never read.
     """
+    decoded = DecodedStore.fresh(store)
     classified = cases.classify_area_messages(_messages(spark, data_dir)).persist()
     try:
-        root = f"{store.rstrip('/')}/{DECODED}"
         records = cases.records_of(classified)
-        append_batch_once(records, f"{root}/records", 0)
-        append_batch_once(cases.history_rows(records, keep_arrival=True), f"{root}/history", 0)
-        append_batch_once(cases.rejects_of(classified), f"{root}/rejects", 0)
+        records.write.parquet(f"{decoded.path}/records")
+        cases.history_rows(records, keep_arrival=True).write.parquet(f"{decoded.path}/history")
+        cases.rejects_of(classified).write.parquet(f"{decoded.path}/rejects")
     finally:
         classified.unpersist()
+    return decoded
 
 
 def parse_area_messages(spark, data_dir):

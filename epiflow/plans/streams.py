@@ -76,6 +76,7 @@ def national_totals_watermarked(spark: SparkSession, data_dir: str, delay: str =
     work = scratch_path(spark, "totals-watermarked")
     stream = jobs.national_totals_watermarked(
         read_landed_stream(spark, table_glob(data_dir, CASE_TOPIC)), delay)
-    writer = stream.writeStream.outputMode("append").format("parquet").option("path", f"{work}/table")
+    table = KeyedTable(f"{work}/table", ["datetime"])
+    writer = stream.writeStream.outputMode("update").foreachBatch(table.foreach_batch())
     _wait(jobs.run_checkpointed(writer, f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/table")
+    return table.read(spark)

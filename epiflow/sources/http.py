@@ -1,8 +1,7 @@
 """Fetching documents by URL as a Spark job.
 
-Distinct URLs are spread over partitions; each partition opens one HTTP
-session (connection reuse) and fetches its URLs, returning status, body and
-fetch time per URL.  Fetching is a side effect, so the result should be
+Distinct URLs are spread over a stated number of partitions, which are fetched
+in parallel; the result has status, body and fetch time per URL.  Fetching is a side effect, so the result should be
 written out (or checkpointed) before it is used more than once; otherwise
 Spark may request the URLs again when it recomputes a partition.
 """
@@ -25,7 +24,7 @@ Transport = Callable[[str], tuple[int | None, str | None]]
 
 
 class UrllibTransport:
-    """Plain HTTP(S) GET through the standard library; one opener per partition."""
+    """Plain HTTP(S) GET through the standard library; other schemes, such as ``file``, are refused."""
 
     def __init__(self, timeout: float = 10.0, user_agent: str = "epiflow-fetcher"):
         self.timeout = timeout
@@ -33,6 +32,8 @@ class UrllibTransport:
         self._opener = urllib.request.build_opener()
 
     def __call__(self, url: str) -> tuple[int | None, str | None]:
+        if not url.lower().startswith(("http://", "https://")):
+            return None, None
         request = urllib.request.Request(url, headers={"User-Agent": self.user_agent})
         try:
             with self._opener.open(request, timeout=self.timeout) as response:
@@ -47,16 +48,15 @@ class UrllibTransport:
 
 def fetch_urls(urls: DataFrame, url_col: str = "url",
                transport_factory: Callable[[], Transport] = UrllibTransport,
-               partitions: int | None = None) -> DataFrame:
+               partitions: int = 64) -> DataFrame:
     """Fetch each distinct URL once: ``url, status, body, fetched_at_ms``.
 
     ``body`` is the text of a 200 response and null otherwise; a failed
     connection gives a null status.  ``transport_factory`` is called once per
-    partition, so sessions and pools are shared by the partition's URLs.
+    partition, so what it sets up is shared by the partition's URLs.
     """
     distinct = urls.select(F.col(url_col).alias("url")).where(F.col("url").isNotNull()).distinct()
-    if partitions:
-        distinct = distinct.repartition(partitions, "url")
+    distinct = distinct.repartition(partitions, "url")
 
     def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()

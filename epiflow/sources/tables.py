@@ -22,33 +22,28 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+#: Session setting: number of partitions to deal rows to before they are parsed.
+PARSE_PARTITIONS = "epiflow.parse.partitions"
+
+
 def read_table(spark: SparkSession, base: str, name: str, spread: bool = True) -> DataFrame:
     """A landed table as a batch DataFrame (Parquet: pushdown and pruning apply).
 
-    Message payloads are parsed row by row, which is CPU-bound.  A table
-    stored in fewer splits than the cluster has cores (a few large row groups)
-    is spread round-robin over all cores first; a large table arrives in
-    plenty of splits and is read as is, without a shuffle.
+    With ``spread``, rows are dealt out as :func:`spread_rows` says.
     """
     df = spark.read.parquet(table_path(base, name))
-    return spread_over_cores(df) if spread else df
+    return spread_rows(df) if spread else df
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Spread rows round-robin over all cores when they sit in fewer partitions.
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Deal rows round-robin to as many partitions as the session sets in ``epiflow.parse.partitions``.
 
-    For CPU-bound row work (parsing) on inputs stored in a few large splits;
-    inputs that already arrive in enough partitions are left alone, so this
-    never adds a shuffle to a large scan.
+    Parsing payloads is CPU-bound, so a table stored in a few large splits
+    gains from it.  Without the setting, rows are parsed where they are read,
+    which suits large tables: they arrive in plenty of splits.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        few = df.rdd.getNumPartitions() < cores
-    except Exception:
-        # Sessions without direct access to the partitioning (Spark Connect)
-        # read the table as it is.
-        return df
-    return df.repartition(cores) if few else df
+    partitions = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -76,7 +71,7 @@ def kafka_options(bootstrap_servers: str, topic: str, starting_offsets: str = "l
                   group_id: str | None = None) -> dict[str, str]:
     """Options for subscribing to a topic with Spark's Kafka source."""
     opts = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic,
-            "startingOffsets": starting_offsets, "failOnDataLoss": "false"}
+            "startingOffsets": starting_offsets}
     if group_id:
         opts["kafka.group.id"] = group_id
     return opts
@@ -102,13 +97,12 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, s
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, through the cluster's Hadoop file system.
+    """Whether a file or folder exists, through the cluster's Hadoop file system; its errors are raised."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
-    False when the session gives no access to it (Spark Connect).
-    """
-    try:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-    except Exception:
-        return False
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)

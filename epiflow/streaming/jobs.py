@@ -15,6 +15,7 @@ the tables they maintain require; their state is one row per result key.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pandas as pd
@@ -26,7 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from epiflow.functions.time import parse_day
 from epiflow.operators import cases, messages, pages, supplies, words
-from epiflow.sources.tables import read_landed_stream, spread_over_cores
+from epiflow.sources.tables import make_folder, read_landed_stream, spread_rows
 from epiflow.streaming.sinks import KeyedTable, append_batch_once, append_new_messages
 
 
@@ -46,6 +47,11 @@ class Trigger:
 AVAILABLE_NOW = Trigger(available_now=True)
 
 
+def topic_stream(spark: SparkSession, source: str | DataFrame, **options) -> DataFrame:
+    """A job's input: a stream as given (such as ``read_topic``'s), or a folder of landed files as one."""
+    return source if isinstance(source, DataFrame) else read_landed_stream(spark, source, **options)
+
+
 def _start(df: DataFrame, name: str, checkpoint: str, trigger: Trigger, mode: str, sink) -> StreamingQuery:
     active = {q.name for q in df.sparkSession.streams.active}
     query_name = name if name not in active else f"{name}-{uuid.uuid4().hex[:8]}"
@@ -71,19 +77,6 @@ CASE_TABLES = {
 }
 
 
-def case_table_streams(case_messages: DataFrame) -> dict[str, DataFrame]:
-    """The five continuously kept case tables as streaming aggregations over raw messages."""
-    records = cases.area_records(case_messages)
-    provinces = cases.area_records(case_messages, provinces_only=True)
-    return {
-        "national_totals": cases.national_totals(provinces),
-        "province_snapshot": cases.province_snapshot(provinces),
-        "national_trend": cases.national_trend(cases.history_rows(provinces)),
-        "imported_cases": cases.imported_cases(records),
-        "city_drilldown": cases.city_drilldown(records),
-    }
-
-
 def _decoded_schemas(spark: SparkSession):
     """Schemas of the decoded record and history tables (with their batch column)."""
     topic = spark.createDataFrame([], "key binary, value binary, partition int, offset long, "
@@ -93,7 +86,7 @@ def _decoded_schemas(spark: SparkSession):
     return (records.schema.add("batch_id", IntegerType()), history.schema.add("batch_id", IntegerType()))
 
 
-def land_area_records_job(spark: SparkSession, source: str, decoded: str, checkpoint: str,
+def land_area_records_job(spark: SparkSession, source: str | DataFrame, decoded: str, checkpoint: str,
                           trigger: Trigger = Trigger()) -> StreamingQuery:
     """Decode the case topic once into typed tables under ``decoded``.
 
@@ -103,11 +96,11 @@ def land_area_records_job(spark: SparkSession, source: str, decoded: str, checkp
     ``rejects`` (the quarantine).  Every write is tagged with the batch id and
     skipped when already committed, so a replayed batch adds nothing.
     """
-    stream = read_landed_stream(spark, source)
+    stream = topic_stream(spark, source)
     root = decoded.rstrip("/")
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        classified = cases.classify_area_messages(spread_over_cores(batch)).persist()
+        classified = cases.classify_area_messages(spread_rows(batch)).persist()
         try:
             records = cases.records_of(classified)
             append_batch_once(records, f"{root}/records", batch_id)
@@ -119,7 +112,7 @@ def land_area_records_job(spark: SparkSession, source: str, decoded: str, checkp
     return _start(stream, "land_area_records", checkpoint, trigger, "append", land)
 
 
-def case_tables_job(spark: SparkSession, source: str, store: str, checkpoint: str,
+def case_tables_job(spark: SparkSession, source: str | DataFrame, store: str, checkpoint: str,
                     trigger: Trigger = Trigger()) -> list[StreamingQuery]:
     """Consume case messages and keep the five case tables upserted under ``store``.
 
@@ -134,6 +127,8 @@ def case_tables_job(spark: SparkSession, source: str, store: str, checkpoint: st
     if trigger.available_now:
         land.awaitTermination()
     record_schema, history_schema = _decoded_schemas(spark)
+    for name in ("records", "history"):  # the first micro-batch may still be running
+        make_folder(spark, f"{root}/decoded/{name}")
     records = spark.readStream.schema(record_schema).parquet(f"{root}/decoded/records")
     history = spark.readStream.schema(history_schema).parquet(f"{root}/decoded/history")
     streams = {
@@ -158,7 +153,7 @@ def read_case_rejects(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(f"{store.rstrip('/')}/decoded/rejects")
 
 
-def province_daily_history_job(spark: SparkSession, source: str | None, table: str, checkpoint: str,
+def province_daily_history_job(spark: SparkSession, source: str | DataFrame | None, table: str, checkpoint: str,
                                trigger: Trigger = Trigger(), store: str | None = None) -> StreamingQuery:
     """Merge each province's latest figures per history day as crawls arrive.
 
@@ -172,7 +167,7 @@ def province_daily_history_job(spark: SparkSession, source: str | None, table: s
         _, history_schema = _decoded_schemas(spark)
         rows = spark.readStream.schema(history_schema).parquet(f"{store.rstrip('/')}/decoded/history")
     else:
-        records = cases.area_records(read_landed_stream(spark, source), provinces_only=True)
+        records = cases.area_records(topic_stream(spark, source), provinces_only=True)
         rows = cases.history_rows(records, keep_arrival=True)
     measures = ["confirmedCount", "confirmedIncr", "currentConfirmedCount", "suspectedCount",
                 "curedCount", "deadCount"]
@@ -202,14 +197,14 @@ def national_totals_watermarked(case_messages: DataFrame, delay: str = "2 days")
             .drop("crawl_day"))
 
 
-def land_case_messages_job(spark: SparkSession, source: str, target: str, checkpoint: str,
+def land_case_messages_job(spark: SparkSession, source: str | DataFrame, target: str, checkpoint: str,
                            trigger: Trigger = Trigger()) -> StreamingQuery:
     """Land the case topic once into a table partitioned by local arrival day.
 
     Copies within a micro-batch are dropped; replays of earlier messages are
     dropped by an anti-join against the target partitions they belong to.
     """
-    stream = messages.landed_case_messages(read_landed_stream(spark, source), dedupe=False)
+    stream = messages.landed_case_messages(topic_stream(spark, source), dedupe=False)
     return _start(stream, "land_case_messages", checkpoint, trigger, "append",
                   lambda df, bid: append_new_messages(df, target, messages.MESSAGE_ID, "arrival_day"))
 
@@ -220,30 +215,30 @@ def _upsert_aggregation(df: DataFrame, name: str, table: str, keys: list[str], c
     return _start(df, name, checkpoint, trigger, "update", sink.foreach_batch())
 
 
-def hourly_message_volume_job(spark: SparkSession, source: str, table: str, checkpoint: str,
+def hourly_message_volume_job(spark: SparkSession, source: str | DataFrame, table: str, checkpoint: str,
                               trigger: Trigger = Trigger()) -> StreamingQuery:
     """Case messages per UTC hour of create time and level, upserted as the stream runs.
 
     No watermark: a message arriving days late still updates its hour, so the
     state keeps one row per (hour, level) -- three rows per hour of data.
     """
-    counts = messages.hourly_message_volume(read_landed_stream(spark, source))
+    counts = messages.hourly_message_volume(topic_stream(spark, source))
     return _upsert_aggregation(counts, "hourly_message_volume", table, ["window_start", "level"],
                                checkpoint, trigger)
 
 
-def supply_hourly_net_flow_job(spark: SparkSession, source: str, table: str, checkpoint: str,
+def supply_hourly_net_flow_job(spark: SparkSession, source: str | DataFrame, table: str, checkpoint: str,
                                trigger: Trigger = Trigger()) -> StreamingQuery:
     """Each item's movements and net stock change per UTC hour, upserted as the stream runs."""
-    movements = supplies.parse_supply_messages(read_landed_stream(spark, source))
+    movements = supplies.parse_supply_messages(topic_stream(spark, source))
     return _upsert_aggregation(supplies.supply_hourly_net_flow(movements), "supply_hourly_net_flow", table,
                                ["window_start", "name"], checkpoint, trigger)
 
 
-def word_count_hourly_job(spark: SparkSession, source: str, table: str, checkpoint: str,
+def word_count_hourly_job(spark: SparkSession, source: str | DataFrame, table: str, checkpoint: str,
                           trigger: Trigger = Trigger()) -> StreamingQuery:
     """Words per UTC hour of line time, upserted as the stream runs."""
-    counts = words.word_count_hourly(read_landed_stream(spark, source))
+    counts = words.word_count_hourly(topic_stream(spark, source))
     return _upsert_aggregation(counts, "word_count_hourly", table, ["window_start", "word"], checkpoint,
                                trigger)
 
@@ -258,13 +253,13 @@ MOVEMENT_SCHEMA = ("partition int, offset bigint, timestamp timestamp, name stri
                    "count bigint, batch_id int")
 
 
-def land_movements_job(spark: SparkSession, source: str, movements: str, rejects: str, checkpoint: str,
+def land_movements_job(spark: SparkSession, source: str | DataFrame, movements: str, rejects: str, checkpoint: str,
                        trigger: Trigger = Trigger()) -> StreamingQuery:
     """Decode supply messages once per micro-batch into typed movements and rejects."""
-    stream = read_landed_stream(spark, source)
+    stream = topic_stream(spark, source)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        decoded = supplies.decode_supply_messages(spread_over_cores(batch)).persist()
+        decoded = supplies.decode_supply_messages(spread_rows(batch)).persist()
         try:
             valid = decoded.where(F.col("reason").isNull()).select(
                 "partition", "offset", "timestamp", "name", "kind", "count")
@@ -277,7 +272,7 @@ def land_movements_job(spark: SparkSession, source: str, movements: str, rejects
     return _start(stream, "land_movements", checkpoint, trigger, "append", land)
 
 
-def supply_ledger_job(spark: SparkSession, source: str, table: str, checkpoint: str,
+def supply_ledger_job(spark: SparkSession, source: str | DataFrame, table: str, checkpoint: str,
                       rejects: str | None = None, trigger: Trigger = Trigger()) -> list[StreamingQuery]:
     """Keep the running stock ledger per item upserted in ``table``.
 
@@ -290,13 +285,14 @@ def supply_ledger_job(spark: SparkSession, source: str, table: str, checkpoint:
     """
     ledger = KeyedTable(table, ["name"])
     if rejects is None:
-        stream = read_landed_stream(spark, source)
+        stream = topic_stream(spark, source)
         return [_start(supply_balance_stream(stream), "supply_ledger", checkpoint, trigger, "update",
                        ledger.foreach_batch())]
     movements = f"{table.rstrip('/')}/_movements"
     land = land_movements_job(spark, source, movements, rejects, checkpoint, trigger)
     if trigger.available_now:
         land.awaitTermination()
+    make_folder(spark, movements)  # the first micro-batch may still be running
     typed = spark.readStream.schema(MOVEMENT_SCHEMA).parquet(movements)
     return [land, _start(supplies.supply_balance(typed), "supply_ledger", checkpoint, trigger, "update",
                          ledger.foreach_batch())]
@@ -304,11 +300,11 @@ def supply_ledger_job(spark: SparkSession, source: str, table: str, checkpoint:
 
 # --- line topic --------------------------------------------------------------------
 
-def word_count_per_batch_job(spark: SparkSession, source: str, target: str, checkpoint: str,
+def word_count_per_batch_job(spark: SparkSession, source: str | DataFrame, target: str, checkpoint: str,
                              trigger: Trigger = Trigger(),
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Count words within each micro-batch separately; each batch's counts carry its id."""
-    lines = read_landed_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    lines = topic_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
 
     def count_batch(df: DataFrame, batch_id: int) -> None:
         counts = words.word_count(df).withColumn("batch", F.lit(batch_id).cast("bigint"))
@@ -317,10 +313,10 @@ def word_count_per_batch_job(spark: SparkSession, source: str, target: str, chec
     return _start(lines.select("value"), "word_count_per_batch", checkpoint, trigger, "append", count_batch)
 
 
-def word_count_running_totals_job(spark: SparkSession, source: str, table: str, checkpoint: str,
+def word_count_running_totals_job(spark: SparkSession, source: str | DataFrame, table: str, checkpoint: str,
                                   trigger: Trigger = Trigger()) -> StreamingQuery:
     """Cumulative word counts, the whole table emitted on every trigger (complete mode)."""
-    counts = words.word_count(read_landed_stream(spark, source))
+    counts = words.word_count(topic_stream(spark, source))
     sink = KeyedTable(table, ["word"])
     return _start(counts, "word_count_running_totals", checkpoint, trigger, "complete", sink.foreach_batch())
 
@@ -368,33 +364,40 @@ def word_count_stateful(lines: DataFrame) -> DataFrame:
     return fold_by_key(partial, ["word"], _add_counts, "word string, count bigint", "count bigint")
 
 
-def word_count_stateful_job(spark: SparkSession, source: str, table: str, checkpoint: str,
+def word_count_stateful_job(spark: SparkSession, source: str | DataFrame, table: str, checkpoint: str,
                             trigger: Trigger = Trigger()) -> StreamingQuery:
     """Keep per-word state across micro-batches and upsert the changed totals."""
-    folded = word_count_stateful(read_landed_stream(spark, source))
+    folded = word_count_stateful(topic_stream(spark, source))
     sink = KeyedTable(table, ["word"])
     return _start(folded, "word_count_stateful", checkpoint, trigger, "update", sink.foreach_batch())
 
 
 # --- pages -------------------------------------------------------------------------
 
-def ingest_pages_job(spark: SparkSession, source: str, documents: str, topic: str, quarantine: str,
+def ingest_pages_job(spark: SparkSession, source: str | DataFrame, documents: str,
+                     topic: str | Callable[[DataFrame], None], quarantine: str,
                      checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
     """Turn newly landed page snapshots into keyed area messages.
 
     Each micro-batch resolves history URLs against the fetched-documents
     table, writes the encoded messages (cities before their province) under
-    ``topic`` and the pages that yield nothing under ``quarantine``.  The
+    ``topic`` and the pages that yield nothing under ``quarantine``.  ``topic``
+    may also be a function that publishes a micro-batch's messages, such as
+    ``publish_to_kafka`` with its broker and topic bound; a micro-batch that is
+    replayed after a crash is then published again, as Kafka sinks do.  The
     file source's checkpoint makes sure no page is processed twice.
     """
-    stream = read_landed_stream(spark, source)
+    stream = topic_stream(spark, source)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         docs = spark.read.parquet(documents)
         batch = batch.persist()
         try:
             encoded = pages.encode_messages(pages.area_messages(batch, docs))
-            append_batch_once(encoded, topic, batch_id)
+            if callable(topic):
+                topic(encoded)
+            else:
+                append_batch_once(encoded, topic, batch_id)
             append_batch_once(pages.page_quarantine(batch), quarantine, batch_id)
         finally:
             batch.unpersist()

@@ -2,14 +2,14 @@
 
 Spark's file writers append; they have no upsert.  Two small patterns cover
 what the jobs need, both safe under task retries, executor loss and the
-replay of a micro-batch after a restart:
+replay of a micro-batch after a restart.  Each micro-batch is written to a hidden
+folder and then renamed into place, so readers see all of it or nothing:
 
 * ``KeyedTable`` -- a keyed result table kept as a log of micro-batch
   changes (one folder per batch id).  Reading merges the log: for each key
   the row with the greatest ordering value wins (by default the latest
-  batch).  A batch whose folder is already committed is skipped, so a replay
-  leaves the table unchanged; rows are absolute values, never increments, so
-  even a half-written retry changes nothing.  ``compact`` writes the merged
+  batch).  A batch whose folder exists is skipped, so a replay leaves the table
+  unchanged.  ``compact`` writes the merged
   table as a base, so reads merge only the micro-batches after it.
 * ``append_new_messages`` -- appends only messages the target does not hold
   yet, reading back just the target partitions the batch touches.
@@ -19,16 +19,37 @@ Nothing is ever deleted.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiflow.sources.tables import path_exists
+from epiflow.sources.tables import make_folder, path_exists
 
 BATCH_COLUMN = "batch_id"
 # Folder of compacted bases inside a keyed table (hidden from the log's readers).
 BASES = "_bases"
 
 
+def write_once(rows: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
+    """Write ``rows`` as folder ``target`` unless it exists; a write that breaks off leaves no trace there.
+
+    Rows first go to a hidden folder beside it.  The rename is atomic on HDFS and
+    local disks; object stores need a file system that renames folders as one step.
+    """
+    spark = rows.sparkSession
+    if path_exists(spark, target):
+        return
+    parent, name = target.rstrip("/").rsplit("/", 1)
+    staged = f"{parent}/_writing-{uuid.uuid4().hex}/{name}"
+    writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
+    writer.parquet(staged)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(staged).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.rename(path(staged), path(target)):
+        raise OSError(f"{staged} could not be renamed to {target}")
+
+
 class KeyedTable:
     """A result table upserted by key from micro-batches (merge on read)."""
 
@@ -42,16 +63,15 @@ class KeyedTable:
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Record one micro-batch of rows; at most one row per key is kept from it."""
-        spark = batch.sparkSession
         target = self.batch_path(batch_id)
-        if path_exists(spark, f"{target}/_SUCCESS"):
+        if path_exists(batch.sparkSession, target):
             return
         rows = batch
         if self.order:
             values = [c for c in batch.columns if c not in self.keys]
             picked = F.max_by(F.struct(*values), F.struct(*self.order)).alias("_row")
             rows = batch.groupBy(*self.keys).agg(picked).select(*self.keys, "_row.*")
-        rows.write.mode("append").parquet(target)
+        write_once(rows, target)
 
     def foreach_batch(self):
         """A ``foreachBatch`` callback writing into this table."""
@@ -101,21 +121,15 @@ class KeyedTable:
         if upto is None:
             return None
         target = f"{self.path}/{BASES}/{BATCH_COLUMN}={upto}"
-        if not path_exists(spark, f"{target}/_SUCCESS"):
-            self.read(spark).write.mode("append").parquet(target)
+        make_folder(spark, f"{self.path}/{BASES}")
+        write_once(self.read(spark), target)
         return int(upto)
 
 
 def append_batch_once(batch: DataFrame, path: str, batch_id: int,
                       partition_by: list[str] | None = None) -> None:
     """Append a micro-batch's rows under their own batch folder, once."""
-    target = f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
-    if path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
-        return
-    writer = batch.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    write_once(batch, f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}", partition_by)
 
 
 def append_new_messages(batch: DataFrame, path: str, key: list[str], partition_col: str) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -38,7 +39,7 @@ def _stage(src: str, landing: str, scratch: str, parts: int = 3) -> list[str]:
 
 
 def _land(path: str, landing: str) -> None:
-    os.link(path, os.path.join(landing, os.path.basename(path)))
+    shutil.copy2(path, os.path.join(landing, os.path.basename(path)))
 
 
 def _drain(queries):
