@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from epiflow.llm.common import written
 
 #: Rows of the index, and queries, that meet in one task.
-BLOCK_ROWS, QUERY_ROWS = 1 << 15, 1 << 11
+BLOCK_ROWS, QUERY_ROWS = 1 << 15, 1 << 9
 
 #: Quantised components are held within this, so that scores fit in 64 bits.
 LARGEST = 1 << 24
