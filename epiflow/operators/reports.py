@@ -1,17 +1,17 @@
 """Dashboard datasets: the header totals, the map, the trend chart, the imported
 pie and the supply table.
 
-Each is a small read over the case or supply records.  The day defaults to the
-latest crawl day, evaluated once as a scalar subquery inside the same plan.
+Each reads the case or supply records once.  The day defaults to the latest
+crawl day, picked after the records are reduced to a few rows for each day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiflow.operators.cases import (COUNTS, IMPORTED_MARKER, as_history, imported_rows,
-                                     latest_by, national_trend, province_rows)
+from epiflow.operators.cases import (ARRIVAL_ORDER, IMPORTED_MARKER, as_history, imported_cases, latest_by,
+                                     national_totals, national_trend, province_rows)
 
 # Display labels of the trend chart: new confirmed, total confirmed, suspected,
 # total cured, total dead.
@@ -41,27 +41,24 @@ def share_of_total(df: DataFrame, value_col: str, by: tuple[str, ...] = (), digi
     return df.withColumn(name, F.when(total != 0, sign * steps.cast("double") / unit))
 
 
-def _report_day(records: DataFrame, day: str | None) -> Column:
-    if day is not None:
-        return F.lit(day)
-    return province_rows(records).select(F.max("datetime")).scalar()
+def _of_day(records: DataFrame, day: str | None) -> DataFrame:
+    """Records of one crawl day, or of every known one if ``day`` is None."""
+    return records.where(F.col("datetime").isNotNull() if day is None else F.col("datetime") == day)
 
 
 def national_summary(records: DataFrame, day: str | None = None) -> DataFrame:
     """One day's national totals (every province record of the day counts); no row if none."""
-    day_col = _report_day(records, day)
-    return (province_rows(records).where(F.col("datetime") == day_col)
-            .groupBy("datetime")
-            .agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTS]))
+    return national_totals(_of_day(records, day)).orderBy(F.desc("datetime")).limit(1)
 
 
 def province_map(records: DataFrame, day: str | None = None) -> DataFrame:
     """Each province's latest confirmed count on one day, for the map chart."""
-    day_col = _report_day(records, day)
-    latest = latest_by(province_rows(records).where(F.col("datetime") == day_col),
-                       ["locationId"], ["provinceShortName", "confirmedCount"])
-    return latest.select("locationId", F.col("provinceShortName").alias("name"),
-                         F.col("confirmedCount").alias("value"))
+    # One row per province, of its own newest day; provinces that lack the newest day of all then go.
+    latest = latest_by(province_rows(_of_day(records, day)), ["locationId"],
+                       ["datetime", "provinceShortName", "confirmedCount"], order=["datetime", *ARRIVAL_ORDER])
+    newest = F.max("datetime").over(Window.partitionBy())
+    return latest.withColumn("newest", newest).where(F.col("datetime") == F.col("newest")).select(
+        "locationId", F.col("provinceShortName").alias("name"), F.col("confirmedCount").alias("value"))
 
 
 def trend_series(records: DataFrame) -> DataFrame:
@@ -75,18 +72,26 @@ def trend_series(records: DataFrame) -> DataFrame:
 
 
 def imported_top(records: DataFrame, day: str | None = None, k: int = 10,
-                 marker: str = IMPORTED_MARKER, provinces: DataFrame | None = None) -> DataFrame:
+                 marker: str = IMPORTED_MARKER) -> DataFrame:
     """One day's k provinces with the most imported cases and each one's percentage of those k.
 
     Ties are broken by name, then pid.  The top-k is a bounded
     ``TakeOrderedAndProject``; the percentage window then runs over k rows.
-    ``provinces`` (province records only) lets the default day be found
-    without decoding every city again.
+    The default day is the newest one with a province record.
     """
-    day_col = _report_day(provinces if provinces is not None else records, day)
-    groups = (imported_rows(records, marker).where(F.col("datetime") == day_col)
-              .groupBy(F.col("provinceShortName").alias("name"), "pid")
-              .agg(F.sum("confirmedCount").cast("bigint").alias("value")))
+    if day is not None:
+        groups = imported_cases(_of_day(records, day), marker)
+    else:
+        # Both levels are summed in one pass: a row per day for the provinces, one per day and province for the cities.
+        is_province = F.col("level") == "province"
+        sums = (_of_day(records, None).where(is_province | F.col("cityName").contains(marker))
+                .groupBy("datetime", is_province.alias("is_province"),
+                         F.when(~is_province, F.col("provinceShortName")).alias("provinceShortName"),
+                         F.when(~is_province, F.col("pid")).alias("pid"))
+                .agg(F.sum("confirmedCount").cast("bigint").alias("confirmedCount")))
+        newest = F.max(F.when(F.col("is_province"), F.col("datetime"))).over(Window.partitionBy())
+        groups = sums.withColumn("newest", newest).where(~F.col("is_province") & (F.col("datetime") == F.col("newest")))
+    groups = groups.select(F.col("provinceShortName").alias("name"), "pid", F.col("confirmedCount").alias("value"))
     top = groups.orderBy(F.desc("value"), F.asc("name"), F.asc("pid")).limit(k)
     return share_of_total(top, "value").select("name", "pid", "value", "percent")
 

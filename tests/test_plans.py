@@ -38,6 +38,12 @@ def test_case_totals_scan_reads_only_the_payload(spark, odd_dir):
     assert "ReadSchema: struct<value:binary>" in plan
 
 
+@pytest.mark.parametrize("name", ["dashboard_national_summary", "dashboard_province_map", "dashboard_imported_top10",
+                                  "imported_share", "province_city_consistency", "history_staleness"])
+def test_records_are_read_once(spark, odd_dir, name):
+    assert _plan(getattr(cases, name)(spark, odd_dir)).count("FileScan parquet") == 1
+
+
 def test_latest_per_key_combines_before_the_shuffle(spark, odd_dir):
     plan = _plan(cases.province_snapshot(spark, odd_dir))
     assert "partial_max_by" in plan
