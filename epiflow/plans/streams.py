@@ -53,7 +53,7 @@ def word_count_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_path(spark, "word-totals")
     _wait(jobs.word_count_running_totals_job(spark, table_glob(data_dir, LINES_TOPIC), f"{work}/table",
                                              f"{work}/checkpoints", jobs.AVAILABLE_NOW))
-    return KeyedTable(f"{work}/table", ["word"]).read(spark)
+    return KeyedTable(f"{work}/table", ["word"], complete=True).read(spark)
 
 
 def word_count_stateful(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -317,7 +317,7 @@ def word_count_running_totals_job(spark: SparkSession, source: str | DataFrame,
                                   trigger: Trigger = Trigger()) -> StreamingQuery:
     """Cumulative word counts, the whole table emitted on every trigger (complete mode)."""
     counts = words.word_count(topic_stream(spark, source))
-    sink = KeyedTable(table, ["word"])
+    sink = KeyedTable(table, ["word"], complete=True)
     return _start(counts, "word_count_running_totals", checkpoint, trigger, "complete", sink.foreach_batch())
 
 

@@ -51,12 +51,17 @@ def write_once(rows: DataFrame, target: str, partition_by: list[str] | None = No
 
 
 class KeyedTable:
-    """A result table upserted by key from micro-batches (merge on read)."""
+    """A result table upserted by key from micro-batches (merge on read).
 
-    def __init__(self, path: str, keys: list[str], order: list[str] | None = None):
+    With ``complete``, every micro-batch holds the whole table, as a stream in
+    complete mode writes it, and reading takes the newest one alone.
+    """
+
+    def __init__(self, path: str, keys: list[str], order: list[str] | None = None, complete: bool = False):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order = list(order or [])
+        self.complete = complete
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH_COLUMN}={batch_id}"
@@ -77,20 +82,12 @@ class KeyedTable:
         """A ``foreachBatch`` callback writing into this table."""
         return lambda df, batch_id: self.upsert(df, batch_id)
 
-    def _bases(self, spark: SparkSession) -> list[int]:
-        """Batch ids of the committed compacted bases, oldest first."""
-        jvm = spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{BASES}")
+    def _batches(self, spark: SparkSession, folder: str) -> list[int]:
+        """Ids of the micro-batches, or compacted bases, in ``folder``, oldest first; each is there whole."""
+        root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
         fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return []
-        ids = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith(f"{BATCH_COLUMN}=") and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                ids.append(int(name.split("=", 1)[1]))
-        return sorted(ids)
+        names = [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
+        return sorted(int(name.split("=", 1)[1]) for name in names if name.startswith(f"{BATCH_COLUMN}="))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table: per key, the row with the greatest (order, batch id).
@@ -98,8 +95,10 @@ class KeyedTable:
         Starts from the newest compacted base, if any, and merges only the
         micro-batches written after it.
         """
+        if self.complete and (batches := self._batches(spark, self.path)):
+            return spark.read.parquet(self.batch_path(batches[-1]))
         log = spark.read.parquet(self.path)
-        bases = self._bases(spark)
+        bases = self._batches(spark, f"{self.path}/{BASES}")
         if bases:
             upto = bases[-1]
             base = (spark.read.parquet(f"{self.path}/{BASES}/{BATCH_COLUMN}={upto}")
@@ -137,16 +136,17 @@ def append_new_messages(batch: DataFrame, path: str, key: list[str], partition_c
 
     The target is partitioned by ``partition_col``; a message's copies share
     its partition value, so only the partitions present in the batch are read
-    back (a short, bounded list of values) for the anti-join.
+    back (a short, bounded list of values) for the anti-join, and of these only
+    files that reach into the batch's range of the last key column.
     """
     spark = batch.sparkSession
     batch = batch.dropDuplicates(key).persist()
     try:
         fresh = batch
         if path_exists(spark, path):
-            values = [r[0] for r in batch.select(partition_col).distinct().collect()]
+            values, first, last = batch.agg(F.collect_set(partition_col), F.min(key[-1]), F.max(key[-1])).first()
             existing = (spark.read.schema(batch.schema).parquet(path)
-                        .where(F.col(partition_col).isin(values)).select(*key))
+                        .where(F.col(partition_col).isin(values) & F.col(key[-1]).between(first, last)).select(*key))
             fresh = batch.join(existing, key, "left_anti")
         fresh.write.mode("append").partitionBy(partition_col).parquet(path)
     finally:
