@@ -8,7 +8,7 @@ the JVM and whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -35,8 +35,11 @@ def parse_json(text: Column) -> Column:
     """Text to VARIANT; SQL null when the text is not one JSON value.
 
     The parser stops after a complete value, so the text is read as the only
-    element of an array: whatever follows the value then shows.
+    element of an array: whatever follows the value then shows.  Of a repeated
+    key the last value counts, which is a setting of the session: it is turned
+    on here, and stays on.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n]")))
     return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
 

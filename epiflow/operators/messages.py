@@ -72,9 +72,12 @@ def message_lateness(messages: DataFrame, block_size: int = 1 << 20) -> DataFram
     lag = (largest timestamp among lower offsets) - own timestamp, or 0.  A
     running maximum over a whole topic partition would put the partition in one
     task, so offsets are cut into blocks: block maxima are prefix-maximised over
-    the (few) blocks, and each block runs its own small window.
+    the (few) blocks, and each block runs its own small window.  Rows without a
+    partition or offset, which no topic has, are left out.
     """
-    distinct = distinct_messages(messages.select("partition", "offset", "timestamp"))
+    # Stated before the join, the filter lets both of its sides share one scan.
+    known = messages.where(F.col("partition").isNotNull() & F.col("offset").isNotNull())
+    distinct = distinct_messages(known.select("partition", "offset", "timestamp"))
     ms = distinct.select("partition", "offset", F.unix_millis("timestamp").alias("ms"),
                          F.floor(F.col("offset") / block_size).alias("block"))
     blocks = ms.groupBy("partition", "block").agg(F.max("ms").alias("block_max"))

@@ -44,6 +44,14 @@ def test_records_are_read_once(spark, odd_dir, name):
     assert _plan(getattr(cases, name)(spark, odd_dir)).count("FileScan parquet") == 1
 
 
+@pytest.mark.parametrize("job, tables", [(cases.late_message_report, 3), (supplies.supply_negative_stock_alerts, 1)])
+def test_both_sides_of_a_join_share_one_scan(spark, odd_dir, job, tables):
+    df = job(spark, odd_dir)
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == tables
+
+
 def test_latest_per_key_combines_before_the_shuffle(spark, odd_dir):
     plan = _plan(cases.province_snapshot(spark, odd_dir))
     assert "partial_max_by" in plan
