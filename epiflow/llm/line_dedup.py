@@ -1,138 +1,120 @@
-"""Line dedup by pairwise alignment of overlapping documents.
-
-Shared line hashes find the overlaps.  Every line of a document leads to one
-partner, the earliest document that holds it, so a line in thousands of
-documents costs as many rows, not their square, and no line is too frequent to
-be followed.  For each pair, patience diff aligns the shared lines: the longest
-series in the order of both documents, then blocks that were moved.  Aligned
-blocks of enough words are deleted from the later document (larger id).
+"""Line dedup: delete the passages that an earlier document holds too.
+
+A passage is a run of consecutive lines with enough words, and it is repeated if
+one earlier document (smaller id) holds the same run.  Each document is read as
+windows: from every line on, and back from every line, the shortest run with
+enough words.  Every passage is a union of windows inside it, so looking up the
+windows finds all repeated passages, whatever lines they are made of, and never
+joins lines of different documents.  A line has at most two windows and each
+leads to one earlier document, so no group of copies is compared in pairs.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import defaultdict
+from array import array
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from epiflow.llm.common import written
 
+#: Windows that a task gathers before it hands them on.
+GATHERED = 1 << 16
 
-def longest_in_order(places: list[int]) -> list[int]:
-    """Indices of a longest strictly increasing series, by patience sorting."""
-    tops, piles, before = [], [], [-1] * len(places)
-    for i, place in enumerate(places):
-        k = bisect_left(tops, place)
-        if k:
-            before[i] = piles[k - 1]
-        if k == len(tops):
-            tops.append(place)
-            piles.append(i)
-        else:
-            tops[k], piles[k] = place, i
-    out, i = [], piles[-1] if piles else -1
-    while i >= 0:
-        out.append(i)
-        i = before[i]
-    return out[::-1]
-
-
-def common_blocks(lines: list[tuple[int, int, int, int]], least_words: int) -> list[tuple[int, int]]:
-    """Blocks to delete, as (first line, last line), of one document.
-
-    ``lines`` are its shared lines in order: (line, words, partner, line in the
-    partner).  Lines are numbered without blank ones.  A block is a run of
-    aligned lines that together have ``least_words`` words.
+
+def windows(text: str, least_words: int) -> Iterator[tuple[int, int, int]]:
+    """Each window's first line, last line and hash.
+
+    Lines are numbered without blank ones, and hashed without regard to case and white space.
     """
-    by_partner = defaultdict(list)
-    for line in lines:
-        by_partner[line[2]].append(line)
-    aligned = []
-    for shared in by_partner.values():
-        kept = longest_in_order([at for *_, at in shared])
-        aligned += [shared[i][:2] for i in kept]
-        inside, moved = set(kept), []
-        for i, line in enumerate(shared + [(-9, 0, 0, -9)]):
-            follows = moved and line[0] == moved[-1][0] + 1 and line[3] > moved[-1][3] and i not in inside
-            if moved and not follows:
-                if sum(words for _, words, *_ in moved) >= least_words:
-                    aligned += [m[:2] for m in moved]
-                moved = []
-            if i not in inside:
-                moved.append(line)
-    out, run = [], []
-    for line in sorted(aligned) + [(-9, 0)]:
-        if run and line[0] != run[-1][0] + 1:
-            if sum(words for _, words in run) >= least_words:
-                out.append((run[0][0], run[-1][0]))
-            run = []
-        run.append(line)
-    return out
-
-
-def _blocks(shared: pd.Series, least_words: pd.Series) -> pd.Series:
-    return pd.Series([
-        [{"first": a, "last": b} for a, b in
-         common_blocks(sorted((r["line"], r["words"], r["partner"], r["place"]) for r in rows), least)]
-        for rows, least in zip(shared, least_words)])
-
-
-def _without(text: pd.Series, blocks: pd.Series) -> pd.Series:
-    def cut(text, blocks):
-        if blocks is None:
+    from xxhash import xxh64_intdigest
+
+    lines, ends = [], [0]  # ends[k]: words of the first k lines
+    for line in text.lower().encode().split(b"\n"):
+        if words := line.split():
+            lines.append(b" ".join(words))
+            ends.append(ends[-1] + len(words))
+    spans = set()
+    for at in range(len(lines)):
+        if ends[-1] - ends[at] >= least_words:
+            spans.add((at, bisect_left(ends, ends[at] + least_words, at + 1)))
+        if ends[at + 1] >= least_words:
+            spans.add((bisect_right(ends, ends[at + 1] - least_words, 0, at + 1) - 1, at + 1))
+    for first, end in spans:
+        yield first, end - 1, xxh64_intdigest(b"\n".join(lines[first:end]))
+
+
+def _without(text: pd.Series, repeated: pd.Series) -> pd.Series:
+    def cut(text, repeated):
+        if repeated is None:
             return text
-        out, n, at, spans = [], -1, 0, [(b["first"], b["last"]) for b in blocks]
+        gone = {n for run in repeated for n in range(run["first"], run["last"] + 1)}
+        out, n = [], -1
         for line in text.split("\n"):
             n += bool(line.strip(" \t\r\x0b\f"))
-            while at < len(spans) and n > spans[at][1]:
-                at += 1
-            if at == len(spans) or n < spans[at][0]:
+            if n not in gone:
                 out.append(line)
         return "\n".join(out)
 
-    return pd.Series([cut(t, b) for t, b in zip(text, blocks)], dtype=object)
+    return pd.Series([cut(t, r) for t, r in zip(text, repeated)], dtype=object)
 
 
-def repeated_blocks(docs: DataFrame, least_words: int = 30, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Blocks of lines that an earlier document holds too, one row per document that has any.
+def repeated_windows(docs: DataFrame, least_words: int = 30, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Windows that an earlier document holds too, one row per document that has any.
 
-    Columns: ``id``; ``blocks``, the first and last line of each (counted from 0,
-    without blank lines); ``partners``, the ids of the documents aligned with.
-    Lines match without regard to case and white space.  Rows without an id or
-    text have none; rows that repeat an id count as one document.
+    Columns: ``id``; ``version``, the text's hash, as rows may repeat an id with
+    another text; ``runs``, the first and last line of each window (counted from
+    0, without blank lines); ``partners``, for each window the earliest document
+    that holds it, without repeats.  Rows without an id or text have none.
     """
-    line = F.explode(F.expr(
-        f"transform(filter(split({text_column}, '\\n', -1), x -> x rlike '[^ \\\\t\\\\x0B\\\\f\\\\r]'), (x, i) -> struct(i as line, x as text))"))
-    lines = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), line.alias("l"))
-    words = F.trim(F.regexp_replace(F.lower("l.text"), "[ \\t\\x0B\\f\\r]+", " "))
-    lines = written(lines.select("id", "l.line", words.alias("t"))
-                    .select("id", "line", F.xxhash64("t").alias("hash"),
-                            (F.regexp_count("t", F.lit(" ")) + 1).alias("words")), "lines")
-    earliest = written(lines.groupBy("hash").agg(F.min(F.struct("id", "line")).alias("held"), F.max("id").alias("latest"))
-                       .where("held.id < latest")
-                       .select("hash", F.col("held.id").alias("partner"), F.col("held.line").alias("place")), "earliest-lines")
-    shared = (lines.join(earliest, "hash").where("id > partner").groupBy("id")
-              .agg(F.collect_set(F.struct("line", "words", "partner", "place")).alias("shared"), F.sum("words").alias("words"))
-              .where(F.col("words") >= least_words))
-    blocks_of = F.pandas_udf(_blocks, "array<struct<first: int, last: int>>")
-    return (shared.select("id", blocks_of("shared", F.lit(least_words)).alias("blocks"),
-                          F.array_sort(F.array_distinct("shared.partner")).alias("partners"))
-            .where(F.size("blocks") > 0))
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, found = array("q"), array("Q")
+
+            def gathered():
+                first, last, hashes = np.array(found, dtype="<u8").reshape(-1, 3).T
+                own = batch.select([0, 1]).take(pa.array(np.array(rows, dtype="<i8")))
+                return pa.RecordBatch.from_arrays([*own.columns, pa.array(first.astype("<i4")), pa.array(last.astype("<i4")),
+                                                   pa.array(hashes.astype("<i8"))], names=["id", "version", "first", "last", "hash"])
+
+            for row, text in enumerate(batch.column(2)):
+                for window in windows(text.as_py(), least_words):
+                    rows.append(row)
+                    found.extend(window)
+                    if len(rows) == GATHERED:
+                        yield gathered()
+                        rows, found = array("q"), array("Q")
+            yield gathered()
+
+    texts = (docs.where(F.col(id_column).isNotNull() & F.col(text_column).isNotNull())
+             .select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version"), F.col(text_column).alias("text")))
+    schema = StructType([StructField("id", texts.schema["id"].dataType), StructField("version", LongType()), StructField("first", IntegerType()),
+                         StructField("last", IntegerType()), StructField("hash", LongType())])
+    held = written(texts.mapInArrow(split, schema), "line-windows")
+    earliest = written(held.groupBy("hash").agg(F.min("id").alias("partner"), F.max("id").alias("latest"))
+                       .where("partner < latest").select("hash", "partner"), "earliest-windows")
+    return (held.join(earliest, "hash").where("id > partner").groupBy("id", "version")
+            .agg(F.collect_set(F.struct("first", "last")).alias("runs"), F.array_sort(F.collect_set("partner")).alias("partners")))
 
 
 def drop_repeated_lines(docs: DataFrame, least_words: int = 30, id_column: str = "doc_id", text_column: str = "text",
                         partners: str | None = None) -> DataFrame:
-    """``docs`` whose later documents have lost the blocks that an earlier one holds.
+    """``docs`` whose later documents have lost the passages that an earlier one holds.
 
     All rows and columns stay; a document that is all copy keeps an empty text.
-    ``partners`` names a column to add with the ids aligned with (null if none).
+    ``partners`` names a column to add with the ids of those earlier documents (null if none).
     """
-    found = written(repeated_blocks(docs, least_words, id_column, text_column), "repeated-blocks")
+    found = written(repeated_windows(docs, least_words, id_column, text_column), "repeated-windows")
     found = found.select(*(F.col(c).alias(f"_repeated_{c}") for c in found.columns))
     # How many documents change has no bound, so the join is a shuffle at every size.
-    joined = docs.join(found.hint("merge"), docs[id_column] == found["_repeated_id"], "left")
+    same = (docs[id_column] == found["_repeated_id"]) & (F.xxhash64(docs[text_column]) == found["_repeated_version"])
+    joined = docs.join(found.hint("merge"), same, "left")
     without = F.pandas_udf(_without, "string")
-    columns = [without(text_column, "_repeated_blocks").alias(c) if c == text_column else docs[c] for c in docs.columns]
+    columns = [without(text_column, "_repeated_runs").alias(c) if c == text_column else docs[c] for c in docs.columns]
     return joined.select(*columns, *([F.col("_repeated_partners").alias(partners)] if partners else []))

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from epiflow.llm.components import connected_components
-from epiflow.llm.line_dedup import drop_repeated_lines, longest_in_order
+from epiflow.llm.line_dedup import drop_repeated_lines
 from epiflow.llm.line_quality import judge_quality
 from epiflow.llm.source_mix import count_words, mix_documents, mix_sources
 from epiflow.llm.topk_search import top_k
@@ -32,9 +32,11 @@ def test_line_dedup(spark):
     assert drop_repeated_lines(docs.where("false")).count() == 0
 
 
-def test_longest_in_order():
-    assert longest_in_order([]) == []
-    assert [[5, 1, 2, 9, 3][i] for i in longest_in_order([5, 1, 2, 9, 3])] == [1, 2, 3]
+def test_line_dedup_needs_one_earlier_holder(spark):
+    x, y, z = (" ".join(f"{name}{i}" for i in range(12)) for name in "xyz")
+    texts = {1: f"{x}\nfirst", 2: f"{y}\nsecond", 3: f"{z}\nthird", 4: f"{x}\n{y}\n{z}", 5: f"new\n{x}\n{y}\n{z}\nend"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == {**texts, 5: "new\nend"}
 
 
 def test_source_mix(spark):
