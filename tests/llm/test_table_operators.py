@@ -39,6 +39,34 @@ def test_line_dedup_needs_one_earlier_holder(spark):
     assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == {**texts, 5: "new\nend"}
 
 
+def test_line_dedup_of_copies_with_repeated_lines(spark):
+    x, y = (" ".join(f"{name}{i}" for i in range(11)) for name in "xy")
+    texts = {1: f"{y}\nother", 2: f"{x}\n{y}\n{x}", 3: f"{x}\n{y}\n{x}"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == {**texts, 3: ""}
+
+
+def test_line_dedup_against_all_runs(spark):
+    rng = random.Random(5)
+    lines = [" ".join(f"{name}{i}" for i in range(rng.choice([1, 4, 9, 14, 33]))) for name in "abcdefgh"]
+    texts = [[rng.choice(lines) for _ in range(rng.randrange(1, 9))] for _ in range(150)]
+    texts += [[lines[0], *texts[3], lines[0]] for _ in range(2)]
+    runs = lambda text: [(i, j) for i in range(len(text)) for j in range(i + 1, len(text) + 1) if sum(len(x.split()) for x in text[i:j]) >= 30]
+    seen, expected = set(), {}
+    for k, text in enumerate(texts):
+        gone = {n for i, j in runs(text) if tuple(text[i:j]) in seen for n in range(i, j)}
+        expected[k] = "\n".join(x for n, x in enumerate(text) if n not in gone)
+        seen |= {tuple(text[i:j]) for i, j in runs(text)}
+    docs = spark.createDataFrame([(k, "\n".join(x)) for k, x in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == expected
+
+
+def test_line_dedup_of_a_repeated_id(spark):
+    copy, own = long_line("a"), long_line("b")
+    docs = spark.createDataFrame([(1, copy), (2, copy), (2, own)], "doc_id long, text string")
+    assert sorted(r.text for r in drop_repeated_lines(docs).collect()) == ["", copy, own]
+
+
 def test_source_mix(spark):
     random.seed(3)
     rows = [(i, random.choice(("a", "b", "c", None, "hot", "hot", "hot")), "w " * random.randint(0, 60)) for i in range(900)] + [(5000, "a", None)] * 2
