@@ -277,6 +277,14 @@ def near_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
             .mapInArrow(linked, "a long, b long"))
 
 
+def _rooted(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """``distinct`` (one row per ``fingerprint``, with its ``first``) and each one's ``root``, the same all over its component."""
+    roots = connected_components(near_links(distinct.select("fingerprint"), max_bits))
+    rooted = (distinct.join(roots, distinct.fingerprint == roots.node, "left")
+              .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
+    return written(rooted, "rooted-fingerprints")
+
+
 def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """Each document's ``fingerprint`` (long) and ``component_id``, the smallest id that links lead to.
@@ -287,10 +295,7 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3, id_colum
     """
     own = written(docs.select(F.col(id_column).alias("id"), simhash(text_column, words).alias("fingerprint")), "fingerprints")
     distinct = written(own.groupBy("fingerprint").agg(F.min("id").alias("first")), "distinct-fingerprints")
-    roots = connected_components(near_links(distinct.select("fingerprint"), max_bits))
-    rooted = (distinct.join(roots, distinct.fingerprint == roots.node, "left")
-              .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
-    named = written(rooted, "rooted-fingerprints")
+    named = _rooted(distinct, max_bits)
     names = named.groupBy("root").agg(F.min("first").alias("component_id"))
     named = written(named.join(names, "root").select("fingerprint", "component_id"), "fingerprint-components")
     return own.join(named, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
@@ -298,16 +303,21 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3, id_colum
 
 def drop_near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3, id_column: str = "doc_id",
                          text_column: str = "text") -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: that of the smallest id.
+    """``docs`` with one row of each near-duplicate group: that of the smallest id.
 
-    Of rows that repeat this id, one stays.  Rows without an id stay if nothing
-    else of their group has an id.
+    Of rows that repeat this id, one stays.  A row without an id stands for its
+    group only if no row of the group has one.
     """
-    found = near_duplicates(docs, words, max_bits, id_column, text_column).withColumnRenamed(id_column, "id")
-    ids = written(found.groupBy("id").agg(F.min("component_id").alias("component"), F.count("*").alias("rows")), "kept-ids")
-    others = ids.where("not (component <=> id and rows = 1)").select("id")
-    repeated = ids.where("component <=> id and rows > 1").select("id")
-    same = lambda other: docs[id_column].eqNullSafe(other["id"])
-    # How many documents go has no bound, so the join is a shuffle at every size.
-    return (docs.join(others.hint("merge"), same(others), "left_anti")
-            .unionByName(docs.join(repeated, same(repeated), "left_semi").dropDuplicates([id_column])))
+    version = F.xxhash64(text_column)
+    own = written(docs.select(F.col(id_column).alias("id"), version.alias("version"), simhash(text_column, words).alias("fingerprint")), "fingerprints")
+    # An id may be null or stand for several texts, so a row is known by its id and its text.
+    first = F.min(F.struct(F.col("id").isNull().alias("without_id"), "id", "version", "rows")).alias("first")
+    distinct = written(own.groupBy("fingerprint", "id", "version").agg(F.count("*").alias("rows"))
+                       .groupBy("fingerprint").agg(first), "distinct-fingerprints")
+    kept = written(_rooted(distinct, max_bits).groupBy("root").agg(F.min("first").alias("first"))
+                   .select("first.id", "first.version", "first.rows"), "kept-rows")
+    once, repeated = kept.where("rows = 1"), kept.where("rows > 1")
+    same = lambda other: docs[id_column].eqNullSafe(other["id"]) & (F.xxhash64(docs[text_column]) == other["version"])
+    # How many documents stay has no bound, so the join is a shuffle at every size.
+    return (docs.join(once.hint("merge"), same(once), "left_semi")
+            .unionByName(docs.join(repeated, same(repeated), "left_semi").dropDuplicates([id_column, text_column])))
