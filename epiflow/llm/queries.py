@@ -1,8 +1,8 @@
 """The corpus operators applied to the landed tables, one function per job.
 
 Each takes a session and the folder that holds ``documents.parquet``,
-``pages.parquet``, ``embeddings.parquet`` and ``labels.parquet``, and returns
-its whole result.
+``pages.parquet``, ``embeddings.parquet``, ``benchmark.parquet`` and
+``labels.parquet``, and returns its whole result.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiflow.llm.benchmark_overlap import find_items
+from epiflow.llm.collocations import collocations
 from epiflow.llm.common import tokenizer_file
 from epiflow.llm.html_extract import fit_chain, main_text
 from epiflow.llm.labelled_pages import labelled_pages
@@ -103,3 +105,17 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
     return (table(spark, folder, "documents").select("doc_id", size.alias("n_bytes"), tokens.alias("n_tokens"))
             .withColumn("over_limit", F.col("n_tokens") > 2048))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in benchmark items too, and a checksum of these items' ids."""
+    found = find_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    hit = F.aggregate("hits", F.lit(0).cast("bigint"), lambda n, run: n + run["end"] - run["first"])
+    return (found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
+                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"))
+            .withColumn("contaminated", F.col("n_hit") > 0))
+
+
+def set_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases that stand together most."""
+    return collocations(table(spark, folder, "documents"))
