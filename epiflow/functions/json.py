@@ -31,17 +31,23 @@ def decode_utf8(col: Column | str) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+#: Follows a text in the array that it is parsed in; it comes second only if the text is one JSON value.
+_END = "end of the text"
+
+
 def parse_json(text: Column) -> Column:
     """Text to VARIANT; SQL null when the text is not one JSON value.
 
-    The parser stops after a complete value, so the text is read as the only
-    element of an array: whatever follows the value then shows.  Of a repeated
-    key the last value counts, which is a setting of the session: it is turned
-    on here, and stays on.
+    The parser stops after a complete value, whatever follows.  A text whose only
+    ``}`` is its end is safe from that; any other is read as the first element of an
+    array, and must leave the second one in its place.  Of a repeated key the last
+    value counts, which is a setting of the session: it is turned on here, and stays on.
     """
     SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n]")))
-    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f'\n,"{_END}"]')))
+    alone = (F.try_variant_get(listed, "$[1]", "string") == _END) & F.try_variant_get(listed, "$[2]", "variant").isNull()
+    flat = text.rlike(r"^[ \t\r\n]*\{[^}]*\}[ \t\r\n]*\z")
+    return F.when(flat, F.try_parse_json(text)).when(alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def is_json_object(variant: Column, text: Column) -> Column:

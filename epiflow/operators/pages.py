@@ -36,7 +36,7 @@ def page_area_json(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", F.coalesce(array_text(text), F.lit("")).alias("area_json"))
 
 
-def _page_arrays(pages: DataFrame) -> DataFrame:
+def page_arrays(pages: DataFrame) -> DataFrame:
     """Per page: the area script's text, the array text and, when it is a JSON
     array of objects, its elements (ARRAY<VARIANT>) -- each computed once."""
     staged = with_columns_once(pages, {"text": script_text(F.col("html"))})
@@ -55,7 +55,7 @@ def stamp_snapshot(pages: DataFrame, millis_col: str = "crawled_at_ms", zone: st
 
 def explode_provinces(pages: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """One row per element of each page's area array: page, crawl day, position, element."""
-    return stamp_snapshot(_page_arrays(pages), "crawled_at_ms", zone).select(
+    return stamp_snapshot(page_arrays(pages), "crawled_at_ms", zone).select(
         "page_id", "datetime", F.posexplode("elements").alias("province_pos", "area"))
 
 
@@ -157,14 +157,18 @@ def page_link_texts(pages: DataFrame, selector: str = DEFAULT_SELECTOR) -> DataF
         "page_id", F.col("pos").cast("int"), "text")
 
 
+def quarantine_reason() -> Column:
+    """Why a page of :func:`page_arrays` yields no area records; null if it yields some."""
+    return (F.when(F.col("text").isNull(), F.lit("no_script"))
+            .when(F.col("arr") == F.lit(""), F.lit("no_array"))
+            .when(F.col("elements").isNull(), F.lit("bad_json"))
+            .when(F.size("elements") == 0, F.lit("empty")))
+
+
 def page_quarantine(pages: DataFrame) -> DataFrame:
     """Snapshots that yield no area records, with the reason."""
-    staged = _page_arrays(pages.select("page_id", "html"))
-    reason = (F.when(F.col("text").isNull(), F.lit("no_script"))
-              .when(F.col("arr") == F.lit(""), F.lit("no_array"))
-              .when(F.col("elements").isNull(), F.lit("bad_json"))
-              .when(F.size("elements") == 0, F.lit("empty")))
-    return staged.select("page_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    staged = page_arrays(pages.select("page_id", "html"))
+    return staged.select("page_id", quarantine_reason().alias("reason")).where(F.col("reason").isNotNull())
 
 
 def attach_history(provinces: DataFrame, documents: DataFrame) -> DataFrame:

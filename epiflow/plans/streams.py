@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiflow.session import scratch_path
-from epiflow.sources.tables import CASE_TOPIC, LINES_TOPIC, SUPPLY_TOPIC, read_landed_stream
-from epiflow.streaming import jobs
+from epiflow.sources.tables import CASE_TOPIC, HISTORY_DOCS, LINES_TOPIC, PAGES, SUPPLY_TOPIC, read_landed_stream, table_path
+from epiflow.streaming import crawls, jobs
 from epiflow.streaming.sinks import KeyedTable
 
 
@@ -40,6 +40,14 @@ def case_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.groupBy("table").agg(F.count("one").alias("rows"))
 
 
+def crawl_to_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the crawl job once over all pages; return the sums behind the dashboard."""
+    work = scratch_path(spark, "crawl-tables")
+    _wait(crawls.crawl_to_tables_job(spark, table_glob(data_dir, PAGES), table_path(data_dir, HISTORY_DOCS), f"{work}/store",
+                                     f"{work}/checkpoints", jobs.AVAILABLE_NOW))
+    return crawls.read_crawl_table(spark, f"{work}/store", "sums")
+
+
 def supply_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ledger job once; return the upserted balance table."""
     work = scratch_path(spark, "supply-ledger")

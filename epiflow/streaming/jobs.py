@@ -52,7 +52,8 @@ def topic_stream(spark: SparkSession, source: str | DataFrame, **options) -> Dat
     return source if isinstance(source, DataFrame) else read_landed_stream(spark, source, **options)
 
 
-def _start(df: DataFrame, name: str, checkpoint: str, trigger: Trigger, mode: str, sink) -> StreamingQuery:
+def start_batches(df: DataFrame, name: str, checkpoint: str, trigger: Trigger, mode: str, sink) -> StreamingQuery:
+    """Give each micro-batch and its id to ``sink``; offsets and state are kept under ``checkpoint``."""
     active = {q.name for q in df.sparkSession.streams.active}
     query_name = name if name not in active else f"{name}-{uuid.uuid4().hex[:8]}"
     writer = (df.writeStream.queryName(query_name).outputMode(mode)
@@ -109,7 +110,7 @@ def land_area_records_job(spark: SparkSession, source: str | DataFrame, decoded:
         finally:
             classified.unpersist()
 
-    return _start(stream, "land_area_records", checkpoint, trigger, "append", land)
+    return start_batches(stream, "land_area_records", checkpoint, trigger, "append", land)
 
 
 def case_tables_job(spark: SparkSession, source: str | DataFrame, store: str, checkpoint: str,
@@ -141,7 +142,7 @@ def case_tables_job(spark: SparkSession, source: str | DataFrame, store: str, ch
     started = [land]
     for name, df in streams.items():
         table = KeyedTable(f"{root}/{name}", CASE_TABLES[name])
-        started.append(_start(df, name, ckpt, trigger, "update", table.foreach_batch()))
+        started.append(start_batches(df, name, ckpt, trigger, "update", table.foreach_batch()))
     return started
 
 
@@ -176,7 +177,7 @@ def province_daily_history_job(spark: SparkSession, source: str | DataFrame | No
     latest = (rows.groupBy("locationId", "dateId").agg(picked)
               .select("locationId", "dateId", "_row.*"))
     sink = KeyedTable(table, ["locationId", "dateId"], order=order)
-    return _start(latest, "province_daily_history", checkpoint, trigger, "update", sink.foreach_batch())
+    return start_batches(latest, "province_daily_history", checkpoint, trigger, "update", sink.foreach_batch())
 
 
 def national_totals_watermarked(case_messages: DataFrame, delay: str = "2 days") -> DataFrame:
@@ -205,14 +206,14 @@ def land_case_messages_job(spark: SparkSession, source: str | DataFrame, target:
     dropped by an anti-join against the target partitions they belong to.
     """
     stream = messages.landed_case_messages(topic_stream(spark, source), dedupe=False)
-    return _start(stream, "land_case_messages", checkpoint, trigger, "append",
+    return start_batches(stream, "land_case_messages", checkpoint, trigger, "append",
                   lambda df, bid: append_new_messages(df, target, messages.MESSAGE_ID, "arrival_day"))
 
 
 def _upsert_aggregation(df: DataFrame, name: str, table: str, keys: list[str], checkpoint: str,
                         trigger: Trigger) -> StreamingQuery:
     sink = KeyedTable(table, keys)
-    return _start(df, name, checkpoint, trigger, "update", sink.foreach_batch())
+    return start_batches(df, name, checkpoint, trigger, "update", sink.foreach_batch())
 
 
 def hourly_message_volume_job(spark: SparkSession, source: str | DataFrame, table: str, checkpoint: str,
@@ -269,7 +270,7 @@ def land_movements_job(spark: SparkSession, source: str | DataFrame, movements:
         finally:
             decoded.unpersist()
 
-    return _start(stream, "land_movements", checkpoint, trigger, "append", land)
+    return start_batches(stream, "land_movements", checkpoint, trigger, "append", land)
 
 
 def supply_ledger_job(spark: SparkSession, source: str | DataFrame, table: str, checkpoint: str,
@@ -286,7 +287,7 @@ def supply_ledger_job(spark: SparkSession, source: str | DataFrame, table: str,
     ledger = KeyedTable(table, ["name"])
     if rejects is None:
         stream = topic_stream(spark, source)
-        return [_start(supply_balance_stream(stream), "supply_ledger", checkpoint, trigger, "update",
+        return [start_batches(supply_balance_stream(stream), "supply_ledger", checkpoint, trigger, "update",
                        ledger.foreach_batch())]
     movements = f"{table.rstrip('/')}/_movements"
     land = land_movements_job(spark, source, movements, rejects, checkpoint, trigger)
@@ -294,7 +295,7 @@ def supply_ledger_job(spark: SparkSession, source: str | DataFrame, table: str,
         land.awaitTermination()
     make_folder(spark, movements)  # the first micro-batch may still be running
     typed = spark.readStream.schema(MOVEMENT_SCHEMA).parquet(movements)
-    return [land, _start(supplies.supply_balance(typed), "supply_ledger", checkpoint, trigger, "update",
+    return [land, start_batches(supplies.supply_balance(typed), "supply_ledger", checkpoint, trigger, "update",
                          ledger.foreach_batch())]
 
 
@@ -310,7 +311,7 @@ def word_count_per_batch_job(spark: SparkSession, source: str | DataFrame, targe
         counts = words.word_count(df).withColumn("batch", F.lit(batch_id).cast("bigint"))
         append_batch_once(counts, target, batch_id)
 
-    return _start(lines.select("value"), "word_count_per_batch", checkpoint, trigger, "append", count_batch)
+    return start_batches(lines.select("value"), "word_count_per_batch", checkpoint, trigger, "append", count_batch)
 
 
 def word_count_running_totals_job(spark: SparkSession, source: str | DataFrame, table: str, checkpoint: str,
@@ -318,7 +319,7 @@ def word_count_running_totals_job(spark: SparkSession, source: str | DataFrame,
     """Cumulative word counts, the whole table emitted on every trigger (complete mode)."""
     counts = words.word_count(topic_stream(spark, source))
     sink = KeyedTable(table, ["word"], complete=True)
-    return _start(counts, "word_count_running_totals", checkpoint, trigger, "complete", sink.foreach_batch())
+    return start_batches(counts, "word_count_running_totals", checkpoint, trigger, "complete", sink.foreach_batch())
 
 
 def fold_by_key(stream: DataFrame, keys: list[str], update, output_schema: str, state_schema: str) -> DataFrame:
@@ -369,7 +370,7 @@ def word_count_stateful_job(spark: SparkSession, source: str | DataFrame, table:
     """Keep per-word state across micro-batches and upsert the changed totals."""
     folded = word_count_stateful(topic_stream(spark, source))
     sink = KeyedTable(table, ["word"])
-    return _start(folded, "word_count_stateful", checkpoint, trigger, "update", sink.foreach_batch())
+    return start_batches(folded, "word_count_stateful", checkpoint, trigger, "update", sink.foreach_batch())
 
 
 # --- pages -------------------------------------------------------------------------
@@ -402,7 +403,7 @@ def ingest_pages_job(spark: SparkSession, source: str | DataFrame, documents: st
         finally:
             batch.unpersist()
 
-    return _start(stream, "ingest_pages", checkpoint, trigger, "append", publish)
+    return start_batches(stream, "ingest_pages", checkpoint, trigger, "append", publish)
 
 
 def publish_to_kafka(encoded: DataFrame, bootstrap_servers: str, topic: str) -> None:

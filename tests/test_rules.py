@@ -13,7 +13,9 @@ from epiflow.streaming.sinks import append_batch_once
 
 
 def test_one_json_value_and_counts(spark):
-    texts = {'{"n":7}': 7, '{"n":7} xyz': None, '{"n":7}{"n":8}': None, '{"n":7},{"n":8}': None, '{"n":5.0}': None, '{"n":"236\\n"}': None,
+    texts = {'{"n":7}': 7, '{"n":7} xyz': None, '{"n":7}{"n":8}': None, '{"n":7},{"n":8}': None, '{"n":7}] junk': None, '{"n":7}]': None,
+             '{"n":7},': None, '{"n":7},"x"': None, '{"n":7},"x"]': None, '{"n":7} }': None, '{"a":{"b":"}"},"n":7}': 7, '{"a":{},"n":7}} ': None, '{"a":"}","n":7}': 7,
+             '{"n":5.0}': None, '{"n":"236\\n"}': None,
              '{"n":1,"n":2}': 2, '{"n":"236"}': 236, '{"n":-3}': -3, '{"n":"-3"}': None, ' {"n":1} \n': 1, "": None, '{"n":99999999999999999999}': None}
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", json_integer(parse_json(F.col("t")), "n").alias("n")).collect()
     assert {r.t: r.n for r in rows} == texts
