@@ -162,19 +162,21 @@ def latest_by(df: DataFrame, keys: list[str], values: list[str],
 
 # --- history documents ------------------------------------------------------
 
-def history_rows(records: DataFrame, keep_arrival: bool = False) -> DataFrame:
+def history_rows(records: DataFrame, keep_arrival: bool = False, all_records: bool = False) -> DataFrame:
     """One row per element of each province record's history ``data`` array.
 
     ``provinceShortName`` and ``locationId`` come from the province record;
     ``dateId`` is the element's ``dateId`` as text.  Documents that do not parse,
     or lack the array, give no rows.  A day repeated by several crawls gives a
     row per crawl.  With ``keep_arrival`` the record's arrival order and the
-    element's position (``pos``) are kept for picking current rows.
+    element's position (``pos``) are kept for picking current rows.  With
+    ``all_records``, a record without history gives one row without a ``dateId``.
     """
+    explode = F.posexplode_outer if all_records else F.posexplode
     doc = parse_json(F.col("statisticsData"))
-    exploded = (province_rows(records)
+    exploded = ((records if all_records else province_rows(records))
                 .select("partition", "offset", "timestamp", "provinceShortName", "locationId",
-                        F.posexplode(json_array(doc, "data")).alias("pos", "element")))
+                        explode(json_array(doc, "data")).alias("pos", "element")))
     e = F.col("element")
     measures = ["confirmedCount", "currentConfirmedCount", "suspectedCount", "curedCount",
                 "deadCount", *INCREMENTS]

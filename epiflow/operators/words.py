@@ -9,6 +9,7 @@ spaces belong to words.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,3 +66,19 @@ def word_count_hourly(lines: DataFrame) -> DataFrame:
             .groupBy(F.window("timestamp", "1 hour").alias("w"), "word")
             .agg(F.count(F.lit(1)).alias("count"))
             .select(F.col("w.start").alias("window_start"), "word", "count"))
+
+
+def association_rules(lines: DataFrame, min_support: float = 0.01, min_confidence: float = 0.3) -> DataFrame:
+    """Goods that tend to stand on a line together: ``antecedent`` (one good or more) implies ``consequent`` (one).
+
+    ``support`` is the share of lines that hold all of them, ``confidence`` the share
+    among lines with the antecedent, and ``lift`` compares that with all lines.
+    Goods are the distinct words between spaces; lines without any don't count, and replayed lines count once.
+    """
+    goods = F.array_distinct(F.array_remove(F.split(line_text(), " ", -1), ""))
+    baskets = lines.dropDuplicates(["partition", "offset"]).select(goods.alias("goods")).where(F.size("goods") > 0)
+    # The least count is rounded up from a product, so a share just below the limit is asked for, and the limit applied after.
+    model = FPGrowth(itemsCol="goods", minSupport=min_support * (1 - 1e-9), minConfidence=min_confidence).fit(baskets)
+    return (model.associationRules.where(F.col("support") >= min_support)
+            .select(F.array_join(F.array_sort("antecedent"), " ").alias("antecedent"), F.col("consequent")[0].alias("consequent"),
+                    "support", "confidence", "lift"))

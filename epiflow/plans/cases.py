@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from epiflow.operators import cases, messages, reports, snapshots, trends
+from epiflow.operators import cases, forecasts, messages, reports, snapshots, trends
 from epiflow.sources.decoded import DecodedStore
 from epiflow.sources.tables import CASE_TOPIC, LINES_TOPIC, SUPPLY_TOPIC, read_table
 
@@ -121,6 +121,18 @@ def province_growth_rank(spark, data_dir):
     return trends.province_growth_rank(_history(spark, data_dir))
 
 
+def outbreak_waves(spark, data_dir, threshold: float = 10.0):
+    return trends.outbreak_waves(_history(spark, data_dir), threshold)
+
+
+def reporting_triangle(spark, data_dir):
+    return trends.reporting_triangle(_records(spark, data_dir))
+
+
+def new_case_forecast(spark, data_dir, cutoff: str | None = None):
+    return forecasts.new_case_forecast(_history(spark, data_dir), cutoff)
+
+
 def first_case_date(spark, data_dir):
     return trends.first_case_date(_history(spark, data_dir))
 
@@ -334,3 +346,50 @@ SELECT json_extract_string(e, '$.dateId') AS dateId,
 FROM elements
 GROUP BY 1
 """
+
+_HISTORY = f"""{_AREA_RECORDS},
+  documents AS (
+    SELECT "partition", "offset", timestamp, locationId, CAST(json_extract(statisticsData, '$.data') AS JSON[]) AS data
+    FROM provinces
+    WHERE json_valid(statisticsData) AND json_type(statisticsData) = 'OBJECT' AND json_type(statisticsData, '$.data') = 'ARRAY'),
+  numbered AS (
+    SELECT * EXCLUDE data, unnest(data) AS e, generate_subscripts(data, 1) AS pos FROM documents),
+  history AS (
+    SELECT "partition", "offset", timestamp, pos, locationId, {_count('e', 'confirmedIncr')} AS confirmedIncr,
+           CAST(try_strptime(json_extract_string(e, '$.dateId'), '%Y%m%d') AS DATE) AS day
+    FROM numbered WHERE regexp_full_match(json_extract_string(e, '$.dateId'), '[0-9]{{8}}'))"""
+
+OUTBREAK_WAVES_SQL = f"""
+WITH {_HISTORY},
+  latest AS (
+    SELECT locationId, day, confirmedIncr FROM history WHERE day IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY locationId, day {_LATEST}, pos DESC) = 1),
+  calendar AS (
+    SELECT locationId, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM latest GROUP BY locationId),
+  averages AS (
+    SELECT locationId, day, coalesce(confirmedIncr, 0) AS cases,
+           sum(coalesce(confirmedIncr, 0)) OVER (PARTITION BY locationId ORDER BY day ROWS 6 PRECEDING) / 7.0::DOUBLE AS avg7
+    FROM calendar LEFT JOIN latest USING (locationId, day)),
+  runs AS (
+    SELECT *, day - CAST(row_number() OVER (PARTITION BY locationId ORDER BY day) AS INTEGER) AS run
+    FROM averages WHERE avg7 >= 10)
+SELECT locationId, strftime(min(day), '%Y%m%d') AS start_day, strftime(max(day), '%Y%m%d') AS end_day,
+       strftime(arg_max(day, (avg7, -datediff('day', DATE '1970-01-01', day))), '%Y%m%d') AS peak_day,
+       max(avg7) AS peak_avg7, CAST(sum(cases) AS BIGINT) AS new_cases
+FROM runs GROUP BY locationId, run
+"""
+
+REPORTING_TRIANGLE_SQL = f"""
+WITH {_HISTORY},
+  reports AS (
+    SELECT *, CAST(timezone('Asia/Shanghai', timestamp) AS DATE) AS reported FROM history WHERE day IS NOT NULL),
+  cells AS (
+    SELECT day, delay FROM (SELECT DISTINCT day FROM reports), range(15) AS delays(delay)
+    WHERE day + CAST(delay AS INTEGER) <= (SELECT max(CAST(timezone('Asia/Shanghai', timestamp) AS DATE)) FROM records)),
+  known AS (
+    SELECT day, delay, confirmedIncr FROM cells JOIN reports USING (day)
+    WHERE reported <= day + CAST(delay AS INTEGER)
+    QUALIFY row_number() OVER (PARTITION BY day, delay, locationId {_LATEST}, pos DESC) = 1)
+SELECT strftime(day, '%Y%m%d') AS dateId, delay, count(confirmedIncr) AS provinces, CAST(coalesce(sum(confirmedIncr), 0) AS BIGINT) AS new_cases
+FROM cells LEFT JOIN known USING (day, delay) GROUP BY day, delay
+"""

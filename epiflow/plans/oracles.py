@@ -7,11 +7,11 @@ from __future__ import annotations
 
 from epiflow.plans.cases import (CITY_DRILLDOWN_SQL, DASHBOARD_NATIONAL_SUMMARY_SQL, IMPORTED_CASES_SQL,
                                  LATEST_PROVINCE_SNAPSHOT_SQL, NATIONAL_TOTALS_DEDUP_SQL,
-                                 NATIONAL_TOTALS_SQL, NATIONAL_TREND_SQL, PROVINCE_RANK_BY_CURRENT_SQL,
-                                 PROVINCE_SNAPSHOT_SQL)
+                                 NATIONAL_TOTALS_SQL, NATIONAL_TREND_SQL, OUTBREAK_WAVES_SQL, PROVINCE_RANK_BY_CURRENT_SQL,
+                                 PROVINCE_SNAPSHOT_SQL, REPORTING_TRIANGLE_SQL)
 from epiflow.plans.pages import CRAWL_DATE_LOCAL_SQL, HISTORY_FETCH_STATUS_DAILY_SQL
 from epiflow.plans.supplies import (SUPPLY_BALANCE_SQL, SUPPLY_DAILY_BALANCE_SQL, SUPPLY_KIND_DAILY_SQL,
-                                    SUPPLY_TOP_CONSUMED_SQL)
+                                    SUPPLY_STOCK_AGEING_SQL, SUPPLY_TOP_CONSUMED_SQL)
 from epiflow.plans.words import TOKENIZE_LINES_SQL, WORD_COUNT_BATCH_SQL
 
 ORACLES: dict[str, str] = {
@@ -31,5 +31,8 @@ ORACLES: dict[str, str] = {
     "supply_balance": SUPPLY_BALANCE_SQL,
     "supply_kind_daily": SUPPLY_KIND_DAILY_SQL,
     "word_count_batch": WORD_COUNT_BATCH_SQL,
+    "supply_stock_ageing": SUPPLY_STOCK_AGEING_SQL,
+    "outbreak_waves": OUTBREAK_WAVES_SQL,
+    "reporting_triangle": REPORTING_TRIANGLE_SQL,
     "history_fetch_status_daily": HISTORY_FETCH_STATUS_DAILY_SQL,
 }

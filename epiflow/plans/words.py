@@ -26,6 +26,10 @@ def word_count_hourly(spark, data_dir):
     return words.word_count_hourly(_lines(spark, data_dir))
 
 
+def goods_association_rules(spark, data_dir, min_support: float = 0.01, min_confidence: float = 0.3):
+    return words.association_rules(_lines(spark, data_dir), min_support, min_confidence)
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------------
 # Self-contained queries over the landed tables registered as views under their
 # own names; the test suite runs them in DuckDB and compares with the jobs above.
