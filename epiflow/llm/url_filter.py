@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEPARATOR = "://"
-FEATURES = 1 << 14
+FEATURES = 1 << 16
 
 
 def url_host(url: Column) -> Column:
@@ -32,20 +32,21 @@ def url_path(url: Column) -> Column:
 
 def ngrams(host: Column, path: Column, sizes: tuple[int, ...] = (3, 4, 5)) -> Column:
     """Distinct character n-grams of the marked host and of the path, each kind apart."""
-    def of(text: Column, mark: str) -> Column:
-        grams = [F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1))),
-                             lambda i, n=n: F.concat(F.lit(mark), F.substring(text, i, n))) for n in sizes]
-        return F.concat(*grams)
+    def of(text: Column, mark: str, size: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1)))
+        return F.transform(starts, lambda at: F.concat(F.lit(mark), F.substring(text, at, F.lit(size))))
 
-    return F.array_distinct(F.concat(of(F.concat(F.lit("."), host, F.lit("/")), "h"), of(F.regexp_replace(path, "[0-9]+", "0"), "p")))
+    marked, plain = F.concat(F.lit("."), host, F.lit("/")), F.regexp_replace(path, "[0-9]+", "0")
+    return F.array_distinct(F.concat(*(of(text, mark, size) for text, mark in ((marked, "h"), (plain, "p")) for size in sizes)))
 
 
-def fit_url_model(labelled: DataFrame, regularisation: float = 0.01) -> PipelineModel:
+def fit_url_model(labelled: DataFrame, regularisation: float = 0.001) -> PipelineModel:
     """Fit on rows ``(url, blocked)``; ``blocked`` is 1 for URLs to leave out."""
     rows = labelled.where("url is not null and blocked is not null").select(
         ngrams(url_host(F.col("url")), url_path(F.col("url"))).alias("grams"), F.col("blocked").cast("double").alias("label"))
     hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features")
-    model = LogisticRegression(regParam=regularisation, maxIter=50).fit(hashing.transform(rows))
+    # Unscaled, n-grams that many names share are cheaper to use than those that only tell one name.
+    model = LogisticRegression(regParam=regularisation, standardization=False, maxIter=50).fit(hashing.transform(rows))
     return PipelineModel([hashing, model])
 
 

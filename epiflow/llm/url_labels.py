@@ -1,42 +1,60 @@
 """A small labelled URL table: made-up addresses of kinds that a corpus wants and doesn't want.
 
-Unwanted are gambling, pills, adult pages, advertising trackers and link farms.
-Most addresses say nothing about a page, so wanted ones include neutral names
-made of syllables: letters that the table doesn't know must not count against a URL.
+A site is named after what it offers.  Unwanted are gambling, pills, adult pages,
+advertising trackers, link farms and get-rich offers; wanted is whatever else people write
+about.  Around these words both classes use the same further words, domains and
+forms of address, which therefore say nothing.  A site may also give itself away
+only in the path of a page, and most sites have names that mean nothing.
 """
 
 from __future__ import annotations
 
-from itertools import product
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 
 UNWANTED = """
-casino-win casino-royal best-casino casino-bonus free-bets bets-online free-bets-now live-poker slots-jackpot win-slots
-cheap-pills pills-online buy-viagra discount-pharma cheap-meds adult-x adult-videos xxx-cams hot-adult sexy-chat
-ads-track track-ads ads-server click-tracker adserve spam-farm link-farm seo-spam spam-links free-backlinks
-fast-loans payday-loans win-iphone free-prizes crypto-doubler
+casino poker roulette jackpot slots blackjack baccarat bingo betting bets bookmaker sportsbook lottery gambling wager
+viagra cialis pharmacy pills tramadol steroids painkillers slimming botox porn xxx sex adult nude webcams escorts hentai
+adserver ads adclick popunder trackers clicktrack banners spam backlinks linkfarm seolinks traffic payday loans forex
+replica giveaway crypto airdrop
 """.split()
 
 WANTED = """
-city-news library gardening weather-report physics-notes history-museum open-recipes travel-diary python-course woodwork
-university city-council science-daily local-paper music-review film-archive book-club health-service thoughts the-herald
-wiki-pages maths-forum astronomy river-trust tax-office school-board tennis ocean-research train-times poems
-thinning-forests other-stories northern-tales interesting-things hatching-eggs
+news herald gazette tribune weather climate energy physics chemistry biology medicine hospital nursing dentist pediatrics
+history museum archive heritage archaeology library poetry novels literature language grammar dictionary translation
+school college university courses teaching science research journal mathematics statistics astronomy geology ocean
+python database software engineering robotics hardware network security compiler algorithms
+cooking recipes bakery vegetables garden forest farming animals birds horses fishing hiking climbing cycling football
+tennis chess running swimming travel railway airport shipping bridges harbour village council parliament election
+justice taxes insurance banking economy market housing furniture woodwork knitting pottery painting photography
+cinema theatre orchestra guitar piano folk radio television family parenting wedding church charity volunteers
 """.split()
 
-SYLLABLES = "ther tion ing on re est ly an or en".split()
+AROUND = "best my online top world the direct club house central 24 daily first royal hub zone smart green open north better".split()
+DOMAINS = "com org net de co.uk io info fr ru es online it".split()
+SYLLABLES = "ba den ko mar lin ri sel vor tan us pe gal mo nik ha ster ju wey do fra lo zen ki bru sa vel ti mond cha ros".split()
 
-PREFIXES, DOMAINS, PATHS = ("", "www.", "m.", "blog."), ("com", "net", "org"), ("/en/12", "/de/345.html", "/fr/7/", "/es/89?page=2")
+FORMS = ["https://www.{a}{word}.{d}/", "http://{word}{x}.{d}/{b}/page-{n}.html", "https://{word}-{a}.{d}/index.php?id={n}", "https://{x}-{word}.{d}",
+         "http://{word}{n}.{d}/{x}-{b}", "https://{word}.{x}.{d}/{y}", "https://{a}{word}{b}.{d}/{n}", "http://{x}{word}.{y}.{d}/{a}",
+         "https://{x}{a}.{d}/{b}/{word}-{y}", "https://{x}.{d}/{word}/{n}/", "https://{word}s.{d}/{x}", "https://my{word}.{d}/{x}/{b}",
+         "https://{word}{y}.{d}/{n}", "http://{x}.{d}/{y}/{word}", "https://{a}-{x}-{word}.{d}/", "https://{word}-{x}.{y}.{d}/{n}.html"]
+
+
+def _addresses(word: str, meaning: bool = True) -> list[str]:
+    """Addresses of sites named after ``word``, or without ``meaning``; a checksum picks what stands around it."""
+    def picked(words: list[str], use: str) -> str:
+        return words[crc32(f"{word} {use}".encode()) % len(words)]
+
+    def name(use: str) -> str:
+        return "".join(picked(SYLLABLES, f"{use}{part}") for part in range(2 + crc32(use.encode()) % 2))
+
+    return [form.format(word=word if meaning else name(f"w{k}"), a=picked(AROUND, f"a{k}"), b=picked(AROUND, f"b{k}"), d=picked(DOMAINS, f"d{k}"), x=name(f"x{k}"), y=name(f"y{k}"),
+                        n=crc32(f"{word} {k}".encode()) % 400) for k, form in enumerate(FORMS)]
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """Rows ``(url, blocked)``; prefixes, domains and paths go round in both classes and say nothing alone."""
-    neutral = [a + b for a, b in product(SYLLABLES, SYLLABLES)]
-    rows = []
-    for blocked, names in ((1, UNWANTED), (0, WANTED + neutral)):
-        for k, name in enumerate(names):
-            for path in PATHS:
-                host = f"{PREFIXES[len(rows) % 4 - k % 2]}{name}.example.{DOMAINS[(k + len(rows)) % 3]}"
-                rows.append(f"('https://{host}{path}', {blocked})")
+    """Rows ``(url, blocked)``; ``blocked`` is 1 for unwanted addresses."""
+    rows = [f"('{url}', {blocked})" for blocked, words in ((1, UNWANTED), (0, WANTED)) for word in words for url in _addresses(word)]
+    rows += [f"('{url}', 0)" for word in WANTED for url in _addresses(f"{word} nameless", meaning=False)]
     return spark.sql(f"select * from values {', '.join(rows)} as t(url, blocked)")
