@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,109 +20,119 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+#: A tag from its ``<`` on.  Quotes only count after ``=``; nothing is read twice.
+TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""")
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 WORD = re.compile(r"[a-z]+")
 
 #: Elements whose content is never text of the page.
-HIDDEN = frozenset("script style template noscript head title textarea select svg math iframe object canvas".split())
+HIDDEN = frozenset("script style template noscript title textarea select svg iframe".split())
 
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-#: Elements inside a line of text; every other tag ends a block.
-INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb rp
-rt s samp small span strike strong sub sup time tt u var wbr""".split())
+#: Elements inside a line of text, formulas included; every other tag ends a block.
+INLINE = frozenset("""a abbr acronym b bdi bdo big br canvas cite code data del dfn em font i img ins kbd label mark object q ruby rb rp
+rt s samp small span strike strong sub sup time tt u var wbr
+math mrow mi mn mo ms mtext mspace msup msub msubsup mfrac msqrt mroot mover munder munderover mstyle mpadded semantics annotation""".split())
 
-#: What a start tag closes, unless one of the listed elements stands between.
-CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
-          "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
-          "option": ({"option"}, {"select"})}
+#: What a start tag closes besides paragraphs.
+CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
 @dataclass
 class Block:
-    """A leaf block: its text, the tags and names around it, and the characters that are links."""
+    """A leaf block: its text, the innermost tag, features of all tags around it, and the characters that are links."""
 
     text: str
-    path: tuple[tuple[str, frozenset[str]], ...]
+    tag: str
+    around: frozenset[str]
     linked: int
     labelled: bool = False
 
 
-def read_blocks(page: str) -> list[Block]:
-    """Blocks of a page in order, with character references decoded and white space reduced to single spaces."""
-    stack: list[tuple[str, frozenset[str], bool]] = []
+def read_blocks(page: str, known: Container[str] | None = None) -> list[Block]:
+    """Blocks of a page in order, with character references decoded and white space reduced to single spaces.
+
+    Features of the surrounding tags that aren't ``known`` are left out, if that is
+    given.  The work grows with the page's length, however deeply its tags are nested and whatever stays open.
+    """
+    stack: list[tuple[str, frozenset[str], bool]] = [("none", frozenset(), False)]
+    opened: Counter[str] = Counter()
     out: list[Block] = []
     parts: list[str] = []
-    linked = links = 0
+    linked = link = 0  # link: the depth at which a link was opened
 
     def end_block():
         nonlocal parts, linked
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                outer = [s for s in stack if s[0] not in INLINE]
-                out.append(Block(text, tuple((t, n) for t, n, _ in outer), min(linked, len(text)), any(m for *_, m in outer)))
+                tag, around, labelled = stack[-1]
+                out.append(Block(text, tag, around, min(linked, len(text)), labelled))
             parts, linked = [], 0
 
     def add(text):
         nonlocal linked
         parts.append(text)
-        if links:
+        if link:
             linked += len(text.strip())
 
+    def close():
+        nonlocal link
+        opened[stack.pop()[0]] -= 1
+        if link > len(stack):
+            link = 0
+
     at, size = 0, len(page)
     while at < size:
-        found = TAG.search(page, at)
-        if not found:
-            # A tag cut off by the end of the page is no text.
-            cut = re.search(r"<[a-zA-Z/!][^<]*\Z", page[at:])
-            add(page[at:at + cut.start()] if cut else page[at:])
+        start = page.find("<", at)
+        if start != at:
+            add(page[at:start] if start > 0 else page[at:])
+        if start < 0:
             break
-        if found.start() > at:
-            add(page[at:found.start()])
-        at = found.end()
-        name = (found[2] or "").lower()
-        if not name:
-            continue
-        if name in HIDDEN:
-            if name not in INLINE:
-                end_block()
-            if not found[1] and not found[3].rstrip().endswith("/"):
-                close = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
-                if name == "head" and not close:
-                    close = re.compile(r"(?=<body\b)", re.I).search(page, at)
-                at = close.end() if close else size
+        after = page[start + 1:start + 3].lstrip("/")[:1]
+        if page.startswith(("<!", "<?", "</"), start) and not (after.isascii() and after.isalpha()):
+            comment = page.startswith("<!--", start)
+            end = page.find("-->" if comment else ">", start + 2)
+            at = end + (3 if comment else 1) if end >= 0 else size
             continue
-        if name == "br":
-            parts.append(" ")
+        if not (after.isascii() and after.isalpha()) or page.startswith("<//", start):
+            add("<")
+            at = start + 1
             continue
-        if name not in INLINE:
+        found = TAG.match(page, start)
+        if not found:  # a tag that the page's end cuts off is no text
+            break
+        at = found.end()
+        ends, name, attributes = found[1], found[2].lower(), found[3]
+        if name in HIDDEN:
             end_block()
-        if name in VOID:
-            continue
-        if found[1]:
-            for k in range(len(stack) - 1, -1, -1):
-                if stack[k][0] == name:
-                    del stack[k:]
-                    break
-                if name in INLINE and stack[k][0] not in INLINE:
-                    break
+            if not ends and not attributes.rstrip().endswith("/"):
+                end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
+                at = end.end() if end else size
+        elif name in INLINE:
+            if name == "br":
+                parts.append(" ")
+            elif name == "a":
+                link = 0 if ends else len(stack)
         else:
-            if name not in INLINE:
-                # A paragraph ends where another block starts, and with it what it left open.
-                closed, limits = CLOSES.get(name, (set(), set()))
-                for k in range(len(stack) - 1, -1, -1):
-                    if stack[k][0] in limits or stack[k][0] not in closed | INLINE | {"p"}:
-                        break
-                    if stack[k][0] in closed or stack[k][0] == "p":
-                        del stack[k:]
-                while stack and stack[-1][0] in INLINE and name in ("p", "div", "article", "section", "footer", "nav", "aside", "header"):
-                    stack.pop()
-            names = " ".join(v.lower() for _, v in NAMES.findall(found[3])) if found[3] else ""
-            stack.append((name, frozenset(WORD.findall(names)), "data-main" in found[3]))
-        links = sum(s[0] == "a" for s in stack)
+            end_block()
+            if ends:
+                if opened[name]:
+                    while stack[-1][0] != name:
+                        close()
+                    close()
+            elif name not in VOID:
+                # A paragraph ends where another block starts, and so does a head that was left open.
+                while stack[-1][0] in CLOSES.get(name, ()) or stack[-1][0] in ("p", "head"):
+                    close()
+                _, around, labelled = stack[-1]
+                names = " ".join(v.lower() for _, v in NAMES.findall(attributes)) if attributes else ""
+                own = {f"in {name}", *(f"named {word}" for word in WORD.findall(names))}
+                own = {f for f in own - around if known is None or f in known}
+                stack.append((name, around | own if own else around, labelled or "data-main" in attributes))
+                opened[name] += 1
     end_block()
     return out
 
@@ -128,10 +140,7 @@ def read_blocks(page: str) -> list[Block]:
 def block_features(block: Block) -> list[str]:
     """Names of the features that hold for a block."""
     text, size = block.text, len(block.text)
-    own = block.path[-1][0] if block.path else "none"
-    out = ["any", f"tag {own}", f"words {min(5, len(text.split()).bit_length() - 1)}", f"linked {4 * block.linked // size}"]
-    out += {f"in {tag}" for tag, _ in block.path}
-    out += {f"named {name}" for _, names in block.path for name in names}
+    out = ["any", f"tag {block.tag}", f"words {min(5, len(text.split()).bit_length() - 1)}", f"linked {4 * block.linked // size}", *block.around]
     if text[-1] in ".!?:;\"')":
         out.append("ends")
     if "\N{COPYRIGHT SIGN}" in text:
@@ -175,7 +184,7 @@ class BlockChain:
 
     def text(self, page: str | None) -> str:
         """Main text of a page, one line for each block."""
-        blocks = read_blocks(page or "")
+        blocks = read_blocks(page or "", known=self.weights)
         return "\n".join(b.text for b, main in zip(blocks, self.main(blocks)) if main)
 
 
