@@ -47,4 +47,5 @@ def test_states_against_all_sequences():
         chain = BlockChain({f: tuple(rng.normal(size=2)) for f in features}, rng.normal(size=2), rng.normal(size=(2, 2)) * 2)
         score = lambda states: chain.start[states[0]] + sum(chain.step[a, b] for a, b in zip(states, states[1:])) + sum(
             chain.weights[f][state] for state, block in zip(states, blocks) for f in block_features(block))
-        assert tuple(map(int, chain.main(blocks))) == max(product((0, 1), repeat=len(blocks)), key=score)
+        # Blocks with equal features leave ties, so the scores are compared.
+        assert np.isclose(score(list(map(int, chain.main(blocks)))), max(map(score, product((0, 1), repeat=len(blocks)))))
