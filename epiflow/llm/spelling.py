@@ -3,8 +3,8 @@
 Near words are found with pivotal bigrams.  All words' bigrams have one common
 order, rare ones first, and a word's three rarest bigrams are its prefix.  Two
 disjoint ones of these, chosen by dynamic programming for the least total
-frequency, are its pivots.  One edit can touch only one of two disjoint bigrams,
-and of two near words at least one has a pivot that the other's prefix holds.
+frequency, are its pivots.  One edit can touch only one of two disjoint bigrams.
+So of two near words, the one whose prefix ends earlier in that order has a pivot that the other's prefix holds.
 The edit lies before or after that bigram, so the words agree from the bigram to
 their end or up to it, which also fixes its position.  Pivots are looked up by
 these parts and the length that the other word may have, and what matches is verified.
@@ -64,28 +64,28 @@ def near_words(words: DataFrame) -> DataFrame:
     hashed = F.transform(bigrams, lambda bigram: F.pmod(F.xxhash64(bigram), F.lit(BUCKETS)).cast("int"))
 
     def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("word", pa.string()), ("n", pa.int64()), ("pivot", pa.bool_()), ("part", pa.string()), ("length", pa.int32())])
+        schema = pa.schema([("word", pa.string()), ("n", pa.int64()), ("last", pa.int64()), ("pivot", pa.bool_()), ("part", pa.string()), ("length", pa.int32())])
         for batch in batches:
             rows = []
             for word, n, buckets in zip(*(column.to_pylist() for column in batch.columns)):
-                order = [(counts.value[b], word[at:at + 2]) for at, b in enumerate(buckets)]
+                order = [counts.value[b] * BUCKETS + b for b in buckets]
                 last = sorted(order)[2]
-                prefix = [(at, rank[0]) for at, rank in enumerate(order) if rank <= last]
+                prefix = [(at, rank) for at, rank in enumerate(order) if rank <= last]
                 for pivot, chosen, changes in ((True, pivots(prefix), (-1, 0, 1)), (False, [at for at, _ in prefix], (0,))):
                     for at in chosen:
                         for change in changes:
-                            rows.append((word, n, pivot, f"<{word[:at + 2]}", len(word) + change))
-                            rows.append((word, n, pivot, f">{word[at:]}", len(word) + change))
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * 5, schema)], schema=schema)
+                            rows.append((word, n, last, pivot, f"<{word[:at + 2]}", len(word) + change))
+                            rows.append((word, n, last, pivot, f">{word[at:]}", len(word) + change))
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * 6, schema)], schema=schema)
 
     index = written(words.select("word", "n", hashed.alias("buckets"))
-                    .mapInArrow(parts, "word string, n bigint, pivot boolean, part string, length int")
-                    .select("word", "n", "pivot", F.xxhash64("part", "length").alias("key")), "word-parts")
-    others = index.where(~F.col("pivot")).select(F.col("word").alias("other"), F.col("n").alias("other_n"), "key")
-    found = (index.where("pivot").join(others, "key").where(F.levenshtein("word", "other", 1) == 1)
-             .select("word", "n", "other", "other_n"))
-    turned = found.select(F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"), F.col("n").alias("other_n"))
-    return found.unionByName(turned).distinct()
+                    .mapInArrow(parts, "word string, n bigint, last bigint, pivot boolean, part string, length int")
+                    .select("word", "n", "last", "pivot", F.xxhash64("part", "length").alias("key")), "word-parts")
+    others = index.where(~F.col("pivot")).select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("last").alias("other_last"), "key")
+    near = (F.col("last") <= F.col("other_last")) & (F.levenshtein("word", "other", 1) == 1)
+    both = F.array(*(F.struct(F.col(a).alias("word"), F.col(f"{m}n").alias("n"), F.col(b).alias("other"), F.col(f"{k}n").alias("other_n"))
+                     for a, m, b, k in (("word", "", "other", "other_"), ("other", "other_", "word", ""))))
+    return index.where("pivot").join(others, "key").where(near).select(F.inline(both)).distinct()
 
 
 def last_forms(forms: DataFrame) -> DataFrame:
