@@ -186,8 +186,8 @@ def national_totals_watermarked(case_messages: DataFrame, delay: str = "2 days")
     Event time is the crawl day itself (as the instant of its midnight on the
     epoch calendar, independent of any time zone); a day's row is final once
     the watermark (latest crawl day seen minus ``delay``) passes it, and
-    records for days behind the watermark are dropped.  In append mode each
-    day is emitted once, when it is final.
+    records for days behind the watermark are dropped.  In update mode a day is
+    emitted whenever it changes; in append mode once, when it is final.
     """
     records = cases.area_records(case_messages, provinces_only=True)
     day_start = F.timestamp_seconds(F.unix_date(parse_day("datetime", "yyyy-MM-dd")) * 86400)
