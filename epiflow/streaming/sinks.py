@@ -241,3 +241,15 @@ def upsert_partitions(df: DataFrame, connect, statement: str, keys: list[str]) -
             connection.close()
 
     df.repartition(*keys).foreachPartition(write_partition)
+
+
+def upsert_stream_to_database(stream: DataFrame, connect, statement: str, keys: list[str], checkpoint: str, mode: str = "update",
+                              trigger: dict | None = None):
+    """Keep a database table upserted by ``keys`` from a stream, as :func:`upsert_partitions` writes it.
+
+    Each micro-batch holds the whole new row of every key it changed, one row per key, as a
+    streaming aggregation emits them.  Writing a micro-batch again after a crash therefore leaves the table as it was.
+    """
+    writer = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda rows, batch_id: upsert_partitions(rows, connect, statement, keys)))
+    return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
