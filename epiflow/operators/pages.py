@@ -10,11 +10,14 @@ messages the case jobs consume.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from epiflow.functions.html import array_text, script_element, script_text, selector_texts, title
-from epiflow.functions.json import (is_json_array, json_array, json_integer, json_text, parse_json,
+from epiflow.functions.json import (is_json_array, json_array, json_count, json_integer, json_text, parse_json,
                                     with_columns_once)
 from epiflow.functions.time import LOCAL_ZONE, format_millis, local_day_from_millis
 from epiflow.operators.cases import COUNTS
@@ -171,59 +174,82 @@ def page_quarantine(pages: DataFrame) -> DataFrame:
     return staged.select("page_id", quarantine_reason().alias("reason")).where(F.col("reason").isNotNull())
 
 
+def join_documents(provinces: DataFrame, documents: DataFrame) -> DataFrame:
+    """Replace each province's history URL with the body of the URL's latest successful fetch (null if none)."""
+    docs = latest_documents(documents).where(F.col("status") == OK).select(
+        F.col("url").alias("statisticsData"), F.col("body"))
+    return (provinces.join(docs, "statisticsData", "left")
+            .withColumn("statisticsData", F.col("body")).drop("body"))
+
+
 def attach_history(provinces: DataFrame, documents: DataFrame) -> DataFrame:
-    """Replace each province's history URL with the document fetched from it (null if none).
+    """:func:`join_documents` for a few provinces that are stored.
 
-    The document is the body of the URL's latest successful fetch.  Only the
-    fetches of URLs these provinces name are aggregated (a semi-join first),
-    so a micro-batch of pages does not shuffle the whole fetch history;
+    Only the fetches of URLs these provinces name are aggregated (a semi-join
+    first), so a micro-batch of pages does not shuffle the whole fetch history;
     adaptive execution broadcasts whichever side turns out small.
     """
     urls = (provinces.select(F.col("statisticsData").alias("url"))
             .where(F.col("url").isNotNull()).distinct())
-    relevant = documents.join(urls, "url", "left_semi")
-    docs = latest_documents(relevant).where(F.col("status") == OK).select(
-        F.col("url").alias("statisticsData"), F.col("body"))
-    return (provinces.join(docs, "statisticsData", "left")
-            .withColumn("statisticsData", F.col("body")).drop("body"))
+    return join_documents(provinces, documents.join(urls, "url", "left_semi"))
+
+
+def _area_fields(area: Column, names: list[str], count: Callable[[Column, str], Column]) -> list[Column]:
+    return [*(json_text(area, name).alias(name) for name in names), json_integer(area, "locationId").alias("locationId"),
+            *(count(area, name).alias(name) for name in COUNTS)]
+
+
+def decode_pages(pages: DataFrame, zone: str = LOCAL_ZONE, count: Callable[[Column, str], Column] = json_count) -> DataFrame:
+    """One row per page: its crawl day, its ``provinces`` with their ``cities``, or the ``reason`` why there are none.
+
+    ``count`` reads a count: ``json_count`` gives 0 for an unreadable one, ``json_integer`` null.
+    """
+    def province(area: Column) -> Column:
+        cities = F.transform(json_array(area, "cities"), lambda city: F.struct(*_area_fields(city, ["cityName"], count)))
+        return F.struct(*_area_fields(area, ["provinceName", "provinceShortName", "statisticsData"], count), cities.alias("cities"))
+
+    arrays = page_arrays(stamp_snapshot(pages.select("page_id", "html", "crawled_at_ms"), "crawled_at_ms", zone))
+    return arrays.select("page_id", "crawled_at_ms", "datetime", quarantine_reason().alias("reason"),
+                         F.transform("elements", province).alias("provinces"))
 
 
-def merge_levels(provinces: DataFrame, cities: DataFrame) -> DataFrame:
-    """Provinces and cities as one keyed stream of area rows.
+def decoded_provinces(decoded: DataFrame) -> DataFrame:
+    """One row per province on each page of :func:`decode_pages`, with its place there and its ``cities``."""
+    placed = decoded.select("page_id", "crawled_at_ms", "datetime", F.posexplode("provinces").alias("province_pos", "province"))
+    return placed.select("page_id", "crawled_at_ms", "datetime", "province_pos", "province.*")
+
+
+_AREA_FIELDS = ["provinceName", "provinceShortName", "cityName", "locationId", "pid", *COUNTS, "statisticsData"]
+INGEST_COLUMNS = ["page_id", "level", "key_id", *_AREA_FIELDS, "datetime"]
+
+
+def merge_levels(provinces: DataFrame) -> DataFrame:
+    """Provinces and their cities as one keyed stream of area rows.
 
     ``key_id`` is the province id for both levels (a city's ``pid``), so a
-    province and its cities share a topic partition.
+    province and its cities share a topic partition.  ``province_pos`` and
+    ``city_pos`` order a page's rows: each province's cities, then the province.
     """
-    province_rows = provinces.select(
-        "page_id", F.lit("province").alias("level"), F.col("locationId").alias("key_id"),
-        "provinceName", "provinceShortName", F.lit(None).cast("string").alias("cityName"),
-        "locationId", F.lit(None).cast("bigint").alias("pid"), *COUNTS, "statisticsData", "datetime",
-        "province_pos", F.lit(1 << 30).alias("city_pos"))
-    city_rows = cities.select(
-        "page_id", F.lit("city").alias("level"), F.col("pid").alias("key_id"),
-        F.lit(None).cast("string").alias("provinceName"), "provinceShortName", "cityName",
-        "locationId", "pid", *COUNTS, F.lit(None).cast("string").alias("statisticsData"),
-        "datetime", "province_pos", "city_pos")
-    return province_rows.unionByName(city_rows)
+    def row(level: str, **own: Column) -> Column:
+        text = F.lit(None).cast("string")
+        fields = {"provinceName": text, "cityName": text, "pid": F.lit(None).cast("bigint"), "statisticsData": text,
+                  "provinceShortName": F.col("provinceShortName"), **own}
+        return F.struct(F.lit(level).alias("level"), *(fields[name].alias(name) for name in _AREA_FIELDS))
+
+    itself = F.array(row("province", **{c: F.col(c) for c in ["provinceName", "locationId", *COUNTS, "statisticsData"]}))
+    cities = F.transform("cities", lambda city: row("city", pid=F.col("locationId"), **{c: city[c] for c in ["cityName", "locationId", *COUNTS]}))
+    rows = F.when(F.col("cities").isNull(), itself).otherwise(F.concat(cities, itself))
+    return (provinces.select("page_id", "datetime", "province_pos", F.col("locationId").alias("key_id"), F.posexplode(rows).alias("city_pos", "area"))
+            .select("page_id", "key_id", "area.*", "datetime", "province_pos", "city_pos"))
 
 
 def area_messages(pages: DataFrame, documents: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Province and city rows of every page, ready to publish.
+    """Province and city rows of every page, ready to publish; each page is read once.
 
     Province rows carry the fetched history document in ``statisticsData``;
-    city rows carry the province's short name and id.  ``province_pos`` and
-    ``city_pos`` order a page's messages: each province's cities, then the
-    province.
+    city rows carry the province's short name and id.
     """
-    provinces = (explode_provinces(pages, zone)
-                 .select("page_id", "province_pos", *_province_cols(F.col("area")), "datetime"))
-    return merge_levels(attach_history(provinces, documents), explode_cities(pages, zone))
-
-
-INGEST_COLUMNS = ["page_id", "level", "key_id", "provinceName", "provinceShortName", "cityName",
-                  "locationId", "pid", *COUNTS, "statisticsData", "datetime"]
-_RECORD_FIELDS = ["provinceName", "provinceShortName", "cityName", "locationId", "pid", *COUNTS,
-                  "statisticsData", "datetime"]
+    return merge_levels(join_documents(decoded_provinces(decode_pages(pages, zone, json_integer)), documents))
 
 
 def ingest_crawl_pages(pages: DataFrame, documents: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -231,18 +257,41 @@ def ingest_crawl_pages(pages: DataFrame, documents: DataFrame, zone: str = LOCAL
     return area_messages(pages, documents, zone).select(*INGEST_COLUMNS)
 
 
-def encode_messages(rows: DataFrame) -> DataFrame:
-    """``key`` (4 big-endian bytes of ``key_id``) and ``value`` (JSON, null fields omitted).
+def in_publishing_order(messages: DataFrame) -> DataFrame:
+    """Each page's messages of one key in one task, by ``seq``.
 
-    Each page's rows for one province are kept in one partition and sorted so
-    that the province's cities precede the province, as consumers expect.
     Clustering by (key, page) rather than by key alone keeps a heavily crawled
     province from landing in a single task.
     """
-    value = F.to_json(F.struct(*[F.col(c) for c in _RECORD_FIELDS]))
-    ordered = (rows.repartition("key_id", "page_id")
-               .sortWithinPartitions("page_id", "province_pos", "city_pos"))
-    return ordered.select(int_to_key("key_id").alias("key"), value.cast("binary").alias("value"))
+    return messages.repartition("key_id", "page_id").sortWithinPartitions("key_id", "page_id", "seq")
+
+
+def encode_messages(rows: DataFrame) -> DataFrame:
+    """Area rows as topic messages: ``page_id, key_id, seq, key, value``.
+
+    ``key`` is ``key_id`` as 4 big-endian bytes, ``value`` the row as JSON, fields by
+    name and null ones omitted.  ``seq`` numbers a page's messages of one key from 1:
+    a province's cities precede the province, as consumers expect, and rows come in that order.
+    """
+    value = F.to_json(F.struct(*sorted([*_AREA_FIELDS, "datetime"])))
+    place = F.row_number().over(W.partitionBy("key_id", "page_id").orderBy("province_pos", "city_pos"))
+    return rows.select("page_id", "key_id", place.cast("bigint").alias("seq"), int_to_key("key_id").alias("key"),
+                       value.cast("binary").alias("value"))
+
+
+def misplaced_messages(published: DataFrame) -> DataFrame:
+    """Messages that a consumer meets too early or too late: a province before its cities, or any out of turn.
+
+    ``published`` has what :func:`encode_messages` gives and ``position``, the
+    place in the topic or table.  Of copies, which a topic holds after a task was
+    run again, the first counts.
+    """
+    is_city = F.get_json_object(F.col("value").cast("string"), "$.pid").isNotNull()
+    first = published.groupBy("key_id", "page_id", "seq").agg(F.min("position").alias("position"), F.max(is_city).alias("is_city"))
+    turn = W.partitionBy("key_id", "page_id").orderBy("position")
+    late = F.col("seq") != F.coalesce(F.lag("seq").over(turn), F.lit(0)) + 1
+    alone = F.col("is_city") & F.lead("seq").over(turn).isNull()
+    return first.withColumn("misplaced", late | alone).where("misplaced").select("page_id", "key_id", "seq", "position")
 
 
 def history_fetch_status_daily(documents: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:

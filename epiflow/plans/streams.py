@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from epiflow.session import scratch_path
 from epiflow.sources.tables import CASE_TOPIC, HISTORY_DOCS, LINES_TOPIC, PAGES, SUPPLY_TOPIC, read_landed_stream, table_path
-from epiflow.streaming import crawls, jobs
+from epiflow.streaming import crawls, jobs, publishing
 from epiflow.streaming.sinks import KeyedTable
 
 
@@ -48,6 +48,14 @@ def crawl_to_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawls.read_crawl_table(spark, f"{work}/store", "sums")
 
 
+def ingest_pages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all pages' area messages to a table of messages; return them with their turn within a page and key."""
+    work = scratch_path(spark, "page-messages")
+    _wait(publishing.ingest_pages_job(spark, table_glob(data_dir, PAGES), table_path(data_dir, HISTORY_DOCS), f"{work}/messages",
+                                      f"{work}/quarantine", f"{work}/checkpoints", jobs.AVAILABLE_NOW))
+    return spark.read.parquet(f"{work}/messages").select("page_id", "key_id", "seq", F.col("value").cast("string").alias("value"))
+
+
 def supply_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ledger job once; return the upserted balance table."""
     work = scratch_path(spark, "supply-ledger")

@@ -26,7 +26,7 @@ from pyspark.sql.types import IntegerType
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from epiflow.functions.time import parse_day
-from epiflow.operators import cases, messages, pages, supplies, words
+from epiflow.operators import cases, messages, supplies, words
 from epiflow.sources.tables import make_folder, read_landed_stream, spread_rows
 from epiflow.streaming.sinks import KeyedTable, append_batch_once, append_new_messages
 
@@ -371,42 +371,3 @@ def word_count_stateful_job(spark: SparkSession, source: str | DataFrame, table:
     folded = word_count_stateful(topic_stream(spark, source))
     sink = KeyedTable(table, ["word"])
     return start_batches(folded, "word_count_stateful", checkpoint, trigger, "update", sink.foreach_batch())
-
-
-# --- pages -------------------------------------------------------------------------
-
-def ingest_pages_job(spark: SparkSession, source: str | DataFrame, documents: str,
-                     topic: str | Callable[[DataFrame], None], quarantine: str,
-                     checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
-    """Turn newly landed page snapshots into keyed area messages.
-
-    Each micro-batch resolves history URLs against the fetched-documents
-    table, writes the encoded messages (cities before their province) under
-    ``topic`` and the pages that yield nothing under ``quarantine``.  ``topic``
-    may also be a function that publishes a micro-batch's messages, such as
-    ``publish_to_kafka`` with its broker and topic bound; a micro-batch that is
-    replayed after a crash is then published again, as Kafka sinks do.  The
-    file source's checkpoint makes sure no page is processed twice.
-    """
-    stream = topic_stream(spark, source)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        docs = spark.read.parquet(documents)
-        batch = batch.persist()
-        try:
-            encoded = pages.encode_messages(pages.area_messages(batch, docs))
-            if callable(topic):
-                topic(encoded)
-            else:
-                append_batch_once(encoded, topic, batch_id)
-            append_batch_once(pages.page_quarantine(batch), quarantine, batch_id)
-        finally:
-            batch.unpersist()
-
-    return start_batches(stream, "ingest_pages", checkpoint, trigger, "append", publish)
-
-
-def publish_to_kafka(encoded: DataFrame, bootstrap_servers: str, topic: str) -> None:
-    """Publish encoded ``key``/``value`` rows to a Kafka topic (needs the Kafka connector)."""
-    (encoded.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
-     .option("topic", topic).save())

@@ -50,6 +50,12 @@ def write_once(rows: DataFrame, target: str, partition_by: list[str] | None = No
         raise OSError(f"{staged} could not be renamed to {target}")
 
 
+def written_at_ms(spark: SparkSession, folder: str) -> int:
+    """When a folder's entries last changed, in epoch milliseconds."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).getModificationTime()
+
+
 class KeyedTable:
     """A result table upserted by key from micro-batches (merge on read).
 

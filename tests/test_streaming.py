@@ -172,6 +172,7 @@ def test_province_daily_history_stream_keeps_newest(spark, odd_dir, scratch):
 
 def test_ingest_pages_stream_publishes_each_page_once(spark, odd_dir, scratch):
     from epiflow.operators import pages
+    from epiflow.streaming import publishing
     src = f"{odd_dir}/crawl_pages.parquet"
     landing = os.path.join(scratch, "landing")
     table = pq.read_table(src)
@@ -180,10 +181,10 @@ def test_ingest_pages_stream_publishes_each_page_once(spark, odd_dir, scratch):
     pq.write_table(table.slice(0, half), os.path.join(landing, "a.parquet"))
     topic, quarantine, ckpt = (os.path.join(scratch, n) for n in ("topic", "quarantine", "ckpt"))
     docs = f"{odd_dir}/history_docs.parquet"
-    _drain(jobs.ingest_pages_job(spark, landing, docs, topic, quarantine, ckpt, jobs.AVAILABLE_NOW))
+    _drain(publishing.ingest_pages_job(spark, landing, docs, topic, quarantine, ckpt, jobs.AVAILABLE_NOW))
     pq.write_table(table.slice(half), os.path.join(landing, "b.parquet"))
-    _drain(jobs.ingest_pages_job(spark, landing, docs, topic, quarantine, ckpt, jobs.AVAILABLE_NOW))
-    _drain(jobs.ingest_pages_job(spark, landing, docs, topic, quarantine, ckpt, jobs.AVAILABLE_NOW))
+    _drain(publishing.ingest_pages_job(spark, landing, docs, topic, quarantine, ckpt, jobs.AVAILABLE_NOW))
+    _drain(publishing.ingest_pages_job(spark, landing, docs, topic, quarantine, ckpt, jobs.AVAILABLE_NOW))
 
     all_pages = read_table(spark, odd_dir, "crawl_pages")
     expected = pages.ingest_crawl_pages(all_pages, spark.read.parquet(docs))
