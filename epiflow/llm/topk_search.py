@@ -10,6 +10,9 @@ boundary, and the few chosen, are resolved with exact scores.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from decimal import Decimal
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -18,11 +21,8 @@ from pyspark.sql import functions as F
 
 from epiflow.llm.common import written
 
-#: Rows of the index, and queries, that meet in one task.
-BLOCK_ROWS, QUERY_ROWS = 1 << 15, 1 << 9
-
-#: Quantised components are held within this, so that scores fit in 64 bits.
-LARGEST = 1 << 24
+#: Rows of one block of the index, about: at most, and at least if there are cores to spare.
+BLOCK_ROWS, LEAST_ROWS = 1 << 15, 1 << 10
 
 
 def add_slices(columns: dict[int, list[np.ndarray]], words: int) -> list[np.ndarray]:
@@ -116,13 +116,27 @@ class SlicedBlock:
         # Rows left tie in every slice, so their scores are equal and the smallest ids win.
         rows = np.concatenate([sure, rows_of(tied)[:k - len(sure)]])
         scores = self.vectors[rows] @ query
-        best = np.lexsort((self.ids[rows], -scores))[:k]
+        best = sorted(range(len(rows)), key=lambda i: (-scores[i], self.ids[rows[i]]))
         return self.ids[rows][best], scores[best]
 
 
 def quantised(vector: str, scale: float) -> Column:
-    """``floor(scale * x)`` of each component."""
-    return F.transform(vector, lambda x: F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), F.floor(F.lit(float(scale)) * x.cast("double")))).cast("int"))
+    """``floor(scale * x)`` of each component, as a double: it has every whole number that comes out."""
+    def floor(x: Column) -> Column:
+        return F.when(F.abs(x) < 2.0 ** 52, F.floor(x).cast("double")).otherwise(x)  # larger doubles are whole
+
+    return F.transform(vector, lambda x: floor(F.lit(float(scale)) * x.cast("double")))
+
+
+def matrix(vectors: Iterable[np.ndarray], width: int) -> np.ndarray:
+    """Whole-number vectors as rows, filled up with zeros; Python integers where inner products could pass 64 bits."""
+    vectors = list(vectors)
+    out = np.zeros((len(vectors), width))
+    for i, v in enumerate(vectors):
+        out[i, :len(v)] = v
+    if np.abs(out).max(initial=0) < 2.0 ** 30 / max(width, 1) ** 0.5:
+        return out.astype(np.int64)
+    return np.array([[int(x) for x in row] for row in out], dtype=object).reshape(out.shape)
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: float = 256.0, id_column: str = "vec_id",
@@ -133,36 +147,39 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: float = 256.0
     Queries are the rows for which ``is_query`` holds, searched against every
     other row.  Vectors that are null, or hold null or non-finite components, take
     no part, nor do null ids; of rows that repeat an id, the smallest vector counts.
-    Missing components of shorter vectors are zero.
+    Missing components of shorter vectors are zero.  Components may be of any size;
+    a score beyond 64 bits is null, but ranked by its true value.
     """
     finite = F.forall(vector_column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = written(vectors.where(F.col(id_column).isNotNull() & finite)
                    .select(F.col(id_column).alias("id"), quantised(vector_column, scale).alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks"))
                    .groupBy("id").agg(F.min("v").alias("v"), F.max("asks").alias("asks")), "quantised")
-    count, asking, width = rows.agg(F.count("*"), F.count_if("asks"), F.coalesce(F.max(F.size("v")), F.lit(0))).first()
-    blocks, groups = -(-count // BLOCK_ROWS) or 1, -(-asking // QUERY_ROWS) or 1
-    part = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    # Each block of rows meets each group of queries in one task.
-    indexed = rows.select("id", "v", part(blocks).alias("block"), every(groups).alias("group"))
-    queries = rows.where("asks").select("id", "v", every(blocks).alias("block"), part(groups).alias("group"))
-
-    def matrix(frame: pd.DataFrame) -> np.ndarray:
-        out = np.zeros((len(frame), width), dtype=np.int64)
-        for i, v in enumerate(frame["v"]):
-            out[i, :len(v)] = v
-        return out
-
-    def searched(index: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(index) and len(asked):
-            block = SlicedBlock(index["id"].to_numpy(), matrix(index))
-            for own, query in zip(asked["id"].to_numpy(), matrix(asked)):
-                ids, scores = block.search(own, query, k)
-                out.append(pd.DataFrame({"query_id": own, "vec_id": ids, "score": scores}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-
-    found = indexed.groupBy("block", "group").cogroup(queries.groupBy("block", "group")).applyInPandas(
-        searched, "query_id long, vec_id long, score long")
+    count, width = rows.agg(F.count("*"), F.coalesce(F.max(F.size("v")), F.lit(0))).first()
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    blocks = max(-(-count // BLOCK_ROWS), min(cores, count // LEAST_ROWS), 1)
+    # Rows go to one block each and queries to every block, after its rows.
+    indexed = rows.select("id", "v", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("asks"))
+    queries = rows.where("asks").select("id", "v", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("asks"))
+    met = indexed.unionByName(queries).repartitionById(blocks, F.col("block")).sortWithinPartitions("block", "asks")
+
+    def searched(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number, parts, block = None, [], None
+        for frame in frames:
+            for (at, asks), part in frame.groupby(["block", "asks"]):
+                if at != number:
+                    number, parts, block = at, [], None
+                if not asks:
+                    parts.append(part)
+                    continue
+                if parts:  # all of the block's rows are here
+                    held = pd.concat(parts)
+                    block, parts = SlicedBlock(held["id"].to_numpy(), matrix(held["v"], width)), []
+                if block:
+                    for own, query in zip(part["id"].to_numpy(), matrix(part["v"], width)):
+                        ids, scores = block.search(own, query, k)
+                        yield pd.DataFrame({"query_id": own, "vec_id": ids, "score": [Decimal(int(score)) for score in scores]})
+
+    found = met.mapInPandas(searched, "query_id long, vec_id long, score decimal(38,0)")
     place = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return (found.withColumn("rank", place).where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", F.col("score").try_cast("long").alias("score")))

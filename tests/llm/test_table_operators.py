@@ -151,6 +151,16 @@ def test_top_k_against_all_scores(spark):
     assert top_k(frame.where("false"), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_top_k_of_large_components(spark):
+    vectors = {0: [1.0, -0.5], 1: [1e5, 3.0], 2: [2e5, 0.0], 3: [2e5, -7.0], 4: [-4e9, 1.0], 5: [1e17, 0.0], 6: [0.0, 2.0]}
+    rows = top_k(spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>"), F.lit(True), k=6).collect()
+    exact = {i: [math.floor(256 * x) for x in v] for i, v in vectors.items()}
+    for q in vectors:
+        best = sorted((-sum(a * b for a, b in zip(exact[q], v)), i) for i, v in exact.items() if i != q)
+        got = [(r.vec_id, r.score) for r in sorted(rows, key=lambda r: r["rank"]) if r.query_id == q]
+        assert got == [(i, -score if abs(score) < 2 ** 63 else None) for score, i in best]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, k) for k in range(101, 160)] + [(7, 7), (200, 199), (None, 3)]
     random.shuffle(links)
