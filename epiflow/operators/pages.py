@@ -22,7 +22,7 @@ from epiflow.functions.json import (is_json_array, json_array, json_count, json_
 from epiflow.functions.time import LOCAL_ZONE, format_millis, local_day_from_millis
 from epiflow.operators.cases import COUNTS
 from epiflow.operators.messages import int_to_key
-from epiflow.sources.http import UrllibTransport, fetch_urls
+from epiflow.sources.http import PooledTransport, fetch_urls
 
 DEFAULT_SELECTOR = ".ulon .a_gd"
 OK = 200
@@ -308,4 +308,4 @@ def fetch_history_documents(pages: DataFrame, transport_factory=None) -> DataFra
     The result has the layout of the fetched-documents table, so it can be
     appended to it and used by ``attach_history_docs`` and ``area_messages``.
     """
-    return fetch_urls(history_urls(pages), "url", transport_factory or UrllibTransport)
+    return fetch_urls(history_urls(pages), "url", transport_factory or PooledTransport)
