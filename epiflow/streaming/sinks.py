@@ -20,7 +20,9 @@ Nothing is ever deleted.
 from __future__ import annotations
 
 import uuid
+from itertools import islice
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -259,3 +261,50 @@ def upsert_stream_to_database(stream: DataFrame, connect, statement: str, keys:
     writer = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
               .foreachBatch(lambda rows, batch_id: upsert_partitions(rows, connect, statement, keys)))
     return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
+
+
+def merge_batch(df: DataFrame, batch_id: int, connect, staging: str, merge: str, keys: list[str], placeholder: str = "?") -> None:
+    """Bring a micro-batch into a database table with one ``merge`` statement, so readers see all of it or nothing.
+
+    Tasks fill the table ``staging``, which has the columns of ``df`` and the integers
+    ``batch_id`` and ``part``.  ``merge`` is the database's own statement; its one
+    parameter is the batch id, and it takes the staged rows of that batch.  A task that runs
+    again replaces what it staged before, and so does a batch.
+    """
+    columns = df.columns
+    clear = f"DELETE FROM {staging} WHERE batch_id = {placeholder}"
+    insert = f"INSERT INTO {staging} ({', '.join([*columns, 'batch_id', 'part'])}) VALUES ({', '.join([placeholder] * (len(columns) + 2))})"
+
+    def in_transaction(work) -> None:
+        connection = connect()
+        try:
+            work(connection.cursor())
+            connection.commit()
+        finally:
+            connection.close()
+
+    def stage(rows):
+        part = TaskContext.get().partitionId()
+
+        def fill(cursor):
+            cursor.execute(f"{clear} AND part = {placeholder}", (batch_id, part))
+            while batch := [(*(row[c] for c in columns), batch_id, part) for row in islice(rows, 1000)]:
+                cursor.executemany(insert, batch)
+
+        in_transaction(fill)
+
+    def finish(cursor):
+        cursor.execute(merge, (batch_id,))
+        cursor.execute(clear, (batch_id,))
+
+    in_transaction(lambda cursor: cursor.execute(clear, (batch_id,)))
+    df.repartition(*keys).foreachPartition(stage)
+    in_transaction(finish)
+
+
+def merge_stream_into_database(stream: DataFrame, connect, staging: str, merge: str, keys: list[str], checkpoint: str, mode: str = "update",
+                               trigger: dict | None = None, placeholder: str = "?"):
+    """Keep a database table up to date from a stream, one merge for each micro-batch (see :func:`merge_batch`)."""
+    writer = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda rows, batch_id: merge_batch(rows, batch_id, connect, staging, merge, keys, placeholder)))
+    return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()

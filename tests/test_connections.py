@@ -4,11 +4,12 @@ import json
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from epiflow.operators.messages import decode_messages
 from epiflow.sources.tables import kafka_options, read_lines
-from epiflow.streaming.sinks import upsert_stream_to_database
+from epiflow.streaming.sinks import merge_stream_into_database, upsert_stream_to_database
 
 
 def test_lines_and_messages(spark, scratch):
@@ -62,3 +63,73 @@ def test_stream_upserts_totals(spark, scratch):
         assert len(written) == len({name for name, _ in written})  # a key is written once a batch
         table |= dict(map(tuple, written))
     assert table == {"a": 4, "b": 7, None: 7} and len(written) == 2
+
+
+MERGE = "MERGE INTO totals USING (SELECT name, n FROM staged WHERE batch_id = ?)"
+
+
+def staging_connection_to(folder, fails=()):
+    """Connections of a stand-in database: a commit becomes a file of statements.  A statement that starts with one of ``fails`` breaks off."""
+    class Connection:
+        def __init__(self):
+            self.done = []
+
+        def cursor(self):
+            return self
+
+        def execute(self, statement, values):
+            self.executemany(statement, [values])
+
+        def executemany(self, statement, rows):
+            assert all(len(row) == statement.count("?") for row in rows)
+            if statement.startswith(tuple(fails)):
+                raise OSError("stopped for the test")
+            self.done.append((statement, rows))
+
+        def commit(self):
+            with open(os.path.join(folder, f"{time.time_ns()}-{os.getpid()}"), "w") as f:
+                json.dump(self.done, f)
+
+        def close(self):
+            self.done = None
+
+    return Connection
+
+
+def replayed(folder):
+    """What the stand-in database holds: the staged rows, the table, and the sizes of all merges."""
+    staged, table, merges = [], {}, []
+    for name in sorted(os.listdir(folder)):
+        for statement, rows in json.load(open(f"{folder}/{name}")):
+            for row in rows:
+                if statement.startswith("INSERT"):
+                    staged.append(row)
+                elif statement.startswith("DELETE"):
+                    staged = [s for s in staged if s[2:2 + len(row)] != row]
+                else:
+                    new = [s for s in staged if s[2:3] == row]
+                    merges.append(len(new))
+                    table |= {name: n for name, n, *_ in new}
+    return staged, table, merges
+
+
+def test_stream_merges_each_batch_at_once(spark, scratch):
+    source, database = f"{scratch}/source", f"{scratch}/database"
+    os.makedirs(database)
+    schema = "name string, n long"
+
+    def run(fails=()):
+        totals = spark.readStream.schema(schema).parquet(source).groupBy("name").agg(F.sum("n").alias("n"))
+        merge_stream_into_database(totals, staging_connection_to(database, fails), "staged", MERGE, ["name"], f"{scratch}/checkpoint",
+                                   trigger={"availableNow": True}).awaitTermination()
+
+    spark.createDataFrame([("a", 1), ("b", 2), ("a", 3)], schema).write.mode("append").parquet(source)
+    run()
+    assert replayed(database) == ([], {"a": 4, "b": 2}, [2])
+    spark.createDataFrame([("b", 5), (None, 7)], schema).write.mode("append").parquet(source)
+    with pytest.raises(Exception, match="stopped for the test"):
+        run(fails=["MERGE"])
+    staged, table, merges = replayed(database)
+    assert len(staged) == 2 and table == {"a": 4, "b": 2}  # staged, but not seen yet
+    run()
+    assert replayed(database) == ([], {"a": 4, "b": 7, None: 7}, [2, 2])
