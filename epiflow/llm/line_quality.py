@@ -1,6 +1,6 @@
 """Quality rules: counts on each whole text, and lines that many documents of a host share.
 
-Lines are normalised and hashed, and the distinct documents that hold each are
+Lines are normalised and hashed, and the documents that hold each are
 counted per host.  Lines above the limit are boilerplate; a document that loses
 too much of its text with them is rejected.  DataFrame functions only.
 """
@@ -8,6 +8,8 @@ too much of its text with them is rejected.  DataFrame functions only.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,11 +42,17 @@ def repeated_words(words: Column, window: int = 3) -> Column:
     def repeats(high: Column) -> Column:
         numbered = F.transform(words, lambda w, i: F.xxhash64(w, *(F.get(words, i + k) for k in range(1, window)))
                                .bitwiseAND(high).bitwiseOR(i.cast("long")))
-        same = lambda a, b: a.bitwiseXOR(b).bitwiseAND(high) == 0
+        place = lambda x: x.bitwiseAND(F.bitwise_not(high)).cast("int")
+
+        def same(a: Column, b: Column) -> Column:
+            # In a very long text few bits of the hash are left, so the words decide.
+            return reduce(and_, (F.get(words, place(a) + k) == F.get(words, place(b) + k) for k in range(window)),
+                          a.bitwiseXOR(b).bitwiseAND(high) == 0)
+
         # In hash order, repeats are neighbours.
         found = bound(F.sort_array(F.slice(numbered, 1, count)), lambda s: F.filter(
             s, lambda x, k: same(x, F.get(s, k + 1)) | same(x, F.get(s, k - 1))))
-        places = F.sort_array(F.transform(found, lambda x: x.bitwiseAND(F.bitwise_not(high))))
+        places = F.sort_array(F.transform(found, place))
         # Back in text order, each window adds the words up to the next one's start.
         return bound(places, lambda at: F.aggregate(
             F.transform(at, lambda i, k: F.least(F.coalesce(F.get(at, k + 1) - i, F.lit(window)), F.lit(window))),
@@ -71,18 +79,19 @@ def text_counts(text: Column) -> Column:
 
 
 def shared_line_words(docs: DataFrame, most_documents: int) -> DataFrame:
-    """Words that each distinct text has in lines held by more than ``most_documents`` texts of its host.
+    """Words that each distinct text has in lines held by more than ``most_documents`` documents of its host.
 
-    ``docs`` has columns ``host`` and ``text``; the result ``host``, ``print`` (the
-    text's hash) and ``shared``.  Copies of a text are one document here.
+    ``docs`` has columns ``host`` and ``text``, one row per document; the result ``host``, ``print`` (the
+    text's hash) and ``shared``.
     """
     normal = F.trim(F.regexp_replace(F.lower("line"), f"[{SPACE}]+", " "))
-    # A line that a text repeats counts each time; a text that rows repeat counts once.
+    # Documents of one text are one row from here on, with their number.
     lines = (docs.select("host", F.xxhash64("text").alias("print"), F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
              .select("host", "print", "at", normal.alias("line")).where("line <> ''")
              .select("host", "print", "at", F.xxhash64("line").alias("line"), (F.regexp_count("line", F.lit(" ")) + 1).alias("words")))
-    held = written(lines.groupBy("host", "line", "print").agg(F.max("words").alias("words"), F.count_distinct("at").alias("times")), "held-lines")
-    common = (held.groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > most_documents)
+    held = written(lines.groupBy("host", "line", "print").agg(F.max("words").alias("words"), F.count_distinct("at").alias("times"), F.count("*").alias("lines"))
+                   .withColumn("documents", F.expr("lines div times")), "held-lines")
+    common = (held.groupBy("host", "line").agg(F.sum("documents").alias("documents")).where(F.col("documents") > most_documents)
               .select("host", "line", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
     return (held.withColumn("salt", F.pmod("print", F.lit(SALTS)).cast("int"))
             .join(written(common, "common-lines"), ["host", "line", "salt"]).groupBy("host", "print").agg(F.sum(F.col("words") * F.col("times")).alias("shared")))
@@ -94,9 +103,10 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     ``base_failed``: under ``least_words`` words, or over ``most_repeated`` of them
     in repeated windows.  ``words_left``: words outside lines that more than
-    ``most_documents`` distinct documents of the host hold.  ``kept``: not failed,
+    ``most_documents`` documents of the host hold, copies included.  ``kept``: not failed,
     and at least ``least_left`` of the words are left.  Null hosts are one host;
-    null and empty texts fail; repeated rows are judged alike.
+    null and empty texts fail; repeated rows are judged alike and
+    count as documents.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.concat(F.lit("="), host_column), F.lit("")).alias("host"),
                        F.coalesce(text_column, F.lit("")).alias("text"))

@@ -135,6 +135,14 @@ def test_quality_counts_and_shared_lines(spark):
         assert (r.base_failed, r.kept) == (failed, not failed and not (shared and r.doc_id % 2 != len(texts) % 2 and len(words) < 120)), text
 
 
+def test_lines_of_many_copies_count_as_shared(spark):
+    copied, own = (" ".join(f"{name}{i}" for i in range(60)) for name in ("copied", "own"))
+    rows = [(i, copied, "many") for i in range(12)] + [(20 + i, copied, "few") for i in range(10)] + [(40, f"{own}\n{copied}\n{copied[:200]}", "many"), (41, own, "many")]
+    judged = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string"), most_documents=10).collect()
+    assert {r.doc_id for r in judged if r.kept} == {*range(20, 30), 40, 41}
+    assert {r.words_left for r in judged if r.doc_id < 12} == {0}
+
+
 def test_top_k_against_all_scores(spark):
     random.seed(11)
     vectors = {i: [random.choice((-0.5, 0.0, 0.25, random.uniform(-1, 1))) for _ in range(9)] for i in range(400)}
