@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiflow.operators import trends
+from epiflow.operators.cases import area_records, history_rows
 from epiflow.session import scratch_path
-from epiflow.sources.tables import CASE_TOPIC, HISTORY_DOCS, LINES_TOPIC, PAGES, SUPPLY_TOPIC, read_landed_stream, table_path
+from epiflow.sources.tables import CASE_TOPIC, HISTORY_DOCS, LINES_TOPIC, PAGES, SUPPLY_TOPIC, read_landed_stream, read_table, table_path
 from epiflow.streaming import crawls, jobs, publishing
-from epiflow.streaming.sinks import KeyedTable
+from epiflow.streaming.sinks import KeyedTable, check_equal
 
 
 def table_glob(data_dir: str, name: str) -> str:
@@ -56,6 +58,20 @@ def ingest_pages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/messages").select("page_id", "key_id", "seq", F.col("value").cast("string").alias("value"))
 
 
+def province_daily_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge history rows from the case stream, stopped half-way and resumed; fail unless the table equals the batch result."""
+    work = scratch_path(spark, "daily-history")
+    messages = spark.read.parquet(table_path(data_dir, CASE_TOPIC))
+    half = F.pmod(F.xxhash64("partition", "offset"), F.lit(2))
+    for part in range(2):
+        messages.where(half == part).write.mode("append").parquet(f"{work}/topic")
+        _wait(jobs.province_daily_history_job(spark, f"{work}/topic", f"{work}/table", f"{work}/checkpoints", jobs.AVAILABLE_NOW))
+    expected = trends.province_daily_history(history_rows(area_records(read_table(spark, data_dir, CASE_TOPIC), provinces_only=True), keep_arrival=True))
+    merged = KeyedTable(f"{work}/table", ["locationId", "dateId"], jobs.ARRIVAL_ORDER).read(spark).select(*expected.columns)
+    check_equal(merged, expected)
+    return merged
+
+
 def supply_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ledger job once; return the upserted balance table."""
     work = scratch_path(spark, "supply-ledger")

@@ -154,6 +154,10 @@ def read_case_rejects(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(f"{store.rstrip('/')}/decoded/rejects")
 
 
+#: Which of two history rows about the same day is newer.
+ARRIVAL_ORDER = ["timestamp", "partition", "offset", "pos"]
+
+
 def province_daily_history_job(spark: SparkSession, source: str | DataFrame | None, table: str, checkpoint: str,
                                trigger: Trigger = Trigger(), store: str | None = None) -> StreamingQuery:
     """Merge each province's latest figures per history day as crawls arrive.
@@ -172,11 +176,10 @@ def province_daily_history_job(spark: SparkSession, source: str | DataFrame | No
         rows = cases.history_rows(records, keep_arrival=True)
     measures = ["confirmedCount", "confirmedIncr", "currentConfirmedCount", "suspectedCount",
                 "curedCount", "deadCount"]
-    order = ["timestamp", "partition", "offset", "pos"]
-    picked = F.max_by(F.struct(*order, *measures), F.struct(*order)).alias("_row")
+    picked = F.max_by(F.struct(*ARRIVAL_ORDER, *measures), F.struct(*ARRIVAL_ORDER)).alias("_row")
     latest = (rows.groupBy("locationId", "dateId").agg(picked)
               .select("locationId", "dateId", "_row.*"))
-    sink = KeyedTable(table, ["locationId", "dateId"], order=order)
+    sink = KeyedTable(table, ["locationId", "dateId"], order=ARRIVAL_ORDER)
     return start_batches(latest, "province_daily_history", checkpoint, trigger, "update", sink.foreach_batch())
 
 

@@ -133,6 +133,13 @@ class KeyedTable:
         return int(upto)
 
 
+def check_equal(table: DataFrame, expected: DataFrame) -> None:
+    """Fail if two tables of the same columns differ in any row, or in how often it is there."""
+    tagged = table.withColumn("_surplus", F.lit(1)).unionByName(expected.withColumn("_surplus", F.lit(-1)))
+    if found := tagged.groupBy(*table.columns).agg(F.sum("_surplus").alias("_surplus")).where("_surplus <> 0").first():
+        raise ValueError(f"the tables differ: {found.asDict()}")
+
+
 def append_batch_once(batch: DataFrame, path: str, batch_id: int,
                       partition_by: list[str] | None = None) -> None:
     """Append a micro-batch's rows under their own batch folder, once."""

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import json
 import os
 import shutil
+from datetime import datetime
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from epiflow.operators import cases, supplies, words
 from epiflow.sources.tables import read_table
 from epiflow.streaming import jobs
-from epiflow.streaming.sinks import KeyedTable
+from epiflow.streaming.sinks import KeyedTable, check_equal
 from tests.helpers import assert_same, spark_keyed
 
 
@@ -107,12 +110,14 @@ def test_word_count_streams(spark, odd_dir, scratch):
     src = f"{odd_dir}/goods_lines.parquet"
     landing = os.path.join(scratch, "landing")
     staged = _stage(src, landing, scratch)
-    for p in staged:
-        _land(p, landing)
     expected = spark_keyed(words.word_count(read_table(spark, odd_dir, "goods_lines")), ["word"], ["count"])
-    for name, job in (("totals", jobs.word_count_running_totals_job), ("state", jobs.word_count_stateful_job)):
-        table, ckpt = os.path.join(scratch, name), os.path.join(scratch, f"ckpt-{name}")
-        _drain(job(spark, landing, table, ckpt, jobs.AVAILABLE_NOW))
+    cumulative = (("totals", jobs.word_count_running_totals_job), ("state", jobs.word_count_stateful_job))
+    for p in staged:  # each file is a micro-batch of a job that was started again
+        _land(p, landing)
+        for name, job in cumulative:
+            _drain(job(spark, landing, os.path.join(scratch, name), os.path.join(scratch, f"ckpt-{name}"), jobs.AVAILABLE_NOW))
+    for name, _ in cumulative:
+        table = os.path.join(scratch, name)
         assert_same(spark_keyed(KeyedTable(table, ["word"]).read(spark), ["word"], ["count"]), expected)
 
     per_batch = os.path.join(scratch, "per-batch")
@@ -152,6 +157,34 @@ def test_watermarked_totals_drop_only_late_days(spark, odd_dir, scratch, delay):
     assert rows and set(rows) <= set(expected)
 
 
+def test_watermark_drops_a_late_day_and_adds_a_punctual_one(spark, scratch):
+    source, table = os.path.join(scratch, "topic"), KeyedTable(os.path.join(scratch, "table"), ["datetime"])
+    sums = []
+    for batch in ([("2020-03-10", 5)], [("2020-03-09", 7), ("2020-03-10", 1), ("2020-03-01", 100)]):
+        # Made-up province records.
+        rows = [(b"key1", json.dumps({"provinceName": "x", "locationId": 1, "datetime": day, "confirmedCount": n, "statisticsData": "{}"}).encode(),
+                 0, i, datetime(2020, 3, 10)) for i, (day, n) in enumerate(batch)]
+        spark.createDataFrame(rows, "key binary, value binary, partition int, offset long, timestamp timestamp").write.mode("append").parquet(source)
+        totals = jobs.national_totals_watermarked(jobs.topic_stream(spark, source), "2 days")
+        writer = totals.writeStream.outputMode("update").foreachBatch(table.foreach_batch())
+        _drain(jobs.run_checkpointed(writer, os.path.join(scratch, "ckpt")))
+        sums.append({r.datetime: r.confirmedCount for r in table.read(spark).collect()})
+    assert sums == [{"2020-03-10": 5}, {"2020-03-09": 7, "2020-03-10": 6}]
+
+
+def test_tables_that_differ_fail(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "k int, v string")
+    check_equal(rows, rows.orderBy("k"))
+    for other in (rows.distinct(), rows.where("k = 1"), rows.withColumn("v", F.lit("a"))):
+        with pytest.raises(ValueError, match="differ"):
+            check_equal(rows, other)
+
+
+def test_province_daily_history_query_resumes(spark, odd_dir):
+    from epiflow.plans import streams
+    assert streams.province_daily_history_stream(spark, odd_dir).count() > 0
+
+
 def test_province_daily_history_stream_keeps_newest(spark, odd_dir, scratch):
     """Files land out of order; the merged table still holds each day's newest figures."""
     src = f"{odd_dir}/case_messages.parquet"
