@@ -60,3 +60,8 @@ def test_latest_per_key_combines_before_the_shuffle(spark, odd_dir):
 
 def test_top_k_is_bounded(spark, odd_dir):
     assert "TakeOrderedAndProject" in _plan(words.approx_top_words(spark, odd_dir))
+
+
+def test_whole_pages_reach_python_a_few_at_a_time(spark, odd_dir):
+    plan = _plan(pages.page_link_texts(spark, odd_dir))
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
