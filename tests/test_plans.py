@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from epiflow.functions.json import parse_json
 from epiflow.plans import cases, pages, supplies, words
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
@@ -65,3 +67,9 @@ def test_top_k_is_bounded(spark, odd_dir):
 def test_whole_pages_reach_python_a_few_at_a_time(spark, odd_dir):
     plan = _plan(pages.page_link_texts(spark, odd_dir))
     assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
+def test_each_text_is_parsed_as_a_list_once(spark):
+    """Nested objects are read as a list's first element; looking at its other elements must not parse it again."""
+    plan = _plan(spark.createDataFrame([('{"a": {}}',)], "text string").select(parse_json(F.col("text"))))
+    assert plan.count("parse_json(concat([") == 1, plan
