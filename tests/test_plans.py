@@ -73,3 +73,9 @@ def test_each_text_is_parsed_as_a_list_once(spark):
     """Nested objects are read as a list's first element; looking at its other elements must not parse it again."""
     plan = _plan(spark.createDataFrame([('{"a": {}}',)], "text string").select(parse_json(F.col("text"))))
     assert plan.count("parse_json(concat([") == 1, plan
+
+
+def test_anomalies_read_only_new_cases_from_history(spark, odd_dir):
+    plan = _plan(cases.increment_anomalies(spark, odd_dir))
+    assert "confirmedIncr" in plan
+    assert "curedCount" not in plan and "deadIncr" not in plan, plan
