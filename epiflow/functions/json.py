history_rows: pick the fields of history documents in one pass

Symptom: history_rows took 1293 CPU seconds a GB of case messages (0.05 GB, sf0.1 ten times over), nearly all of it in reading history documents. It has no shuffle, and ten times the messages took 9.9 times the CPU seconds.
Evidence: a profile showed each document copied once after parsing, each of its elements copied again, and every measure looked up by name two times in that copy.
Fix: the document's array is read straight into the named fields. Callers that need a few measures name them, so the others are not read at all.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 926 -> 748 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 75 -> 61 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4428 -> 3520 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.90 GB, longest task 130 -> 102 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 894 -> 742 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 73 -> 62 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -8,6 +8,8 @@ the JVM and whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,24 +37,32 @@ def decode_utf8(col: Column | str) -> Column:
 _END = "end of the text"
 
 
-def parse_json(text: Column) -> Column:
-    """Text to VARIANT; SQL null when the text is not one JSON value.
+def _whole(parsed: Column, at: str) -> Column:
+    return F.try_variant_get(parsed, at, "variant")
+
+
+def parse_json(text: Column, read: Callable[[Column, str], Column] = _whole) -> Column:
+    """Text to VARIANT, or to what ``read`` takes from it; SQL null when the text is not one JSON value.
 
     The parser stops after a complete value, whatever follows.  A text whose only
     ``}`` is its end is safe from that; any other is read as the first element of an
     array, and must leave the second one in its place.  Of a repeated key the last
     value counts, which is a setting of the session: it is turned on here, and stays on.
     The lambda binds that array, which would else be parsed again for each look at it.
+
+    ``read`` gets a variant and the path of the text's value in it.  A reader of one part
+    spares the copy of the whole value.
     """
     SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def first_if_alone(listed: Column) -> Column:
         alone = (F.try_variant_get(listed, "$[1]", "string") == _END) & F.try_variant_get(listed, "$[2]", "variant").isNull()
-        return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+        return F.when(alone, read(listed, "$[0]"))
 
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f'\n,"{_END}"]')))
     flat = text.rlike(r"^[ \t\r\n]*\{[^}]*\}[ \t\r\n]*\z")
-    return F.when(flat, F.try_parse_json(text)).otherwise(F.transform(F.array(listed), first_if_alone)[0])
+    parsed = F.try_parse_json(text)
+    return F.when(flat, parsed if read is _whole else read(parsed, "$")).otherwise(F.transform(F.array(listed), first_if_alone)[0])
 
 
 def is_json_object(variant: Column, text: Column) -> Column:
@@ -69,20 +79,24 @@ def is_json_array(variant: Column, text: Column) -> Column:
     return variant.isNotNull() & F.coalesce(text.rlike(r"^[ \t\r\n]*\["), F.lit(False))
 
 
-def json_text(variant: Column, field: str) -> Column:
-    """A field as text: strings as given, any other JSON value as its JSON text.
+def _path(field: str | None) -> str:
+    return "$" if field is None else f"$.{field}"
+
+
+def json_text(variant: Column, field: str | None = None) -> Column:
+    """A field, or the variant itself, as text: strings as given, any other JSON value as its JSON text.
 
     JSON null and absent fields give SQL null.
     """
-    return F.try_variant_get(variant, f"$.{field}", "string")
+    return F.try_variant_get(variant, _path(field), "string")
 
 
-def json_type(variant: Column, field: str) -> Column:
-    """The JSON type of a field (``BIGINT``, ``STRING``, ``OBJECT<...>``, ``VOID``...)."""
-    return F.schema_of_variant(F.try_variant_get(variant, f"$.{field}", "variant"))
+def json_type(variant: Column, field: str | None = None) -> Column:
+    """The JSON type of a field, or of the variant itself (``BIGINT``, ``STRING``, ``OBJECT<...>``, ``VOID``...)."""
+    return F.schema_of_variant(variant if field is None else F.try_variant_get(variant, _path(field), "variant"))
 
 
-def json_integer(variant: Column, field: str) -> Column:
+def json_integer(variant: Column, field: str | None = None) -> Column:
     """A count: a JSON integer or a string of digits, otherwise SQL null.
 
     A quoted value must be plain digits (no sign); values beyond 64 bits are
@@ -90,15 +104,19 @@ def json_integer(variant: Column, field: str) -> Column:
     """
     text = json_text(variant, field)
     kind = json_type(variant, field)
-    return (F.when(kind == F.lit("BIGINT"), F.try_variant_get(variant, f"$.{field}", "bigint"))
+    return (F.when(kind == F.lit("BIGINT"), F.try_variant_get(variant, _path(field), "bigint"))
             .when((kind == F.lit("STRING")) & text.rlike(r"^[0-9]+\z"), text.try_cast("bigint")))
 
 
-def json_count(variant: Column, field: str) -> Column:
+def json_count(variant: Column, field: str | None = None) -> Column:
     """A count with the consumer default: anything unreadable reads as 0."""
     return F.coalesce(json_integer(variant, field), F.lit(0).cast("bigint"))
 
 
-def json_array(variant: Column, field: str) -> Column:
-    """A field holding a JSON array, as ARRAY<VARIANT>; null for anything else."""
-    return F.try_variant_get(variant, f"$.{field}", "array<variant>")
+def json_array(variant: Column, field: str, at: str = "$", element: str = "variant") -> Column:
+    """A field holding a JSON array, as an array of ``element``; null for anything else.
+
+    ``at`` is the path of the object that has the field.  With a struct of variants as
+    ``element``, the fields it names are picked in one pass over each object of the array.
+    """
+    return F.try_variant_get(variant, f"{at}.{field}", f"array<{element}>")

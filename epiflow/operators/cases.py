@@ -27,6 +27,12 @@ from epiflow.functions.time import parse_day
 COUNTS = ["currentConfirmedCount", "confirmedCount", "suspectedCount", "curedCount", "deadCount"]
 # Daily increments carried by history rows.
 INCREMENTS = ["confirmedIncr", "currentConfirmedIncr", "suspectedCountIncr", "curedIncr", "deadIncr"]
+# All measures of a history row.
+HISTORY_MEASURES = ["confirmedCount", "currentConfirmedCount", "suspectedCount", "curedCount", "deadCount", *INCREMENTS]
+# What the national trend sums up.
+TREND_MEASURES = ["confirmedIncr", "confirmedCount", "suspectedCount", "curedCount", "deadCount"]
+# What the merged daily history holds of each province and day.
+DAILY_MEASURES = ["confirmedCount", "confirmedIncr", "currentConfirmedCount", "suspectedCount", "curedCount", "deadCount"]
 # The thirteen fields of an area record.
 AREA_FIELDS = ["provinceName", "provinceShortName", "cityName", *COUNTS,
                "locationId", "pid", "cities", "statisticsData", "datetime"]
@@ -162,7 +168,8 @@ def latest_by(df: DataFrame, keys: list[str], values: list[str],
 
 # --- history documents ------------------------------------------------------
 
-def history_rows(records: DataFrame, keep_arrival: bool = False, all_records: bool = False) -> DataFrame:
+def history_rows(records: DataFrame, keep_arrival: bool = False, all_records: bool = False,
+                 measures: list[str] | None = None) -> DataFrame:
     """One row per element of each province record's history ``data`` array.
 
     ``provinceShortName`` and ``locationId`` come from the province record;
@@ -171,27 +178,28 @@ def history_rows(records: DataFrame, keep_arrival: bool = False, all_records: bo
     row per crawl.  With ``keep_arrival`` the record's arrival order and the
     element's position (``pos``) are kept for picking current rows.  With
     ``all_records``, a record without history gives one row without a ``dateId``.
+    Rows have all measures or those named; each one left out spares reading it.
     """
     explode = F.posexplode_outer if all_records else F.posexplode
-    doc = parse_json(F.col("statisticsData"))
+    measures = measures or HISTORY_MEASURES
+    fields = f"struct<{', '.join(f'{name}: variant' for name in ['dateId', *measures])}>"
+    data = parse_json(F.col("statisticsData"), lambda doc, at: json_array(doc, "data", at, fields))
     exploded = ((records if all_records else province_rows(records))
                 .select("partition", "offset", "timestamp", "provinceShortName", "locationId",
-                        explode(json_array(doc, "data")).alias("pos", "element")))
+                        explode(data).alias("pos", "element")))
     e = F.col("element")
-    measures = ["confirmedCount", "currentConfirmedCount", "suspectedCount", "curedCount",
-                "deadCount", *INCREMENTS]
     cols = [F.col("partition"), F.col("offset")]
     if keep_arrival:
         cols += [F.col("timestamp"), F.col("pos")]
-    cols += [json_text(e, "dateId").alias("dateId"), F.col("provinceShortName"), F.col("locationId")]
-    cols += [json_count(e, m).alias(m) for m in measures]
+    cols += [json_text(e["dateId"]).alias("dateId"), F.col("provinceShortName"), F.col("locationId")]
+    cols += [json_count(e[m]).alias(m) for m in measures]
     return exploded.select(*cols)
 
 
-def as_history(source: DataFrame) -> DataFrame:
-    """History rows (with arrival order) from area records, or ``source`` itself
-    when it already holds history rows (a decoded history table)."""
-    return source if "dateId" in source.columns else history_rows(source, keep_arrival=True)
+def as_history(source: DataFrame, measures: list[str] | None = None) -> DataFrame:
+    """History rows (with arrival order) from area records, with all measures or those
+    named, or ``source`` itself when it already holds history rows (a decoded history table)."""
+    return source if "dateId" in source.columns else history_rows(source, keep_arrival=True, measures=measures)
 
 
 def current_history(records: DataFrame, valid_days_only: bool = False, measures: list[str] | None = None) -> DataFrame:
@@ -202,11 +210,10 @@ def current_history(records: DataFrame, valid_days_only: bool = False, measures:
     wins.  So recrawls, replays and restatements count once.  ``records`` may
     also be a decoded history table.
     """
-    rows = as_history(records)
+    measures = measures or HISTORY_MEASURES
+    rows = as_history(records, measures)
     if valid_days_only:
         rows = rows.where(parse_day("dateId", "yyyyMMdd").isNotNull())
-    measures = measures or ["confirmedCount", "currentConfirmedCount", "suspectedCount", "curedCount",
-                            "deadCount", *INCREMENTS]
     return latest_by(rows, ["locationId", "dateId"], measures,
                      order=[*ARRIVAL_ORDER, "pos"])
 
@@ -231,8 +238,7 @@ def province_snapshot(records: DataFrame) -> DataFrame:
 
 def national_trend(history: DataFrame) -> DataFrame:
     """Per history day, sums over all history rows (a day seen by N crawls counts N times)."""
-    measures = ["confirmedIncr", "confirmedCount", "suspectedCount", "curedCount", "deadCount"]
-    return history.groupBy("dateId").agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
+    return history.groupBy("dateId").agg(*[F.sum(m).cast("bigint").alias(m) for m in TREND_MEASURES])
 
 
 def imported_rows(records: DataFrame, marker: str = IMPORTED_MARKER) -> DataFrame:

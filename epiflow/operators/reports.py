@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiflow.operators.cases import (ARRIVAL_ORDER, IMPORTED_MARKER, as_history, imported_cases, latest_by,
+from epiflow.operators.cases import (ARRIVAL_ORDER, IMPORTED_MARKER, TREND_MEASURES, as_history, imported_cases, latest_by,
                                      national_totals, national_trend, province_rows)
 
 # Display labels of the trend chart: new confirmed, total confirmed, suspected,
@@ -63,7 +63,7 @@ def province_map(records: DataFrame, day: str | None = None) -> DataFrame:
 
 def trend_series(records: DataFrame) -> DataFrame:
     """The whole national daily trend under the chart's measure names, ordered by day."""
-    trend = national_trend(as_history(records))
+    trend = national_trend(as_history(records, TREND_MEASURES))
     return trend.select(
         "dateId", F.col("confirmedIncr").alias("new_confirmed"),
         F.col("confirmedCount").alias("total_confirmed"), F.col("suspectedCount").alias("suspected"),

@@ -90,7 +90,7 @@ def province_snapshot(spark, data_dir):
 
 
 def national_trend(spark, data_dir):
-    return cases.national_trend(cases.as_history(_history(spark, data_dir)))
+    return cases.national_trend(cases.as_history(_history(spark, data_dir), cases.TREND_MEASURES))
 
 
 def imported_cases(spark, data_dir):

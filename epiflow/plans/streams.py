@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiflow.operators import trends
-from epiflow.operators.cases import area_records, history_rows
+from epiflow.operators.cases import DAILY_MEASURES, area_records, history_rows
 from epiflow.session import scratch_path
 from epiflow.sources.tables import CASE_TOPIC, HISTORY_DOCS, LINES_TOPIC, PAGES, SUPPLY_TOPIC, read_landed_stream, read_table, table_path
 from epiflow.streaming import crawls, jobs, publishing
@@ -66,7 +66,8 @@ def province_daily_history_stream(spark: SparkSession, data_dir: str) -> DataFra
     for part in range(2):
         messages.where(half == part).write.mode("append").parquet(f"{work}/topic")
         _wait(jobs.province_daily_history_job(spark, f"{work}/topic", f"{work}/table", f"{work}/checkpoints", jobs.AVAILABLE_NOW))
-    expected = trends.province_daily_history(history_rows(area_records(read_table(spark, data_dir, CASE_TOPIC), provinces_only=True), keep_arrival=True))
+    records = area_records(read_table(spark, data_dir, CASE_TOPIC), provinces_only=True)
+    expected = trends.province_daily_history(history_rows(records, keep_arrival=True, measures=DAILY_MEASURES))
     merged = KeyedTable(f"{work}/table", ["locationId", "dateId"], jobs.ARRIVAL_ORDER).read(spark).select(*expected.columns)
     check_equal(merged, expected)
     return merged

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from epiflow.functions.html import parse_selector
 from epiflow.functions.json import json_integer, parse_json
+from epiflow.operators.cases import history_rows
 from epiflow.operators.reports import share_of_total
 from epiflow.streaming import jobs
 from epiflow.streaming.sinks import append_batch_once
@@ -21,6 +22,20 @@ def test_one_json_value_and_counts(spark):
     assert {r.t: r.n for r in rows} == texts
 
 
+def test_history_of_odd_documents(spark):
+    """Elements that are no objects give rows too; the documents are made up for the test."""
+    documents = ['{"data":[{"dateId":20200101,"confirmedCount":"7","confirmedIncr":5.0},{"dateId":"x","confirmedCount":-3,"confirmedIncr":"-3"}]}',
+                 '{"data":[null,4,[1],{},{"dateId":null,"DateId":1,"confirmedCount":null}]}', '{"data":[1]}', '{"data":{"dateId":1}}', '{"data":[{"dateId":1}]} x',
+                 '{"data":[{"dateId":1}],"data":[{"dateId":2,"dateId":3}]}', '{"data":[]}', '{"data":null}', "[]", "", None]
+    records = spark.createDataFrame(list(enumerate(documents)), "offset long, statisticsData string").selectExpr(
+        "0 AS partition", "offset", "current_timestamp() AS timestamp", "'province' AS level", "'p' AS provinceShortName", "offset AS locationId", "statisticsData")
+    rows = history_rows(records, keep_arrival=True)
+    found = [(r.offset, r.pos, r.dateId, r.confirmedCount, r.confirmedIncr) for r in rows.orderBy("offset", "pos").collect()]
+    assert found == [(0, 0, "20200101", 7, 0), (0, 1, "x", -3, 0), *[(1, i, None, 0, 0) for i in range(5)], (2, 0, None, 0, 0), (5, 0, "3", 0, 0)]
+    # One pass over each document picks the fields, without a copy of each element.
+    assert "ArrayType(VariantType" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_share_rounds_once(spark):
     df = spark.createDataFrame([("a", 12793), ("b", 103629 - 12793)], "name string, value long")
     assert {r.name: r.percent for r in share_of_total(df, "value").collect()} == {"a": 12.34, "b": 87.66}
