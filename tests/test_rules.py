@@ -1,13 +1,14 @@
 """Reading rules at their edges, on small values made for the tests."""
 
 import os
+import re
 import time
 
 from pyspark.sql import functions as F
 
 from epiflow.functions.html import parse_selector
 from epiflow.functions.json import json_integer, parse_json
-from epiflow.operators.cases import history_rows
+from epiflow.operators.cases import area_records, history_rows
 from epiflow.operators.reports import share_of_total
 from epiflow.streaming import jobs
 from epiflow.streaming.sinks import append_batch_once
@@ -36,6 +37,16 @@ def test_history_of_odd_documents(spark):
     assert "ArrayType(VariantType" not in rows._jdf.queryExecution().executedPlan().toString()
 
 
+def test_provinces_are_found_before_bytes_are_validated(spark):
+    """Bytes that are no text never give a province; the messages are made up for the test."""
+    values = [b'{"statisticsData":"{}","locationId":1}', b'{"statisticsData":"\xff","locationId":2}', b'{"statistics\\u0044ata":"{}","locationId":3}',
+              b'{"statisticsData":null,"locationId":4}', b'{"cityName":"c","locationId":5}', b'{"cityName":"\xff"}', b"", None]
+    messages = spark.createDataFrame([(0, i, None, v) for i, v in enumerate(values)], "partition int, offset long, timestamp timestamp, value binary")
+    provinces = area_records(messages, provinces_only=True)
+    assert sorted(r.locationId for r in provinces.collect()) == [1, 3]
+    assert re.search(r"Filter \(+Contains", provinces._jdf.queryExecution().executedPlan().toString())
+
+
 def test_share_rounds_once(spark):
     df = spark.createDataFrame([("a", 12793), ("b", 103629 - 12793)], "name string, value long")
     assert {r.name: r.percent for r in share_of_total(df, "value").collect()} == {"a": 12.34, "b": 87.66}
